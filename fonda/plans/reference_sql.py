@@ -1,0 +1,7 @@
+"""DuckDB SQL stating what some queries return, used to test them.
+
+Each statement runs over the raw tables registered as views under their
+names. Filled in as queries are covered.
+"""
+
+ORACLE_SQL: dict[str, str] = {}
