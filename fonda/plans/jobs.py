@@ -316,3 +316,30 @@ def redelivered_messages(spark: SparkSession, root: str) -> DataFrame:
 
 def topic_quality_by_hour(spark: SparkSession, root: str) -> DataFrame:
     return msg_ops.topic_quality_by_hour(registration_messages(spark, root), search_messages(spark, root))
+
+
+# ---- geography ------------------------------------------------------------
+
+
+def nearest_listings_to_searches(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
+    """The k nearest register places to every located search message."""
+    from fonda.operators.geo import nearest_places
+
+    located = inputs.search_log(spark, root, with_arrival=False).where(
+        F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
+    )
+    points = located.select(F.struct("partition", "offset").alias("pid"), "latitude", "longitude")
+    points = points.withColumnRenamed("latitude", "lat").withColumnRenamed("longitude", "lon")
+    places = (
+        register.open_data_register_latest(read_table(spark, root, "city_listings"))
+        .where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
+        .select(F.col("register_id").alias("place_id"), F.col("latitude").alias("lat"), F.col("longitude").alias("lon"))
+    )
+    near = nearest_places(points, places, k=k)
+    return near.select(
+        F.col("pid.partition").alias("partition"),
+        F.col("pid.offset").alias("offset"),
+        "rank",
+        F.col("place_id").alias("register_id"),
+        "distance_km",
+    )
