@@ -31,8 +31,7 @@ def topic_quality_by_hour(registrations: DataFrame, searches: DataFrame) -> Data
     A redelivery is a message whose bytes equal those of an earlier arrival of
     the same topic. Rather than a window over each payload (one payload may
     recur very often), the first arrival of each payload is found by an
-    aggregate and every other copy counts as a redelivery; hashing the
-    payload keeps the shuffle key small.
+    aggregate and every other copy counts as a redelivery.
     """
     msgs = _topics(registrations, searches)
     firsts = msgs.groupBy("topic", "value").agg(
@@ -52,3 +51,18 @@ def topic_quality_by_hour(registrations: DataFrame, searches: DataFrame) -> Data
             F.count_if(F.col("_redelivered")).alias("redelivered"),
         )
     )
+
+
+# Reference SQL (DuckDB, raw tables as views) stating what
+# redelivered_messages returns; the tests compare the job with it.
+REDELIVERED_MESSAGES_SQL = """
+WITH m AS (
+    SELECT 'registration' AS topic, value, "timestamp" FROM registration_messages
+    UNION ALL
+    SELECT 'search', value, "timestamp" FROM search_messages
+)
+SELECT topic, value, count(*) AS copies, min("timestamp") AS first_arrival, max("timestamp") AS last_arrival
+FROM m
+GROUP BY topic, value
+HAVING count(*) > 1
+"""

@@ -84,3 +84,21 @@ def listing_rating_changes(yelp: DataFrame, foursquare: DataFrame) -> DataFrame:
         F.max("requested_at").alias("last_seen"),
     )
     return g.where(F.col("ratings") >= 2)
+
+
+# Reference SQL (DuckDB, raw tables as views, session time zone UTC) stating
+# what provider_call_health returns; the tests compare the job with it.
+PROVIDER_CALL_HEALTH_SQL = """
+WITH calls AS (
+    SELECT 'Yelp' AS source, city, requested_at, status, len(businesses) AS n FROM yelp_responses
+    UNION ALL
+    SELECT 'Foursquare', near, requested_at, status, len(results) FROM foursquare_responses
+)
+SELECT source, city, CAST(timezone('UTC', requested_at) AS DATE) AS day,
+       count(*) AS calls,
+       count(*) FILTER (WHERE status <> 200 OR n IS NULL) AS failed,
+       count(*) FILTER (WHERE status = 200 AND n = 0) AS empty,
+       coalesce(sum(n), 0) AS listings
+FROM calls
+GROUP BY ALL
+"""

@@ -39,18 +39,18 @@ def merge_listings(sources: dict[str, DataFrame]) -> DataFrame:
     listing rows. Equality compares arrays by value and order and treats null
     as equal to null. Output: restaurant_id, the listing columns, source.
     """
-    parts = []
-    for name, df in sources.items():
-        rank = SOURCE_ORDER.index(name) if name in SOURCE_ORDER else len(SOURCE_ORDER)
-        parts.append(conform_listing(df).withColumn("_rank", F.lit(rank)).withColumn("_src", F.lit(name)))
-    if not parts:
+    if not sources:
         raise ValueError("no listing source to merge")
+    names = sorted(sources, key=lambda n: (SOURCE_ORDER.index(n) if n in SOURCE_ORDER else len(SOURCE_ORDER), n))
+    parts = [conform_listing(sources[n]).withColumn("_rank", F.lit(i)) for i, n in enumerate(names)]
     u = parts[0]
     for p in parts[1:]:
         u = u.unionByName(p)
-    # Partial aggregation removes duplicates map-side before the shuffle.
-    dedup = u.groupBy(*LISTING_COLUMNS).agg(F.min_by("_src", "_rank").alias("source"))
-    return dedup.select(row_id(LISTING_COLUMNS).alias("restaurant_id"), *LISTING_COLUMNS, "source")
+    # An integer min keeps a fixed-width buffer, so this plans as a partial
+    # hash aggregate that drops duplicates map-side before the shuffle.
+    dedup = u.groupBy(*LISTING_COLUMNS).agg(F.min("_rank").alias("_rank"))
+    source = F.element_at(F.array(*[F.lit(n) for n in names]), F.col("_rank") + 1)
+    return dedup.select(row_id(LISTING_COLUMNS).alias("restaurant_id"), *LISTING_COLUMNS, source.alias("source"))
 
 
 def restaurant_cuisines(restaurants: DataFrame, with_source: bool = False) -> DataFrame:
@@ -239,3 +239,55 @@ def approx_rating_quantiles_by_cuisine(cuisines: DataFrame, accuracy: int = 1000
         F.percentile_approx("rating", 0.5, accuracy).alias("median_rating"),
         F.percentile_approx("rating", 0.9, accuracy).alias("p90_rating"),
     )
+
+
+# Reference SQL (DuckDB, raw tables as views) stating KPI 1 from the raw
+# listing tables: flatten the three sources, drop rows equal in all ten
+# listing columns, split the cuisine text and aggregate. The white-space class
+# is Unicode White_Space plus the four information separators.
+KPI_CUISINE_STATS_SQL = r"""
+WITH yelp_photos AS (
+    SELECT id, arg_max(photos, fetched_at) AS photos FROM yelp_details GROUP BY id
+), yelp AS (
+    SELECT b.id AS id,
+           coalesce(b.name, '') AS name,
+           array_to_string(list_filter([b.location.address1, b.location.city, b.location.state,
+                                        b.location.zip_code, b.location.country],
+                                       lambda x: x IS NOT NULL AND x <> ''), ', ') AS direction,
+           coalesce(b.phone, '') AS number,
+           coalesce(CAST(b.rating AS DOUBLE), 0.0) AS rating,
+           coalesce(array_to_string(list_transform(b.categories, lambda c: coalesce(c.title, '')), ', '), '') AS type,
+           coalesce(list_transform(b.categories, lambda c: c.title), []) AS key_words
+    FROM (SELECT unnest(businesses) AS b FROM yelp_responses)
+), listings AS (
+    SELECT name, direction, number, '' AS email, rating, '' AS comments, '' AS open_hours, type,
+           key_words, coalesce(p.photos[1:1], []) AS photo_urls
+    FROM yelp LEFT JOIN yelp_photos p USING (id)
+    UNION ALL
+    SELECT coalesce(r.name, ''),
+           array_to_string(list_filter([r.location.address, r.location.locality, r.location.region,
+                                        r.location.postcode, r.location.country],
+                                       lambda x: x IS NOT NULL AND x <> ''), ', '),
+           coalesce(CAST(r.tel AS VARCHAR), '0'), '', coalesce(CAST(r.rating AS DOUBLE), 0.0), '', '',
+           coalesce(array_to_string(list_transform(r.categories, lambda c: coalesce(c.name, '')), ', '), ''),
+           coalesce(list_transform(r.categories, lambda c: c.name), []), NULL
+    FROM (SELECT unnest(results) AS r FROM foursquare_responses)
+    UNION ALL
+    SELECT coalesce(name, ''),
+           array_to_string(list_filter([street, street_number, postcode, district],
+                                       lambda x: x IS NOT NULL AND x <> ''), ', '),
+           coalesce(phone, ''), coalesce(email, ''), 0.0, '', '', coalesce(activity, ''),
+           CASE WHEN activity IS NOT NULL AND activity <> '' THEN [activity] ELSE [] END, NULL
+    FROM city_listings
+), silver AS (
+    SELECT DISTINCT * FROM listings
+), cuisines AS (
+    SELECT regexp_replace(unnest(string_split(lower(type), ',')),
+                          '^[\s\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}\x{1C}-\x{1F}\x{0B}]+|[\s\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}\x{1C}-\x{1F}\x{0B}]+$',
+                          '', 'g') AS type,
+           rating
+    FROM silver
+    WHERE type IS NOT NULL
+)
+SELECT type, count(*) AS restaurant_count, avg(rating) AS avg_rating FROM cuisines GROUP BY type
+"""
