@@ -26,15 +26,20 @@ def latest_registration(log: DataFrame) -> DataFrame:
     )
 
 
-def silver_registrations(log: DataFrame) -> DataFrame:
-    """One typed row per user: user_id, user_name, timestamp (zone-less)."""
-    return latest_registration(log).select(
+def type_registrations(latest: DataFrame) -> DataFrame:
+    """Type the winning registrations: user_id, user_name, timestamp (zone-less)."""
+    return latest.select(
         "user_id",
         F.col("name").alias("user_name"),
         parse_ntz(F.col("register_date")).alias("timestamp"),
     )
 
 
+def silver_registrations(log: DataFrame) -> DataFrame:
+    """One typed row per user: user_id, user_name, timestamp (zone-less)."""
+    return type_registrations(latest_registration(log))
+
+
 def kpi_daily_registrations(registrations: DataFrame) -> DataFrame:
     """KPI 5: users per registration day; days without registrations are absent."""
     return (

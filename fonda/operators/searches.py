@@ -36,6 +36,13 @@ def latest_per_key(log: DataFrame) -> DataFrame:
     ``max_by``: partial aggregation collapses redeliveries map-side, and a hot
     user still spreads over many keys because the key includes the time.
     """
+    return latest_per_key_with_group(log).drop("_p", "_o")
+
+
+def latest_per_key_with_group(log: DataFrame) -> DataFrame:
+    """:func:`latest_per_key` keeping the group columns ``_p`` and ``_o``
+    (the position of a message without a search_date, else null), so that
+    the result can be maintained and resolved by key from a stream."""
     payload = F.struct(
         "route_user", "route_date", "route_time", "user_id", "theme", "latitude",
         "longitude", "search_date", "partition", "offset",
@@ -43,7 +50,7 @@ def latest_per_key(log: DataFrame) -> DataFrame:
     return (
         log.groupBy(*_route_group(log))
         .agg(F.max_by(payload, arrival_order()).alias("m"))
-        .select("m.*")
+        .select("_p", "_o", "m.*")
     )
 
 

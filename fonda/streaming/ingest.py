@@ -47,3 +47,45 @@ def read_topic(spark: SparkSession, source: str, fmt: str = "parquet", options:
         )
     opts.setdefault("maxFilesPerTrigger", "1")
     return spark.readStream.format(fmt).schema(MESSAGE).options(**opts).load(source)
+
+
+def topic_path(root: str, name: str) -> str:
+    """A streamable path for the raw table ``<root>/<name>.parquet``.
+
+    A file stream source needs a folder or a glob; the one-letter character
+    class makes the exact name a glob, so a single Parquet file and a folder
+    of Parquet files both work.
+    """
+    return f"{root.rstrip('/')}/[{name[0]}]{name[1:]}.parquet"
+
+
+def land_log(
+    decoded: DataFrame,
+    columns: list[str],
+    out: str,
+    checkpoint: str,
+    partition_by: str | None = None,
+    trigger: dict | None = None,
+):
+    """Start an append-only Parquet log of the valid decoded messages.
+
+    The file sink commits each micro-batch's files in its metadata log only
+    once, so readers of ``out`` see every message exactly once across
+    restarts. ``partition_by`` names a column whose value picks the folder.
+    """
+    rows = decoded.where(F.col("reason").isNull()).select(*columns)
+    w = rows.writeStream.format("parquet").option("path", out).option("checkpointLocation", checkpoint)
+    if partition_by:
+        w = w.partitionBy(partition_by)
+    return w.trigger(**(trigger or {"availableNow": True})).start()
+
+
+def land_quarantine(decoded: DataFrame, topic: str, out: str, checkpoint: str, trigger: dict | None = None):
+    """Start the quarantine log of a topic: undecodable messages and their reason."""
+    bad = decoded.where(F.col("reason").isNotNull()).select(
+        F.lit(topic).alias("topic"), "partition", "offset", "reason", "value"
+    )
+    return (
+        bad.writeStream.format("parquet").option("path", out).option("checkpointLocation", checkpoint)
+        .trigger(**(trigger or {"availableNow": True})).start()
+    )
