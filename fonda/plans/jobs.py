@@ -343,3 +343,10 @@ def nearest_listings_to_searches(spark: SparkSession, root: str, k: int = 3) ->
         F.col("place_id").alias("register_id"),
         "distance_km",
     )
+
+
+def restaurant_entity_resolution(spark: SparkSession, root: str) -> DataFrame:
+    """Clusters of silver rows describing the same place."""
+    from fonda.operators.entities import resolve_restaurants
+
+    return resolve_restaurants(inputs.restaurants(spark, root))
