@@ -350,3 +350,17 @@ def restaurant_entity_resolution(spark: SparkSession, root: str) -> DataFrame:
     from fonda.operators.entities import resolve_restaurants
 
     return resolve_restaurants(inputs.restaurants(spark, root))
+
+
+def user_theme_recommendation(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
+    """Up to k unsearched themes per searching user, from all users' counts."""
+    from fonda.operators.recommend import recommend_themes
+
+    return recommend_themes(inputs.searches(spark, root), k=k)
+
+
+def theme_demand_forecast(spark: SparkSession, root: str, horizon: int = 7) -> DataFrame:
+    """Forecast searches per theme for each of the next ``horizon`` days."""
+    from fonda.operators.forecast import forecast_theme_demand
+
+    return forecast_theme_demand(inputs.searches(spark, root), horizon=horizon)
