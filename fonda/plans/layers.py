@@ -120,10 +120,22 @@ def ingest_listing_snapshots(spark: SparkSession, root: str, out: str, force: bo
     return report
 
 
+def write_review_samples(sample: DataFrame, path: str) -> None:
+    """One JSON record per (restaurant, day), in one folder per day; a rerun
+    replaces only the days it writes (dynamic partition overwrite)."""
+    (
+        sample.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("date")
+        .json(path)
+    )
+
+
 def ingest_review_sample(spark: SparkSession, root: str, out: str) -> list[tuple]:
     sample = review_ops.sample_reviews(read_table(spark, root, "review_requests"), read_table(spark, root, "review_corpus"))
-    path, rows = publish_files(sample, f"{out}/raw/review_samples", partition_by=["date"], force=True)
-    return [("raw", "review_samples", path, rows, "ok", None)]
+    path = f"{out}/raw/review_samples"
+    write_review_samples(sample, path)
+    return [("raw", "review_samples", path, None, "ok", None)]
 
 
 # ---- silver -------------------------------------------------------------------
