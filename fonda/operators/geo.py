@@ -11,6 +11,8 @@ no search is ever paired with the whole register.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -47,19 +49,34 @@ def nearest_places(
     points: DataFrame,
     places: DataFrame,
     k: int = 3,
-    cell_degrees: float = 0.005,
+    cell_degrees: float | None = None,
     growth: int = 3,
+    places_per_cell: float = 2.0,
 ) -> DataFrame:
     """For each point, its k nearest places by haversine distance.
 
     ``points``: (pid: struct or scalar id, lat, lon); ``places``: (place_id,
     lat, lon), one row per place. Ties go to the smaller place_id.
     Output: pid, rank (1..min(k, places)), place_id, distance_km.
+
+    The first cell size is chosen so that a cell of the places' bounding box
+    holds about ``places_per_cell`` places, so the candidates per point stay
+    constant as the register grows denser.
     """
     checkpoint_dir(points.sparkSession)
-    total = places.count()
+    ext = places.agg(
+        F.count(F.lit(1)).alias("n"),
+        (F.max("lat") - F.min("lat")).alias("dlat"),
+        (F.max("lon") - F.min("lon")).alias("dlon"),
+    ).first()
+    total = ext.n
+    if cell_degrees is None:
+        area = (ext.dlat or 0.0) * (ext.dlon or 0.0)
+        cell_degrees = math.sqrt(area * places_per_cell / total) if total and area > 0 else 0.01
+        cell_degrees = min(1.0, max(1e-4, cell_degrees))
     want = min(k, total)
-    pending = points.select("pid", "lat", "lon")
+    # Materialise the points once; every round reads only the unresolved ones.
+    pending = points.select("pid", "lat", "lon").checkpoint()
     results = []
     size = cell_degrees
     while total > 0:
@@ -79,38 +96,30 @@ def nearest_places(
             (F.col("pci") + F.col("d.di")).alias("ci"), (F.col("pcj") + F.col("d.dj")).alias("cj"),
         )
         cand = around.join(cells, ["ci", "cj"]).select(
-            "pid", "lat", "lon", "pci", "pcj", "place_id",
+            "pid", "place_id",
             haversine_km(F.col("lat"), F.col("lon"), F.col("plat"), F.col("plon")).alias("distance_km"),
+            _safe_km(F.col("lat"), F.col("lon"), F.col("pci"), F.col("pcj"), size).alias("_safe"),
         )
         w = Window.partitionBy("pid").orderBy("distance_km", "place_id")
         top = cand.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= want).checkpoint()
-        found = top.groupBy("pid").agg(F.count(F.lit(1)).alias("_found"))
-        kth = top.where(F.col("rank") == want).select(
-            "pid", F.col("distance_km").alias("_kth"),
-            _safe_km(F.col("lat"), F.col("lon"), F.col("pci"), F.col("pcj"), size).alias("_safe"),
-        )
         # Resolved: the box held every place, or the k-th is nearer than
         # anything outside the box can be. Cells wider than the globe hold all.
-        status = (
-            p.select("pid")
-            .join(found, "pid", "left")
-            .join(kth, "pid", "left")
-            .select(
-                "pid",
-                (
-                    F.lit(size > 360.0)
-                    | (F.col("_kth").isNotNull() & (F.col("_kth") < F.col("_safe")))
-                    | (F.coalesce("_found", F.lit(0)) >= F.lit(total))
-                ).alias("_done"),
-            )
-            .checkpoint()
+        stat = top.groupBy("pid").agg(
+            F.count(F.lit(1)).alias("_found"),
+            F.max(F.when(F.col("rank") == want, F.col("distance_km"))).alias("_kth"),
+            F.min("_safe").alias("_safe"),
         )
+        done = stat.where(
+            F.lit(size > 360.0)
+            | (F.col("_kth").isNotNull() & (F.col("_kth") < F.col("_safe")))
+            | (F.col("_found") >= F.lit(total))
+        ).select("pid")
         results.append(
-            top.join(status.where("_done").select("pid"), "pid", "left_semi").select(
+            top.join(done, "pid", "left_semi").select(
                 "pid", F.col("rank").cast("int").alias("rank"), "place_id", "distance_km"
             )
         )
-        pending = pending.join(status.where(~F.col("_done")).select("pid"), "pid", "left_semi").checkpoint()
+        pending = pending.join(done, "pid", "left_anti").checkpoint()
         if pending.isEmpty():
             break
         size *= growth
