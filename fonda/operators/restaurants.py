@@ -241,11 +241,12 @@ def approx_rating_quantiles_by_cuisine(cuisines: DataFrame, accuracy: int = 1000
     )
 
 
-# Reference SQL (DuckDB, raw tables as views) stating KPI 1 from the raw
-# listing tables: flatten the three sources, drop rows equal in all ten
-# listing columns, split the cuisine text and aggregate. The white-space class
-# is Unicode White_Space plus the four information separators.
-KPI_CUISINE_STATS_SQL = r"""
+# Reference SQL (DuckDB, raw tables as views) stating the silver restaurants
+# and the KPIs over them from the raw listing tables: flatten the three
+# sources, keep one row per distinct ten listing columns with the first source
+# holding it, split the cuisine text and aggregate. The white-space class is
+# Unicode White_Space plus the four information separators.
+SILVER_RESTAURANTS_CTE = r"""
 WITH yelp_photos AS (
     SELECT id, arg_max(photos, fetched_at) AS photos FROM yelp_details GROUP BY id
 ), yelp AS (
@@ -261,7 +262,7 @@ WITH yelp_photos AS (
     FROM (SELECT unnest(businesses) AS b FROM yelp_responses)
 ), listings AS (
     SELECT name, direction, number, '' AS email, rating, '' AS comments, '' AS open_hours, type,
-           key_words, coalesce(p.photos[1:1], []) AS photo_urls
+           key_words, coalesce(p.photos[1:1], []) AS photo_urls, 2 AS source_rank
     FROM yelp LEFT JOIN yelp_photos p USING (id)
     UNION ALL
     SELECT coalesce(r.name, ''),
@@ -270,24 +271,69 @@ WITH yelp_photos AS (
                                        lambda x: x IS NOT NULL AND x <> ''), ', '),
            coalesce(CAST(r.tel AS VARCHAR), '0'), '', coalesce(CAST(r.rating AS DOUBLE), 0.0), '', '',
            coalesce(array_to_string(list_transform(r.categories, lambda c: coalesce(c.name, '')), ', '), ''),
-           coalesce(list_transform(r.categories, lambda c: c.name), []), NULL
+           coalesce(list_transform(r.categories, lambda c: c.name), []), NULL, 1
     FROM (SELECT unnest(results) AS r FROM foursquare_responses)
     UNION ALL
     SELECT coalesce(name, ''),
            array_to_string(list_filter([street, street_number, postcode, district],
                                        lambda x: x IS NOT NULL AND x <> ''), ', '),
            coalesce(phone, ''), coalesce(email, ''), 0.0, '', '', coalesce(activity, ''),
-           CASE WHEN activity IS NOT NULL AND activity <> '' THEN [activity] ELSE [] END, NULL
+           CASE WHEN activity IS NOT NULL AND activity <> '' THEN [activity] ELSE [] END, NULL, 3
     FROM city_listings
 ), silver AS (
-    SELECT DISTINCT * FROM listings
+    SELECT name, direction, number, email, rating, comments, open_hours, type, key_words, photo_urls,
+           ['Foursquare', 'Yelp', 'OpenData'][min(source_rank)] AS source
+    FROM listings
+    GROUP BY ALL
 ), cuisines AS (
     SELECT regexp_replace(unnest(string_split(lower(type), ',')),
-                          '^[\s\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}\x{1C}-\x{1F}\x{0B}]+|[\s\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}\x{1C}-\x{1F}\x{0B}]+$',
-                          '', 'g') AS type,
-           rating
+                          '^[\s\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}\x{1C}-\x{1F}\x{0B}]+|[\s\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}\x{1C}-\x{1F}\x{0B}]+$', '', 'g') AS type,
+           rating, source, name, direction, number, email, comments, open_hours, key_words, photo_urls,
+           silver.type AS whole_type
     FROM silver
     WHERE type IS NOT NULL
 )
+"""
+
+KPI_CUISINE_STATS_SQL = SILVER_RESTAURANTS_CTE + """
 SELECT type, count(*) AS restaurant_count, avg(rating) AS avg_rating FROM cuisines GROUP BY type
 """
+
+KPI_CUISINE_STATS_BY_SOURCE_SQL = SILVER_RESTAURANTS_CTE + """
+SELECT source, type, count(*) AS restaurant_count, avg(rating) AS avg_rating FROM cuisines GROUP BY ALL
+"""
+
+KPI_SOURCE_RATING_SQL = SILVER_RESTAURANTS_CTE + """
+SELECT source, avg(rating) AS avg_rating, count(*) AS total_restaurants FROM silver GROUP BY source
+"""
+
+RATING_HISTOGRAM_BY_SOURCE_SQL = SILVER_RESTAURANTS_CTE + """
+SELECT source, rating, count(*) AS restaurants FROM silver GROUP BY ALL
+"""
+
+KPI_TYPE_SUMMARY_SQL = SILVER_RESTAURANTS_CTE + """
+, stats AS (
+    SELECT type, count(*) AS restaurant_count, avg(rating) AS average_rating
+    FROM silver WHERE type IS NOT NULL GROUP BY type
+)
+SELECT type, restaurant_count, average_rating,
+       row_number() OVER (ORDER BY restaurant_count DESC, average_rating DESC, type) = 1 AS most_popular
+FROM stats
+"""
+
+CUISINE_PAIRS_SQL = SILVER_RESTAURANTS_CTE + """
+, sets AS (
+    SELECT DISTINCT name, direction, number, email, rating, comments, open_hours, key_words, photo_urls,
+           whole_type, type
+    FROM cuisines WHERE type <> ''
+)
+SELECT a.type AS cuisine_a, b.type AS cuisine_b, count(*) AS restaurants
+FROM sets a JOIN sets b
+  ON a.name IS NOT DISTINCT FROM b.name AND a.direction IS NOT DISTINCT FROM b.direction
+ AND a.number IS NOT DISTINCT FROM b.number AND a.email IS NOT DISTINCT FROM b.email
+ AND a.rating IS NOT DISTINCT FROM b.rating AND a.comments IS NOT DISTINCT FROM b.comments
+ AND a.open_hours IS NOT DISTINCT FROM b.open_hours AND a.key_words IS NOT DISTINCT FROM b.key_words
+ AND a.photo_urls IS NOT DISTINCT FROM b.photo_urls AND a.whole_type = b.whole_type
+ AND a.type < b.type
+GROUP BY ALL
+"""
