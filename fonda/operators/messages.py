@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fonda.functions.time import utc_hour
-from fonda.sources.messages import quarantine
+from fonda.sources.messages import decode_registrations, decode_searches
 
 
 def _topics(registrations: DataFrame, searches: DataFrame) -> DataFrame:
@@ -29,27 +29,33 @@ def topic_quality_by_hour(registrations: DataFrame, searches: DataFrame) -> Data
     """Per topic and UTC arrival hour: messages, undecodable ones and redeliveries.
 
     A redelivery is a message whose bytes equal those of an earlier arrival of
-    the same topic. Rather than a window over each payload (one payload may
-    recur very often), the first arrival of each payload is found by an
-    aggregate and every other copy counts as a redelivery.
+    the same topic. Rather than a window over each payload (one payload, such
+    as an empty one, may recur very often), the first arrival of each payload
+    is found by an aggregate, combined map-side, and every other copy counts
+    as a redelivery. Each message is decoded once, in the same pass.
     """
-    msgs = _topics(registrations, searches)
-    firsts = msgs.groupBy("topic", "value").agg(
+    def decoded(df: DataFrame, topic: str, decode) -> DataFrame:
+        return decode(df).select(
+            F.lit(topic).alias("topic"), "partition", "offset", F.col("arrival").alias("timestamp"), "value",
+            F.col("reason").isNotNull().alias("_invalid"),
+        )
+
+    msgs = decoded(registrations, "registration", decode_registrations).unionByName(
+        decoded(searches, "search", decode_searches)
+    )
+    firsts = msgs.groupBy(F.col("topic").alias("_t"), F.col("value").alias("_v")).agg(
         F.min(F.struct("timestamp", "partition", "offset")).alias("_first")
     )
-    marked = msgs.join(firsts, ["topic", "value"]).select(
-        "topic", "partition", "offset", "timestamp",
+    # A null payload is a value too: its copies match null-safely.
+    same = (F.col("topic") == F.col("_t")) & F.col("value").eqNullSafe(F.col("_v"))
+    marked = msgs.join(firsts, same).select(
+        "topic", "timestamp", "_invalid",
         (F.struct("timestamp", "partition", "offset") != F.col("_first")).alias("_redelivered"),
     )
-    bad = quarantine(registrations, searches).select("topic", "partition", "offset", F.lit(True).alias("_invalid"))
-    return (
-        marked.join(bad, ["topic", "partition", "offset"], "left")
-        .groupBy("topic", utc_hour(F.col("timestamp")).alias("hour"))
-        .agg(
-            F.count(F.lit(1)).alias("messages"),
-            F.count_if(F.col("_invalid").isNotNull()).alias("invalid"),
-            F.count_if(F.col("_redelivered")).alias("redelivered"),
-        )
+    return marked.groupBy("topic", utc_hour(F.col("timestamp")).alias("hour")).agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.count_if(F.col("_invalid")).alias("invalid"),
+        F.count_if(F.col("_redelivered")).alias("redelivered"),
     )
 
 
