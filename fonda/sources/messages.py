@@ -27,18 +27,26 @@ REASON_MISSING_USER = "missing_user_id"
 REASON_BAD_DATE = "bad_search_date"
 
 
-def _parse(value: Column, fields: str) -> tuple[Column, Column]:
-    """Parse UTF-8 JSON bytes; returns (payload struct, is-a-JSON-object flag)."""
-    text = value.cast("string")
+def _with_parsed(messages: DataFrame, fields: str) -> tuple[DataFrame, Column, Column]:
+    """Parse each message's UTF-8 JSON bytes once.
+
+    Returns (messages with the payload struct ``_j``, payload column,
+    is-a-JSON-object flag). The parse runs inside a one-element generator:
+    filters on what is derived from it stay above it instead of being pushed
+    down with the parse inlined, so the JSON is parsed once per message.
+    """
+    text = F.col("value").cast("string")
     parsed = F.from_json(text, f"{fields}, {_CORRUPT} STRING", _OPTS)
+    out = messages.select("*", F.inline(F.array(F.struct(parsed.alias("_j")))))
+    j = F.col("_j")
     is_object = (
-        value.isNotNull()
+        F.col("value").isNotNull()
         & F.is_valid_utf8(text)
-        & parsed.isNotNull()
-        & parsed[_CORRUPT].isNull()
+        & j.isNotNull()
+        & j[_CORRUPT].isNull()
         & text.rlike(r"^\s*\{")
     )
-    return parsed, is_object
+    return out, j, is_object
 
 
 def decode_registrations(messages: DataFrame) -> DataFrame:
@@ -48,7 +56,7 @@ def decode_registrations(messages: DataFrame) -> DataFrame:
     ``partition``, ``offset``, ``arrival`` and ``reason``, null for a valid
     message, else 'malformed' or 'missing_user_id'.
     """
-    parsed, is_object = _parse(F.col("value"), REGISTRATION_FIELDS)
+    messages, parsed, is_object = _with_parsed(messages, REGISTRATION_FIELDS)
     reason = (
         F.when(~is_object, F.lit(REASON_MALFORMED))
         .when(parsed["user_id"].isNull(), F.lit(REASON_MISSING_USER))
@@ -87,7 +95,7 @@ def decode_searches(messages: DataFrame) -> DataFrame:
     time of arrival. Routing never fills payload columns. ``reason`` is null for
     a valid message, else 'malformed' or 'bad_search_date'.
     """
-    parsed, is_object = _parse(F.col("value"), SEARCH_FIELDS)
+    messages, parsed, is_object = _with_parsed(messages, SEARCH_FIELDS)
     sd = parsed["search_date"]
     reason = (
         F.when(~is_object, F.lit(REASON_MALFORMED))
