@@ -23,13 +23,17 @@ def review_text_column(corpus: DataFrame) -> str:
     raise ValueError("review corpus has neither a 'Review' nor a 'text' column")
 
 
-def dense_index(corpus: DataFrame, order_col: str, text_col: str, buckets: int = 200) -> DataFrame:
+def dense_index(corpus: DataFrame, order_col: str, text_col: str, buckets: int | None = None) -> DataFrame:
     """Number rows 0..N-1 by ascending ``order_col`` without a global window.
 
-    Rows are range-partitioned by the key; each range numbers its rows with a
-    window inside the range, and range offsets come from a prefix sum over the
-    per-range counts (one row per range, so broadcasting them is bounded).
+    Rows are range-partitioned by the key into ``buckets`` ranges (default:
+    the session's shuffle partitions, sized for the cluster's data); each
+    range numbers its rows with a window inside the range, and range offsets
+    come from a prefix sum over the per-range counts (one row per range, so
+    broadcasting them is bounded).
     """
+    if buckets is None:
+        buckets = int(corpus.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     keyed = corpus.select(F.col(order_col).alias("_k"), F.col(text_col).alias("text"))
     part = keyed.repartitionByRange(buckets, "_k").withColumn("_bucket", F.spark_partition_id())
     local = part.withColumn(

@@ -288,15 +288,20 @@ def approx_top_searchers(searches: DataFrame, share: float = 0.01) -> DataFrame:
     """Users holding at least ``share`` of all searches, with their counts.
 
     Counts come from a partial-then-final aggregate (exact, so within any
-    error bound); the threshold uses the total computed in the same job.
+    error bound). The per-user counts are checkpointed once; the total is
+    their sum, so the searches are read a single time.
     """
-    users = searches.where(F.col("user_id").isNotNull())
-    counts = users.groupBy("user_id").agg(F.count(F.lit(1)).alias("approx_searches"))
-    total = users.agg(F.count(F.lit(1)).alias("_n"))
-    # A one-row total: its broadcast is bounded.
-    return counts.crossJoin(F.broadcast(total)).where(
-        F.col("approx_searches") >= F.lit(share) * F.col("_n")
-    ).select("user_id", "approx_searches")
+    from fonda.session import checkpoint_dir
+
+    checkpoint_dir(searches.sparkSession)
+    counts = (
+        searches.where(F.col("user_id").isNotNull())
+        .groupBy("user_id")
+        .agg(F.count(F.lit(1)).alias("approx_searches"))
+        .checkpoint()
+    )
+    total = counts.agg(F.sum("approx_searches")).first()[0] or 0
+    return counts.where(F.col("approx_searches") >= F.lit(share * total)).select("user_id", "approx_searches")
 
 
 def approx_searches_per_user_quantiles(kpi4: DataFrame, accuracy: int = 10000) -> DataFrame:
