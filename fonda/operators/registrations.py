@@ -41,10 +41,18 @@ def silver_registrations(log: DataFrame) -> DataFrame:
 
 
 def kpi_daily_registrations(registrations: DataFrame) -> DataFrame:
-    """KPI 5: users per registration day; days without registrations are absent."""
+    """KPI 5: users per registration day; days without registrations are absent.
+
+    The registration time is ``timestamp`` (silver) or, in tables that kept
+    the event's own name, ``register_date`` (parsed as in silver).
+    """
+    if "timestamp" in registrations.columns:
+        ts = F.col("timestamp")
+    else:
+        ts = parse_ntz(F.col("register_date").cast("string"))
     return (
-        registrations.where(F.col("timestamp").isNotNull())
-        .groupBy(F.to_date("timestamp").alias("register_date"))
+        registrations.where(ts.isNotNull())
+        .groupBy(F.to_date(ts).alias("register_date"))
         .agg(F.count(F.lit(1)).alias("user_count"))
     )
 

@@ -79,7 +79,12 @@ def silver_searches(log: DataFrame) -> DataFrame:
 
 
 def kpi_searches_by_user_theme(searches: DataFrame) -> DataFrame:
-    """KPI 4: timed searches per (theme, user); a group can count 0."""
+    """KPI 4: timed searches per (theme, user); a group can count 0.
+
+    A table that still names the theme ``theme`` is read as ``search_theme``.
+    """
+    if "search_theme" not in searches.columns and "theme" in searches.columns:
+        searches = searches.withColumnRenamed("theme", "search_theme")
     return (
         searches.where(F.col("search_theme").isNotNull() & F.col("user_id").isNotNull())
         .groupBy("search_theme", "user_id")

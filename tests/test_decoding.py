@@ -80,3 +80,15 @@ def test_registrations_last_arrival(spark):
     silver = {r.user_id: r for r in silver_registrations(decoded.where("reason IS NULL")).collect()}
     assert silver["u1"].user_name == "Ana B" and silver["u1"].timestamp == dt.datetime(2025, 3, 1, 9)
     assert silver["u2"].user_name == " Bo\t" and silver["u2"].timestamp is None
+
+
+def test_kpis_accept_event_field_names(spark):
+    from fonda.operators.registrations import kpi_daily_registrations
+    from fonda.operators.searches import kpi_searches_by_user_theme
+
+    regs = spark.createDataFrame(
+        [("u1", "2025-03-01T10:00:00"), ("u2", "2025-03-01"), ("u3", None)], "user_id string, register_date string"
+    )
+    assert [tuple(r) for r in kpi_daily_registrations(regs).collect()] == [(dt.date(2025, 3, 1), 2)]
+    searches = spark.createDataFrame([("u1", "pizza", T0)], "user_id string, theme string, timestamp timestamp_ntz")
+    assert [tuple(r) for r in kpi_searches_by_user_theme(searches).collect()] == [("pizza", "u1", 1)]
