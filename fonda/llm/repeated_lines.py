@@ -106,7 +106,7 @@ def remove_repeated_runs(documents: DataFrame, id: str = "doc_id", text: str = "
     cuts = _merged(later.select(*_DOCUMENT, "first", "last").distinct()).checkpoint()
 
     rows = documents.select(F.struct("*").alias("row"), F.col(id).alias("id"), F.xxhash64(text).alias("print"))
-    small = broadcast_if_small(cuts.select(F.col("id").alias("cut_id"), F.col("print").alias("cut_print"), "cuts"), 20_000)
+    small = broadcast_if_small(cuts.select(F.col("id").alias("cut_id"), F.col("print").alias("cut_print"), "cuts"), weight="1 + size(cuts)")
     joined = rows.join(small, F.col("id").eqNullSafe(F.col("cut_id")) & (F.col("print") == F.col("cut_print")), "left")
     whole = F.col("row").getField(text)
     kept = F.filter(F.split(whole, "\n"), lambda line, i: ~F.exists("cuts", lambda c: i.between(c["first"], c["last"])))

@@ -183,6 +183,14 @@ def _candidates(members: DataFrame, least: tuple[int, int]) -> DataFrame:
     return _sorted_by_pair(members).select(*schema.names, "cells").mapInArrow(keep, schema)
 
 
+def _one_per_list(members: DataFrame) -> DataFrame:
+    """Of the groups left with the same members, that of the first shingle."""
+    keys = ["token", "low", "high"]
+    left = members.groupBy(*keys).agg(F.count("*").alias("left"), F.bit_xor(F.xxhash64("id")).alias("who"), F.bit_xor(F.xxhash64("id", "own")).alias("where"))
+    first = left.groupBy("left", "who", "where").agg(F.min(F.struct(*keys)).alias("first")).select("first.*")
+    return members.join(first, keys, "left_semi")
+
+
 def _overlaps(sets: list[np.ndarray]) -> np.ndarray:
     """Sizes of the intersections of all sets, by products of 0/1 matrices.
 
@@ -288,18 +296,17 @@ def similar_documents(
         tokens.groupBy("token")
         .agg(
             F.count("*").alias("size"),
-            F.bit_xor(F.xxhash64("id")).alias("who1"),
-            F.bit_xor(F.xxhash64("id", F.lit(1))).alias("who2"),
+            F.bit_xor(F.xxhash64("id")).alias("who"),
             F.min("n").alias("low"),
             F.max("n").alias("high"),
         )
         .where((F.col("size") > 2) | ((F.col("size") == 2) & (F.col("low") * den >= F.col("high") * num)))
-        .groupBy("size", "who1", "who2")
+        .groupBy("size", "who", "low", "high")
         .agg(F.min("token").alias("token"))
         .select("token", "size")
     )
     members = tokens.join(shared, "token").join(sets.select("id", "cells"), "id")
-    possible = _candidates(_in_blocks(members), least).checkpoint()
+    possible = _one_per_list(_candidates(_in_blocks(members), least).checkpoint()).checkpoint()
     wanted = possible.select("id").distinct().checkpoint()
     texts = documents.select(id, text).join(broadcast_if_small(wanted.withColumnRenamed("id", id)), id, "left_semi")
     whole = _whole_sets(texts, id, text, width, levels)

@@ -137,7 +137,11 @@ def runs(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Tabl
         yield pa.Table.from_batches(kept)
 
 
-def broadcast_if_small(frame: DataFrame, rows: int = 200_000) -> DataFrame:
-    """Mark a checkpointed table of narrow rows for a broadcast when it has at
-    most ``rows`` rows; a larger one stays as it is and joins by a shuffle."""
-    return F.broadcast(frame) if frame.limit(rows + 1).count() <= rows else frame
+def broadcast_if_small(frame: DataFrame, most: int = 400_000, weight: str = "1") -> DataFrame:
+    """Mark a checkpointed table for a broadcast when it is small.
+
+    ``weight`` tells how many values of a few bytes a row has; tables with more
+    than ``most`` of them stay as they are and join by a shuffle.
+    """
+    total = frame.agg(F.sum(F.expr(weight))).first()[0] or 0
+    return F.broadcast(frame) if total <= most else frame
