@@ -39,6 +39,8 @@ COUNTERS, PER_ROW = 1 << 18, 1 << 12
 CELLS = 32
 #: Documents of a group that a task compares with as many others.
 BLOCK = 512
+#: Shingles that the documents of a bundle of groups have together, about.
+BUNDLE = 4_000_000
 _LEVEL_BIT = np.uint64(58)
 
 
@@ -149,15 +151,14 @@ def _matrix(column: pa.ChunkedArray) -> np.ndarray:
     return flat.flatten().to_numpy().reshape(len(flat), -1)
 
 
-def _comparable(group: pa.Table, least: tuple[int, int]) -> np.ndarray:
-    """Which two members the length and positional filters let pass; members of
-    one block meet in the group of that block with itself only."""
+def _comparable(n: np.ndarray, at: np.ndarray, own: np.ndarray, split: bool, least: tuple[int, int]) -> np.ndarray:
+    """Which two members the length and positional filters let pass. ``split`` is
+    for two different blocks; members of one block meet in another group."""
     num, den = least
-    n, at, own = (group[c].to_numpy() for c in ("n", "pos", "own"))
     rest = n - at
     needed = -(-num * (n[:, None] + n) // (num + den))
     passes = (np.minimum.outer(n, n) * den >= num * np.maximum.outer(n, n)) & (np.minimum.outer(rest, rest) >= needed)
-    if group["low"][0] != group["high"][0]:
+    if split:
         passes &= own[:, None] != own
     np.fill_diagonal(passes, False)
     return passes
@@ -170,9 +171,10 @@ def _candidates(members: DataFrame, least: tuple[int, int]) -> DataFrame:
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in runs(batches, ["token", "low", "high"]):
-            passes = _comparable(group, least)
+            n, at, own = (group[c].to_numpy() for c in ("n", "pos", "own"))
+            passes = _comparable(n, at, own, group["low"][0] != group["high"][0], least)
             if passes.any():
-                n, cells = group["n"].to_numpy(), _matrix(group["cells"])
+                cells = _matrix(group["cells"])
                 i, j = np.nonzero(np.triu(passes))
                 apart = np.concatenate([np.abs(cells[i[a : a + 65536]] - cells[j[a : a + 65536]]).sum(1) for a in range(0, len(i), 65536)] or [i])
                 both = n[i] + n[j]
@@ -183,12 +185,28 @@ def _candidates(members: DataFrame, least: tuple[int, int]) -> DataFrame:
     return _sorted_by_pair(members).select(*schema.names, "cells").mapInArrow(keep, schema)
 
 
-def _one_per_list(members: DataFrame) -> DataFrame:
-    """Of the groups left with the same members, that of the first shingle."""
+def _bundled(members: DataFrame) -> DataFrame:
+    """One row per document and bundle, with the document's groups in the bundle.
+
+    Near copies share many shingles, and each gives a group of much the same
+    documents. Groups are bundled by the earliest group that a member is in, so
+    that a document's set is sent once for most of its groups; large bundles are
+    split. A pair counts in its first group only, so a group is left out if all
+    its members have the same first group and that one isn't split.
+    """
     keys = ["token", "low", "high"]
-    left = members.groupBy(*keys).agg(F.count("*").alias("left"), F.bit_xor(F.xxhash64("id")).alias("who"), F.bit_xor(F.xxhash64("id", "own")).alias("where"))
-    first = left.groupBy("left", "who", "where").agg(F.min(F.struct(*keys)).alias("first")).select("first.*")
-    return members.join(first, keys, "left_semi")
+    group = F.struct(*keys)
+    first = members.groupBy("id").agg(F.min(group).alias("first"))
+    found = members.join(first, "id").groupBy(*keys).agg(F.min("first").alias("a"), F.max("first").alias("b"), F.sum("n").alias("weight"))
+    elsewhere = (F.col("a") == F.col("b")) & (F.col("a") < group) & (F.col("a.low") == F.col("a.high"))
+    left = found.where(~elsewhere).withColumn("bundle", F.xxhash64("a"))
+    parts = left.groupBy("bundle").agg(F.ceil(F.sum("weight") / BUNDLE).alias("parts"))
+    placed = left.join(parts, "bundle").select(*keys, "bundle", F.pmod(F.xxhash64(*keys), "parts").alias("part"))
+    return (
+        members.join(placed, keys)
+        .groupBy("bundle", "part", "id", "n", "copies")
+        .agg(F.collect_list(F.struct(*keys, "pos", "own")).alias("groups"))
+    )
 
 
 def _overlaps(sets: list[np.ndarray]) -> np.ndarray:
@@ -230,38 +248,46 @@ def spanning_parents(linked: np.ndarray) -> np.ndarray:
     return parent
 
 
-def _verify(members: DataFrame, least: tuple[int, int]) -> DataFrame:
-    """Per block and document with links: another linked document, and the number of links."""
+def _verify(bundles: DataFrame, least: tuple[int, int]) -> DataFrame:
+    """Per group and document with links: another linked document, and the number of links."""
     num, den = least
-    kind = members.schema["id"].dataType.simpleString()
+    kind = bundles.schema["id"].dataType.simpleString()
+
+    def links(bundle: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Per group with links: the linked rows, their parents in a spanning forest, their links."""
+        n, copies = bundle["n"].to_numpy(), bundle["copies"].to_numpy()
+        sets = [s.values.to_numpy() for s in bundle["shingles"]]
+        nested = bundle["groups"].combine_chunks()
+        row = np.repeat(np.arange(len(n)), nested.value_lengths().to_numpy())
+        token, low, high, pos, own = (x.to_numpy() for x in nested.flatten().flatten())
+        order = np.lexsort((row, high, low, token))
+        key = np.stack([token, low, high])[:, order]
+        for members in np.split(order, np.flatnonzero((key[:, 1:] != key[:, :-1]).any(0)) + 1):
+            at, split = pos[members], low[members[0]] != high[members[0]]
+            passes = _comparable(n[row[members]], at, own[members], split, least)
+            used = np.flatnonzero(passes.any(1))
+            if len(used):
+                rows = row[members[used]]
+                common = _overlaps([sets[i] for i in rows])
+                both = n[rows][:, None] + n[rows]
+                linked = passes[np.ix_(used, used)] & (common * den >= num * (both - common))
+                linked &= _overlaps([sets[i][:p] for i, p in zip(rows, at[used])]) == 0
+                some = np.flatnonzero(linked.any(1))
+                yield rows[some], rows[spanning_parents(linked)[some]], (linked @ copies[rows])[some]
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for group in runs(batches, ["token", "low", "high"]):
-            passes = _comparable(group, least)
-            if not passes.any():
-                continue
-            used = np.flatnonzero(passes.any(1))
-            group, passes = group.take(used), passes[np.ix_(used, used)]
-            sets = [s.values.to_numpy() for s in group["shingles"]]
-            n = group["n"].to_numpy()
-            common = _overlaps(sets)
-            linked = passes & (common * den >= num * (n[:, None] + n - common))
-            before = [s[:p] for s, p in zip(sets, group["pos"].to_numpy())]
-            linked &= _overlaps(before) == 0
-            some = np.flatnonzero(linked.any(1))
-            if len(some):
-                ids = group["id"]
+        for bundle in runs(batches, ["bundle", "part"]):
+            found = list(links(bundle))
+            if found:
+                one, other, number = (np.concatenate(x) for x in zip(*found))
+                ids = bundle["id"].combine_chunks()
                 yield pa.RecordBatch.from_arrays(
-                    [
-                        ids.take(some).combine_chunks(),
-                        ids.take(spanning_parents(linked)[some]).combine_chunks(),
-                        pa.array((linked @ group["copies"].to_numpy())[some], pa.int64()),
-                    ],
-                    names=["id", "other", "links"],
+                    [ids.take(pa.array(one)), ids.take(pa.array(other)), pa.array(number, pa.int64())], names=["id", "other", "links"]
                 )
 
-    columns = ["token", "low", "high", "own", "id", "n", "pos", "copies", "shingles"]
-    return _sorted_by_pair(members).select(*columns).mapInArrow(verify, f"id {kind}, other {kind}, links long")
+    dealt = bundles.repartition("bundle", "part").sortWithinPartitions("bundle", "part", "id")
+    columns = ["bundle", "part", "id", "n", "copies", "groups", "shingles"]
+    return dealt.select(*columns).mapInArrow(verify, f"id {kind}, other {kind}, links long")
 
 
 def similar_documents(
@@ -306,7 +332,7 @@ def similar_documents(
         .select("token", "size")
     )
     members = tokens.join(shared, "token").join(sets.select("id", "cells"), "id")
-    possible = _one_per_list(_candidates(_in_blocks(members), least).checkpoint()).checkpoint()
+    possible = _bundled(_candidates(_in_blocks(members), least).checkpoint()).checkpoint()
     wanted = possible.select("id").distinct().checkpoint()
     texts = documents.select(id, text).join(broadcast_if_small(wanted.withColumnRenamed("id", id)), id, "left_semi")
     whole = _whole_sets(texts, id, text, width, levels)
