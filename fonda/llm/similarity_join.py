@@ -26,7 +26,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fonda.llm.words import WHITE_SPACE, broadcast_if_small, lists, runs, shingle_sets, text_slices
@@ -100,28 +100,31 @@ def _describe(documents: DataFrame, id: str, text: str, width: int, levels: np.n
         for piece in text_slices(batches, 1):
             sets = [_ordered(s, levels) for s in shingle_sets(piece.column(1), width, WHITE_SPACE)]
             prefixes = [s[: len(s) - -(-num * len(s) // den) + 1] for s in sets]
-            cells = [np.bincount(s & (CELLS - 1), minlength=CELLS) for s in sets]
+            # Cutting off large counts can only bring two sets closer, so no match is lost.
+            cells = [np.minimum(np.bincount(s & (CELLS - 1), minlength=CELLS), 32767) for s in sets]
             with np.errstate(over="ignore"):
                 prints = [[(s * odd ^ (s >> 29)).sum() for s in sets] for odd in (0x2545F4914F6CDD1D, 0x5851F42D4C957F2D)]
             yield pa.RecordBatch.from_arrays(
-                [piece.column(0), pa.array(map(len, sets), pa.int64()), *(pa.array(p, pa.int64()) for p in prints), lists(prefixes, pa.int64()), lists(cells, pa.int32())],
+                [piece.column(0), pa.array(map(len, sets), pa.int64()), *(pa.array(p, pa.int64()) for p in prints), lists(prefixes, pa.int64()), lists(cells, pa.int16())],
                 names=["id", "n", "print1", "print2", "prefix", "cells"],
             )
 
     kind = documents.schema[id].dataType.simpleString()
     return documents.select(id, text).mapInArrow(
-        describe, f"id {kind}, n long, print1 long, print2 long, prefix array<long>, cells array<int>"
+        describe, f"id {kind}, n long, print1 long, print2 long, prefix array<long>, cells array<smallint>"
     )
 
 
-def _whole_sets(documents: DataFrame, id: str, text: str, width: int, levels: np.ndarray) -> DataFrame:
+def _whole_sets(texts: DataFrame, width: int, levels: np.ndarray) -> DataFrame:
+    """The documents' whole sets in place of their texts."""
+    kind = ", ".join(f"{c} {k}" for c, k in texts.drop("text").dtypes)
+
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in text_slices(batches, 1):
-            sets = [_ordered(s, levels) for s in shingle_sets(piece.column(1), width, WHITE_SPACE)]
-            yield pa.RecordBatch.from_arrays([piece.column(0), lists(sets, pa.int64())], names=["id", "shingles"])
+        for piece in text_slices(batches, 2):
+            sets = [_ordered(s, levels) for s in shingle_sets(piece.column(2), width, WHITE_SPACE)]
+            yield pa.RecordBatch.from_arrays([*piece.columns[:2], lists(sets, pa.int64())], names=["id", "bundles", "shingles"])
 
-    kind = documents.schema[id].dataType.simpleString()
-    return documents.select(id, text).mapInArrow(whole, f"id {kind}, shingles array<long>")
+    return texts.select("id", "bundles", "text").mapInArrow(whole, f"{kind}, shingles array<long>")
 
 
 def _in_blocks(members: DataFrame) -> DataFrame:
@@ -176,7 +179,7 @@ def _candidates(members: DataFrame, least: tuple[int, int]) -> DataFrame:
             if passes.any():
                 cells = _matrix(group["cells"])
                 i, j = np.nonzero(np.triu(passes))
-                apart = np.concatenate([np.abs(cells[i[a : a + 65536]] - cells[j[a : a + 65536]]).sum(1) for a in range(0, len(i), 65536)] or [i])
+                apart = np.concatenate([np.abs(cells[i[a : a + 65536]].astype(np.int32) - cells[j[a : a + 65536]]).sum(1) for a in range(0, len(i), 65536)] or [i])
                 both = n[i] + n[j]
                 near = (both - apart) // 2 >= -(-num * both // (num + den))
                 chosen = np.unique(np.concatenate([i[near], j[near]]))
@@ -318,25 +321,23 @@ def similar_documents(
     )
     tokens = sets.select("id", "n", "copies", F.posexplode("prefix").alias("pos", "token")).where("id is not null")
     num, den = least
-    shared = (
-        tokens.groupBy("token")
-        .agg(
-            F.count("*").alias("size"),
-            F.bit_xor(F.xxhash64("id")).alias("who"),
-            F.min("n").alias("low"),
-            F.max("n").alias("high"),
-        )
-        .where((F.col("size") > 2) | ((F.col("size") == 2) & (F.col("low") * den >= F.col("high") * num)))
-        .groupBy("size", "who", "low", "high")
-        .agg(F.min("token").alias("token"))
-        .select("token", "size")
-    )
-    members = tokens.join(shared, "token").join(sets.select("id", "cells"), "id")
-    possible = _bundled(_candidates(_in_blocks(members), least).checkpoint()).checkpoint()
-    wanted = possible.select("id").distinct().checkpoint()
-    texts = documents.select(id, text).join(broadcast_if_small(wanted.withColumnRenamed("id", id)), id, "left_semi")
-    whole = _whole_sets(texts, id, text, width, levels)
-    links = _verify(possible.join(whole, "id"), least).checkpoint()
+    same = Window.partitionBy("token")
+    shared = tokens.select(
+        "*",
+        F.count("*").over(same).alias("size"),
+        F.bit_xor(F.xxhash64("id")).over(same).alias("who"),
+        F.min("n").over(same).alias("least_n"),
+        F.max("n").over(same).alias("most_n"),
+    ).where((F.col("size") > 2) | ((F.col("size") == 2) & (F.col("least_n") * den >= F.col("most_n") * num)))
+    shared = shared.checkpoint()
+    first = shared.groupBy("size", "who", "least_n", "most_n").agg(F.min("token").alias("token")).select("token")
+    members = shared.drop("who", "least_n", "most_n").join(first, "token", "left_semi").join(sets.select("id", "cells"), "id")
+    bundles = _bundled(_candidates(_in_blocks(members), least).checkpoint())
+    wanted = bundles.groupBy("id").agg(F.collect_list(F.struct("bundle", "part", "n", "copies", "groups")).alias("bundles")).checkpoint()
+    weight = "aggregate(bundles, 1L, (total, b) -> total + 2 + size(b.groups))"
+    texts = documents.select(F.col(id).alias("id"), F.col(text).alias("text")).join(broadcast_if_small(wanted, 1_000_000, weight), "id")
+    whole = _whole_sets(texts, width, levels).select("id", "shingles", F.inline("bundles"))
+    links = _verify(whole, least).checkpoint()
     components = connected_components(links, "id", "other")
     totals = links.groupBy("id").agg(F.sum("links").alias("links"))
     labels = (

@@ -80,6 +80,8 @@ def _word_scores(words: _Words, weights: np.ndarray) -> np.ndarray:
     left = np.repeat(words.starts + words.lengths, words.lengths) - np.arange(n)
     total = np.zeros(n, np.float32)
     for a, b in _OFFSETS:
+        if n <= b:
+            continue
         triple = letters[: n - b] << 12 | letters[a : n - b + a] << 6 | letters[b:]
         total[: n - b] += weights[triple] * (left[: n - b] > b) * np.float32(DECAY ** (b - 2))
     return np.add.reduceat(total, words.starts) / _norms(words.lengths)
