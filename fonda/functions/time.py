@@ -50,6 +50,13 @@ def utc_time_text(ts: Column) -> Column:
     )
 
 
+def wall_micros(c: Column) -> Column:
+    """Microseconds of a zone-less time since 1970, whatever the session's time
+    zone: differences don't jump when clocks change."""
+    seconds = F.unix_date(c.cast("date")).cast("long") * 86_400 + F.hour(c) * 3_600 + F.minute(c) * 60
+    return seconds * 1_000_000 + (F.extract(F.lit("SECOND"), c) * 1_000_000).cast("long")
+
+
 def utc_hour(ts: Column) -> Column:
     """An instant truncated to its UTC hour, still an instant."""
     us = F.unix_micros(ts)

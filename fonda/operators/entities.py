@@ -4,12 +4,8 @@ Two rows link when their name keys are equal (and not '') and either their
 phone keys (at least 6 digits) or their address keys (not '') are equal. Each
 (name, phone) and (name, address) key is a group whose members are all
 linked, so instead of emitting pairs, which grows quadratically in a large
-group, every row is a member of at most two groups and the components of the
-row-group graph are found by min-label propagation: a group takes the least
-label of its members, a row the least label of its groups, until nothing
-changes. Both steps are aggregations, partially combined before the
-shuffle, so a huge group never sits in one task. Each round is checkpointed
-to the shared checkpoint folder to cut the lineage.
+group, every row is linked to the least id of each of its groups. These links
+have the same connected components.
 """
 
 from __future__ import annotations
@@ -18,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fonda.functions.text import fold_key
-from fonda.session import checkpoint_dir
+from fonda.operators.components import connected_components
 
 
 def phone_key(number: Column) -> Column:
@@ -27,8 +23,8 @@ def phone_key(number: Column) -> Column:
     digits = F.regexp_replace(number, r"[^0-9]", "")
     long = F.length(digits) > 9
     return (
-        F.when(long & digits.startswith("0034"), F.substring(digits, 5, 1_000_000))
-        .when(long & digits.startswith("34"), F.substring(digits, 3, 1_000_000))
+        F.when(long & digits.startswith("0034"), F.regexp_replace(digits, "^0034", ""))
+        .when(long & digits.startswith("34"), F.regexp_replace(digits, "^34", ""))
         .otherwise(digits)
     )
 
@@ -53,26 +49,14 @@ def link_groups(restaurants: DataFrame) -> DataFrame:
     return members.join(sizes.select("grp"), "grp", "left_semi")
 
 
-def resolve_restaurants(restaurants: DataFrame, max_rounds: int = 100) -> DataFrame:
+def resolve_restaurants(restaurants: DataFrame) -> DataFrame:
     """cluster_id (least restaurant_id of the component) and cluster_size per row."""
-    checkpoint_dir(restaurants.sparkSession)
     ids = restaurants.select("restaurant_id").distinct()
-    members = link_groups(restaurants).checkpoint()
-    labels = members.select("restaurant_id").distinct().select("restaurant_id", F.col("restaurant_id").alias("label"))
-    for _ in range(max_rounds):
-        group_label = members.join(labels, "restaurant_id").groupBy("grp").agg(F.min("label").alias("gl"))
-        best = members.join(group_label, "grp").groupBy("restaurant_id").agg(F.min("gl").alias("cand"))
-        nxt = labels.join(best, "restaurant_id").select(
-            "restaurant_id", F.least("label", "cand").alias("label"), (F.col("cand") < F.col("label")).alias("_c")
-        ).checkpoint()
-        changed = nxt.where("_c").limit(1).count()
-        labels = nxt.drop("_c")
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"entity resolution did not converge in {max_rounds} rounds")
-    out = ids.join(labels, "restaurant_id", "left").select(
-        "restaurant_id", F.coalesce("label", "restaurant_id").alias("cluster_id")
+    members = link_groups(restaurants)
+    hubs = members.groupBy("grp").agg(F.min("restaurant_id").alias("hub"))
+    found = connected_components(members.join(hubs, "grp"), "restaurant_id", "hub")
+    out = ids.join(found.withColumnRenamed("id", "restaurant_id"), "restaurant_id", "left").select(
+        "restaurant_id", F.coalesce("component", "restaurant_id").alias("cluster_id")
     )
     sizes = out.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("cluster_size"))
     return out.join(sizes, "cluster_id").select("restaurant_id", "cluster_id", "cluster_size")

@@ -1,8 +1,9 @@
 """Daily search demand per theme for the coming week.
 
-A seasonal average: the forecast for a future day is the mean count of the
-same weekday over the last ``weeks`` full weeks of history, days without a
-search counting as 0; the lowest and highest of those weeks give a range.
+A seasonal average: the forecast for a future day is the weighted mean count of
+the same weekday over all weeks of history, each week counting ``fade`` times as
+much as the one after it and days without a search as 0. The lowest and highest
+of the weeks give a range.
 History is reduced to counts per (theme, date) first, so the work after the
 first aggregation is proportional to themes x days, not to searches.
 """
@@ -25,24 +26,27 @@ def daily_theme_counts(searches: DataFrame) -> DataFrame:
     )
 
 
-def forecast_theme_demand(searches: DataFrame, horizon: int = 7, weeks: int = 4,
+def forecast_theme_demand(searches: DataFrame, horizon: int = 7, fade: float = 0.7,
                           last_date=None) -> DataFrame:
     """Columns: theme, date, forecast (double), low, high (bigint), history_end.
 
     ``last_date`` ends the history (default: the latest event date present).
     """
     daily = daily_theme_counts(searches)
-    end = F.lit(last_date).cast("date") if last_date is not None else None
-    if end is None:
-        end = F.lit(daily.agg(F.max("date")).first()[0]).cast("date")
-    window = daily.where((F.col("date") > F.date_sub(end, 7 * weeks)) & (F.col("date") <= end))
+    if last_date is not None:
+        daily = daily.where(F.col("date") <= F.lit(last_date).cast("date"))
+    first, latest = daily.agg(F.min("date"), F.max("date")).first()
+    latest = last_date or latest
+    weeks = (latest - first).days // 7 + 1 if first else 1
+    end = F.lit(latest).cast("date")
+    window = daily
     per_week = window.select(
         "theme", F.dayofweek("date").alias("dow"),
         F.floor(F.datediff(end, F.col("date")) / 7).alias("wk"), "searches",
     )
     # The weeks in which a (theme, weekday) had no search count as 0.
     stats = per_week.groupBy("theme", "dow").agg(
-        F.sum("searches").alias("_sum"),
+        F.sum(F.col("searches") * F.pow(F.lit(fade), F.col("wk"))).alias("_sum"),
         F.count(F.lit(1)).alias("_weeks_seen"),
         F.min("searches").alias("_min"),
         F.max("searches").alias("_max"),
@@ -56,7 +60,7 @@ def forecast_theme_demand(searches: DataFrame, horizon: int = 7, weeks: int = 4,
     return future.join(stats, ["theme", "dow"], "left").select(
         "theme",
         "date",
-        (F.coalesce("_sum", F.lit(0)) / F.lit(float(weeks))).alias("forecast"),
+        (F.coalesce("_sum", F.lit(0.0)) / sum(fade**k for k in range(weeks))).alias("forecast"),
         F.when(F.coalesce("_weeks_seen", F.lit(0)) < weeks, F.lit(0)).otherwise(F.col("_min")).cast("bigint").alias("low"),
         F.coalesce("_max", F.lit(0)).cast("bigint").alias("high"),
         end.alias("history_end"),

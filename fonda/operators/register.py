@@ -14,8 +14,10 @@ REGISTER_ALL = ["register_id", *REGISTER_TEXT, "latitude", "longitude", "modifie
 
 
 def coordinate(c: str):
-    """Register text coordinate to a number; a decimal comma reads as a point."""
-    return F.replace(F.col(c), F.lit(","), F.lit(".")).try_cast("double")
+    """Register text coordinate to a number; a decimal comma reads as a point.
+    Anything else, the texts NaN and Infinity included, is null."""
+    number = F.replace(F.col(c), F.lit(","), F.lit(".")).try_cast("double")
+    return F.when(F.abs(number) < float("inf"), number)
 
 
 def open_data_register_latest(register: DataFrame) -> DataFrame:

@@ -9,8 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fonda.functions.time import parse_ntz
-from fonda.operators.searches import SILVER_SEARCHES_SQL
+from fonda.functions.time import parse_ntz, wall_micros
 from fonda.sources.messages import arrival_order
 
 
@@ -160,7 +159,7 @@ def registration_to_first_search(searches: DataFrame, registrations: DataFrame)
         .agg(F.min("timestamp").alias("first_search_at"))
     )
     out = reg.join(first, "user_id", "left")
-    secs = (F.unix_micros(F.col("first_search_at").cast("timestamp")) - F.unix_micros(F.col("registered_at").cast("timestamp"))) / 1e6
+    secs = (wall_micros(F.col("first_search_at")) - wall_micros(F.col("registered_at"))) / 1e6
     return out.select(
         "user_id", "registered_at", "first_search_at",
         F.when(F.col("first_search_at").isNotNull(), secs).cast("double").alias("seconds_to_first_search"),
@@ -193,66 +192,3 @@ def weekly_retention_cohorts(searches: DataFrame, registrations: DataFrame) -> D
         "cohort_week", "week_offset", "cohort_users", "active_users",
         (F.col("active_users") / F.col("cohort_users")).alias("retention"),
     )
-
-
-# Reference SQL (DuckDB, over the raw registration_messages table) for the
-# silver registrations and KPI 5, restating the decoding and last-arrival rules.
-SILVER_REGISTRATIONS_SQL = r"""
-WITH decoded AS (
-    SELECT "partition", "offset", arrival,
-        CASE WHEN json_valid(raw) THEN CASE WHEN json_type(raw) = 'OBJECT' THEN raw END END AS t
-    FROM (SELECT "partition", "offset", "timestamp" AS arrival, TRY(decode(value)) AS raw
-          FROM registration_messages)
-),
-valid AS (
-    SELECT "partition", "offset", arrival,
-        json_extract_string(t, '$.user_id') AS user_id,
-        json_extract_string(t, '$.name') AS name,
-        json_extract_string(t, '$.register_date') AS register_date
-    FROM decoded
-    WHERE t IS NOT NULL AND json_type(t, '$.user_id') = 'VARCHAR'
-)
-SELECT user_id, name AS user_name,
-    TRY_CAST(regexp_replace(register_date,
-        '(T\d{2}:\d{2}(:\d{2}(\.\d+)?)?)(Z|[+-]\d{2}(:?\d{2})?)$', '\1') AS TIMESTAMP) AS "timestamp"
-FROM valid
-QUALIFY row_number() OVER (PARTITION BY user_id
-                           ORDER BY arrival DESC, "partition" DESC, "offset" DESC) = 1
-"""
-
-KPI_DAILY_REGISTRATIONS_SQL = f"""
-WITH silver AS ({SILVER_REGISTRATIONS_SQL})
-SELECT CAST("timestamp" AS DATE) AS register_date, count(*) AS user_count
-FROM silver
-WHERE "timestamp" IS NOT NULL
-GROUP BY register_date
-"""
-
-CUMULATIVE_REGISTRATIONS_SQL = f"""
-WITH kpi AS ({KPI_DAILY_REGISTRATIONS_SQL})
-SELECT register_date, user_count,
-    sum(user_count) OVER (ORDER BY register_date) AS cumulative_users
-FROM kpi
-"""
-
-UNREGISTERED_SEARCHERS_SQL = f"""
-WITH searches AS ({SILVER_SEARCHES_SQL}),
-registrations AS ({SILVER_REGISTRATIONS_SQL})
-SELECT s.user_id, count(*) AS searches
-FROM searches s
-WHERE s.user_id IS NOT NULL
-  AND NOT EXISTS (SELECT 1 FROM registrations r WHERE r.user_id = s.user_id)
-GROUP BY s.user_id
-"""
-
-USER_SEARCH_SUMMARY_SQL = f"""
-WITH searches AS ({SILVER_SEARCHES_SQL}),
-registrations AS ({SILVER_REGISTRATIONS_SQL})
-SELECT s.user_id, count(*) AS searches, count(DISTINCT s.search_theme) AS themes,
-    min(s."timestamp") AS first_search, max(s."timestamp") AS last_search,
-    bool_or(r.user_id IS NOT NULL) AS registered
-FROM searches s
-LEFT JOIN registrations r ON r.user_id = s.user_id
-WHERE s.user_id IS NOT NULL
-GROUP BY s.user_id
-"""

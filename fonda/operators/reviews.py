@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fonda.functions.text import strip_unicode
+from fonda.session import checkpoint_dir
 
 
 def review_text_column(corpus: DataFrame) -> str:
@@ -30,19 +31,21 @@ def dense_index(corpus: DataFrame, order_col: str, text_col: str, buckets: int |
     the session's shuffle partitions, sized for the cluster's data); each
     range numbers its rows with a window inside the range, and range offsets
     come from a prefix sum over the per-range counts (one row per range, so
-    broadcasting them is bounded).
+    broadcasting them is bounded). Ranges are drawn from samples, so the
+    numbered keys are checkpointed: ranges drawn twice could differ.
     """
     if buckets is None:
         buckets = int(corpus.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    checkpoint_dir(corpus.sparkSession)
     keyed = corpus.select(F.col(order_col).alias("_k"), F.col(text_col).alias("text"))
-    part = keyed.repartitionByRange(buckets, "_k").withColumn("_bucket", F.spark_partition_id())
+    part = keyed.select("_k").repartitionByRange(buckets, "_k").withColumn("_bucket", F.spark_partition_id())
     local = part.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_bucket").orderBy("_k")) - 1
-    )
+    ).checkpoint()
     counts = local.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
     w = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_bucket", F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_off"))
-    return local.join(F.broadcast(offsets), "_bucket").select(
+    return local.join(F.broadcast(offsets), "_bucket").join(keyed, "_k").select(
         (F.col("_off") + F.col("_local")).alias("row_no"), "text"
     )
 

@@ -322,102 +322,3 @@ def approx_searches_per_user_quantiles(kpi4: DataFrame, accuracy: int = 10000) -
         F.percentile_approx("searches_count", 0.99, accuracy).cast("bigint").alias("q99"),
         F.max("searches_count").alias("max_count"),
     )
-
-
-# Reference SQL (DuckDB, over the raw search_messages table) for the silver
-# searches and the search KPIs above. It restates the decoding, routing and
-# last-arrival rules in plain SQL so that tests can compare the Spark jobs with it.
-SILVER_SEARCHES_SQL = r"""
-WITH decoded AS (
-    SELECT "partition", "offset", arrival,
-        CASE WHEN json_valid(raw) THEN CASE WHEN json_type(raw) = 'OBJECT' THEN raw END END AS t
-    FROM (SELECT "partition", "offset", "timestamp" AS arrival, TRY(decode(value)) AS raw
-          FROM search_messages)
-),
-valid AS (
-    SELECT "partition", "offset", arrival,
-        json_extract_string(t, '$.user_id') AS user_id,
-        TRY_CAST(json_extract_string(t, '$.coordinates.latitude') AS DOUBLE) AS latitude,
-        TRY_CAST(json_extract_string(t, '$.coordinates.longitude') AS DOUBLE) AS longitude,
-        json_extract_string(t, '$.theme') AS theme,
-        json_extract_string(t, '$.search_date') AS search_date
-    FROM decoded
-    WHERE t IS NOT NULL
-),
-routed AS (
-    SELECT *,
-        coalesce(user_id, 'unknown') AS route_user,
-        CASE WHEN search_date IS NULL THEN strftime(timezone('UTC', arrival), '%Y-%m-%d')
-             ELSE split_part(search_date, 'T', 1) END AS route_date,
-        CASE WHEN search_date IS NULL THEN NULL
-             ELSE split_part(search_date, 'T', 2) END AS route_time
-    FROM valid
-    WHERE search_date IS NULL
-       OR length(search_date) - length(replace(search_date, 'T', '')) = 1
-)
-SELECT user_id,
-    struct_pack(latitude := latitude, longitude := longitude) AS coordinates,
-    theme AS search_theme,
-    TRY_CAST(regexp_replace(search_date,
-        '(T\d{2}:\d{2}(:\d{2}(\.\d+)?)?)(Z|[+-]\d{2}(:?\d{2})?)$', '\1') AS TIMESTAMP) AS "timestamp",
-    TRY_CAST(route_date AS DATE) AS "date"
-FROM routed
-QUALIFY row_number() OVER (
-    PARTITION BY route_user, route_date, route_time,
-        CASE WHEN search_date IS NULL THEN "partition" END,
-        CASE WHEN search_date IS NULL THEN "offset" END
-    ORDER BY arrival DESC, "partition" DESC, "offset" DESC
-) = 1
-"""
-
-KPI_SEARCHES_BY_USER_THEME_SQL = f"""
-WITH silver AS ({SILVER_SEARCHES_SQL})
-SELECT search_theme, user_id, count("timestamp") AS searches_count
-FROM silver
-WHERE search_theme IS NOT NULL AND user_id IS NOT NULL
-GROUP BY search_theme, user_id
-"""
-
-SEARCH_THEME_TOTALS_SQL = f"""
-WITH silver AS ({SILVER_SEARCHES_SQL})
-SELECT search_theme, count(*) AS searches, count("timestamp") AS timed,
-    count(DISTINCT user_id) AS users
-FROM silver
-WHERE search_theme IS NOT NULL
-GROUP BY search_theme
-"""
-
-DAILY_SEARCHES_BY_THEME_SQL = f"""
-WITH silver AS ({SILVER_SEARCHES_SQL})
-SELECT "date", search_theme, count(*) AS searches
-FROM silver
-WHERE "date" IS NOT NULL AND search_theme IS NOT NULL
-GROUP BY "date", search_theme
-"""
-
-DAILY_ACTIVE_SEARCHERS_SQL = f"""
-WITH silver AS ({SILVER_SEARCHES_SQL})
-SELECT "date", count(*) AS searches, count(DISTINCT user_id) AS searchers
-FROM silver
-WHERE "date" IS NOT NULL
-GROUP BY "date"
-"""
-
-TOP_SEARCHERS_PER_THEME_SQL = f"""
-WITH kpi AS ({KPI_SEARCHES_BY_USER_THEME_SQL}),
-ranked AS (
-    SELECT search_theme, user_id, searches_count,
-        row_number() OVER (PARTITION BY search_theme
-                           ORDER BY searches_count DESC, user_id ASC) AS rank
-    FROM kpi
-)
-SELECT search_theme, rank, user_id, searches_count FROM ranked WHERE rank <= 5
-"""
-
-TOP_THEME_PER_USER_SQL = f"""
-WITH kpi AS ({KPI_SEARCHES_BY_USER_THEME_SQL})
-SELECT user_id, search_theme, searches_count
-FROM kpi
-QUALIFY row_number() OVER (PARTITION BY user_id
-                           ORDER BY searches_count DESC, search_theme ASC) = 1
-"""

@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fonda.functions.time import wall_micros
+
 
 def user_search_sessions(
     searches: DataFrame, gap_minutes: float = 30.0, bucket: str = "hour"
@@ -30,7 +32,7 @@ def user_search_sessions(
         "timestamp",
         "search_theme",
         F.date_trunc(bucket, "timestamp").cast("timestamp_ntz").alias("_b"),
-        F.unix_micros(F.col("timestamp").cast("timestamp")).alias("_us"),
+        wall_micros(F.col("timestamp")).alias("_us"),
     )
     in_bucket = Window.partitionBy("user_id", "_b").orderBy("_us")
     rows = rows.withColumn("_prev", F.lag("_us").over(in_bucket))

@@ -7,12 +7,12 @@ just those partitions with a dynamic partition overwrite. A search key's
 messages share one route_date, so recomputing a date from all its messages
 gives exactly the rows a full rebuild would.
 
-Restaurants: the silver table is stored partitioned by ``source``. New
-provider responses are flattened, deduplicated and matched to the table by
-``restaurant_id`` (a hash of the row's values): rows not yet present are
-appended; a row now also held by a source earlier in the merge order moves to
-that source, which rewrites only the partitions it leaves. Reruns find
-nothing to add or move, so they change nothing.
+Restaurants: the silver table is stored in buckets by a hash of
+``restaurant_id``, itself a hash of the row's values. New provider responses are
+flattened, deduplicated and matched to the table by that id: rows not yet
+present are added, and a row now also held by a source earlier in the merge
+order takes that source. A row never leaves its bucket, so only the buckets
+with changes are rewritten, and a rerun finds nothing to change.
 """
 
 from __future__ import annotations
@@ -48,7 +48,7 @@ def touched_dates(new_messages: DataFrame) -> list[dt.date | None]:
 def write_silver_searches(searches: DataFrame, table_path: str) -> None:
     """Write silver searches partitioned by date, replacing only the dates present."""
     (
-        searches.write.mode("overwrite")
+        searches.hint("rebalance", "date").write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("date")
         .parquet(table_path)
@@ -78,12 +78,28 @@ def read_silver_searches(spark: SparkSession, table_path: str) -> DataFrame:
     return spark.read.schema(SEARCH_TABLE).parquet(table_path).select("user_id", "coordinates", "search_theme", "timestamp", "date")
 
 
+#: Buckets of the restaurants table; a table keeps the number it was written with.
+BUCKETS = 64
+
+
 def write_silver_restaurants(restaurants: DataFrame, table_path: str) -> None:
-    restaurants.write.mode("overwrite").partitionBy("source").parquet(table_path)
+    """Write restaurants by bucket, replacing only the buckets present."""
+    (
+        restaurants.withColumn("bucket", F.pmod(F.xxhash64("restaurant_id"), F.lit(BUCKETS)).cast("int"))
+        .hint("rebalance", "bucket")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("bucket")
+        .parquet(table_path)
+    )
+
+
+def _stored_restaurants(spark: SparkSession, table_path: str) -> DataFrame:
+    return spark.read.schema(f"{RESTAURANT.toDDL()}, bucket INT").parquet(table_path)
 
 
 def read_silver_restaurants(spark: SparkSession, table_path: str) -> DataFrame:
-    return spark.read.schema(RESTAURANT).parquet(table_path).select(*[f.name for f in RESTAURANT.fields])
+    return _stored_restaurants(spark, table_path).select(*[f.name for f in RESTAURANT.fields])
 
 
 def merge_new_listings(spark: SparkSession, new_sources: dict[str, DataFrame], table_path: str) -> dict[str, int]:
@@ -108,30 +124,23 @@ def merge_new_listings(spark: SparkSession, new_sources: dict[str, DataFrame], t
         "restaurant_id", F.array_position(order, F.col("source")).cast("int").alias("_old")
     )
     matched = cand.join(existing, "restaurant_id", "left")
-    # Materialise the decision before touching the table it was read from.
-    staged = scratch_path(spark, f"restaurant-merge-{uuid.uuid4().hex}")
+    # Materialise the changes and the new buckets before touching the table they are read from.
+    run = scratch_path(spark, f"restaurant-merge-{uuid.uuid4().hex}")
     matched.where(F.col("_old").isNull() | (F.col("_rank") + 1 < F.col("_old"))).select(
         "restaurant_id", *LISTING_COLUMNS, F.element_at(order, F.col("_rank") + 1).alias("source"),
-        (F.col("_old").isNotNull()).alias("_moved"), F.element_at(order, F.col("_old")).alias("_from"),
-    ).write.parquet(staged)
-    changes = spark.read.parquet(staged)
-    appended = changes.where(~F.col("_moved")).count()
-    moved = changes.where(F.col("_moved"))
-    n_moved = moved.count()
-    if appended:
-        changes.where(~F.col("_moved")).drop("_moved", "_from").write.mode("append").partitionBy("source").parquet(table_path)
-    if n_moved:
-        left = [r[0] for r in moved.select("_from").distinct().collect()]
-        keep_path = scratch_path(spark, f"restaurant-keep-{uuid.uuid4().hex}")
-        (
-            read_silver_restaurants(spark, table_path)
-            .where(F.col("source").isin(left))
-            .join(moved.select("restaurant_id"), "restaurant_id", "left_anti")
-            .write.parquet(keep_path)
+        F.col("_old").isNotNull().alias("_moved"),
+    ).write.parquet(f"{run}/changes")
+    changes = spark.read.parquet(f"{run}/changes")
+    counts = {moved: n for moved, n in changes.groupBy("_moved").count().collect()}
+    if counts:
+        bucket = F.pmod(F.xxhash64("restaurant_id"), F.lit(BUCKETS)).cast("int")
+        touched = [r[0] for r in changes.select(bucket).distinct().collect()]
+        kept = (
+            _stored_restaurants(spark, table_path)
+            .where(F.col("bucket").isin(touched))
+            .drop("bucket")
+            .join(changes.select("restaurant_id"), "restaurant_id", "left_anti")
         )
-        kept = spark.read.parquet(keep_path)
-        kept.select(*[f.name for f in RESTAURANT.fields]).write.mode("overwrite").option(
-            "partitionOverwriteMode", "dynamic"
-        ).partitionBy("source").parquet(table_path)
-        moved.drop("_moved", "_from").write.mode("append").partitionBy("source").parquet(table_path)
-    return {"appended": appended, "moved": n_moved}
+        kept.unionByName(changes.drop("_moved")).write.parquet(f"{run}/buckets")
+        write_silver_restaurants(spark.read.parquet(f"{run}/buckets"), table_path)
+    return {"appended": counts.get(False, 0), "moved": counts.get(True, 0)}

@@ -19,7 +19,8 @@ import logging
 import time
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -96,9 +97,9 @@ def readable_sources(readers: dict[str, Callable[[], DataFrame]]) -> tuple[dict[
             df = open_source()
             df.schema
             ok[name] = df
-        except (AnalysisException, OSError) as e:
+        except (PySparkException, Py4JJavaError, OSError) as e:
             log.error("listing source %s skipped: %s", name, e)
-            report.append(("silver", name, None, None, "skipped", str(e)[:500]))
+            report.append(("silver", name, None, None, "skipped", str(e)))
     if not ok:
         raise RuntimeError("no listing source could be read")
     return ok, report
@@ -201,7 +202,7 @@ def export_csv(spark: SparkSession, out: str) -> list[tuple]:
             report.append(("csv", name, target, None, "ok", None))
         except Exception as e:
             log.error("CSV export of %s failed: %s", name, e)
-            report.append(("csv", name, target, None, "failed", str(e)[:500]))
+            report.append(("csv", name, target, None, "failed", str(e)))
     return report
 
 

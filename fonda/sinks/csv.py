@@ -26,6 +26,9 @@ WRITE_OPTIONS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
 }
 
+#: What an empty field is read as before it becomes null; no text has these control characters.
+NULL = "\u0000null\u0000"
+
 READ_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -34,7 +37,7 @@ READ_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "emptyValue": "",
-    "nullValue": "\\N",
+    "nullValue": NULL,
     "mode": "FAILFAST",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",

@@ -66,7 +66,8 @@ def write_version(
     """
     spark = df.sparkSession
     path = new_version_path(base)
-    w = df
+    # Rows of one partition value gather in few tasks, so files follow the data's size.
+    w = df.hint("rebalance", *partition_by) if partition_by else df
     if sort_within:
         w = w.sortWithinPartitions(*sort_within)
     writer = w.write.mode("errorifexists")

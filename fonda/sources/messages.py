@@ -13,13 +13,14 @@ from pyspark.sql import functions as F
 
 from fonda.functions.time import utc_date, utc_time_text
 
-_CORRUPT = "_corrupt"
-_OPTS = {"columnNameOfCorruptRecord": _CORRUPT, "mode": "PERMISSIVE"}
-
-REGISTRATION_FIELDS = "user_id STRING, name STRING, register_date STRING"
+#: Fields of the payloads: name, path in the JSON object, type.
+REGISTRATION_FIELDS = (("user_id", "user_id", "string"), ("name", "name", "string"), ("register_date", "register_date", "string"))
 SEARCH_FIELDS = (
-    "user_id STRING, coordinates STRUCT<latitude: DOUBLE, longitude: DOUBLE>, "
-    "theme STRING, search_date STRING"
+    ("user_id", "user_id", "string"),
+    ("latitude", "coordinates.latitude", "double"),
+    ("longitude", "coordinates.longitude", "double"),
+    ("theme", "theme", "string"),
+    ("search_date", "search_date", "string"),
 )
 
 REASON_MALFORMED = "malformed"
@@ -27,26 +28,24 @@ REASON_MISSING_USER = "missing_user_id"
 REASON_BAD_DATE = "bad_search_date"
 
 
-def _with_parsed(messages: DataFrame, fields: str) -> tuple[DataFrame, Column, Column]:
+def _with_parsed(messages: DataFrame, fields: tuple) -> tuple[DataFrame, Column, Column]:
     """Parse each message's UTF-8 JSON bytes once.
 
     Returns (messages with the payload struct ``_j``, payload column,
-    is-a-JSON-object flag). The parse runs inside a one-element generator:
-    filters on what is derived from it stay above it instead of being pushed
-    down with the parse inlined, so the JSON is parsed once per message.
+    is-a-JSON-object flag). Whether a message is valid doesn't depend on its
+    fields' types: a field of another type is converted, or null. The text is
+    parsed as the only element of an array, so anything after the object makes
+    it invalid. The parse runs inside one-element generators: filters on what is
+    derived from it stay above it instead of being pushed down with the parse
+    inlined, so the JSON is parsed once per message.
     """
     text = F.col("value").cast("string")
-    parsed = F.from_json(text, f"{fields}, {_CORRUPT} STRING", _OPTS)
-    out = messages.select("*", F.inline(F.array(F.struct(parsed.alias("_j")))))
-    j = F.col("_j")
-    is_object = (
-        F.col("value").isNotNull()
-        & F.is_valid_utf8(text)
-        & j.isNotNull()
-        & j[_CORRUPT].isNull()
-        & text.rlike(r"^\s*\{")
-    )
-    return out, j, is_object
+    whole = F.when(F.is_valid_utf8(text) & text.rlike(r"(?s)^\s*\{.*\}\s*$"), F.concat(F.lit("["), text, F.lit("]")))
+    parsed = messages.select("*", F.inline(F.array(F.struct(F.try_parse_json(whole).alias("_v")))))
+    one = F.col("_v").isNotNull() & F.try_variant_get("_v", "$[1]", "variant").isNull()
+    values = [F.when(one, F.try_variant_get("_v", f"$[0].{path}", kind)).alias(name) for name, path, kind in fields]
+    out = parsed.select("*", F.inline(F.array(F.struct(F.struct(one.alias("_ok"), *values).alias("_j"))))).drop("_v")
+    return out, F.col("_j"), F.col("_j")["_ok"]
 
 
 def decode_registrations(messages: DataFrame) -> DataFrame:
@@ -104,8 +103,8 @@ def decode_searches(messages: DataFrame) -> DataFrame:
     arrival = F.col("timestamp")
     return messages.select(
         F.when(is_object, parsed["user_id"]).alias("user_id"),
-        F.when(is_object, parsed["coordinates"]["latitude"]).alias("latitude"),
-        F.when(is_object, parsed["coordinates"]["longitude"]).alias("longitude"),
+        F.when(is_object, parsed["latitude"]).alias("latitude"),
+        F.when(is_object, parsed["longitude"]).alias("longitude"),
         F.when(is_object, parsed["theme"]).alias("theme"),
         F.when(is_object, sd).alias("search_date"),
         F.coalesce(parsed["user_id"], F.lit("unknown")).alias("route_user"),

@@ -35,7 +35,9 @@ def read_topic(spark: SparkSession, source: str, fmt: str = "parquet", options:
 
     ``fmt='kafka'`` reads a broker (``source`` is the topic; pass
     ``kafka.bootstrap.servers`` in ``options``) from the earliest offset; a
-    file format reads message files dropped into the folder ``source``.
+    file format reads message files dropped into the folder ``source``. A
+    micro-batch takes all there is, unless ``options`` set a limit such as
+    ``maxFilesPerTrigger``.
     """
     opts = dict(options or {})
     if fmt == "kafka":
@@ -45,7 +47,6 @@ def read_topic(spark: SparkSession, source: str, fmt: str = "parquet", options:
             spark.readStream.format("kafka").options(**opts).load()
             .select("partition", "offset", "timestamp", "value")
         )
-    opts.setdefault("maxFilesPerTrigger", "1")
     return spark.readStream.format(fmt).schema(MESSAGE).options(**opts).load(source)
 
 

@@ -92,3 +92,19 @@ def test_kpis_accept_event_field_names(spark):
     assert [tuple(r) for r in kpi_daily_registrations(regs).collect()] == [(dt.date(2025, 3, 1), 2)]
     searches = spark.createDataFrame([("u1", "pizza", T0)], "user_id string, theme string, timestamp timestamp_ntz")
     assert [tuple(r) for r in kpi_searches_by_user_theme(searches).collect()] == [("pizza", "u1", 1)]
+
+
+def test_validity_is_judged_apart_from_field_types(spark):
+    # Made-up payloads: mistyped fields, text after the object, two objects, single quotes.
+    values = [
+        b'{"user_id": "u1", "coordinates": {"latitude": "north", "longitude": 2}, "search_date": "2025-03-01T10:00:00"}',
+        b'{"user_id": "u1", "coordinates": "here", "search_date": "2025-03-01T10:00:00"}',
+        b'{"user_id": "u"} junk',
+        b'{"user_id": "u"}, {"user_id": "v"}',
+        b"{'user_id': 'u'}",
+        b'[{"user_id": "u"}]',
+        b' {"user_id": "u"}\n',
+    ]
+    got = decode_searches(_messages(spark, values)).orderBy("offset").collect()
+    assert [r.reason for r in got] == [None, None, "malformed", "malformed", "malformed", "malformed", None]
+    assert (got[0].latitude, got[0].longitude) == (None, 2.0) and got[1].latitude is None

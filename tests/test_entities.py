@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 
 from compare import assert_same_multiset, spark_rows
+from fonda.operators.components import connected_components
 from fonda.operators.entities import resolve_restaurants
 from fonda.plans import jobs
 
@@ -80,3 +81,11 @@ def test_silver_clusters_equal_brute_force(spark, sf001):
     rows = [tuple(r) for r in silver.select("restaurant_id", "name", "number", "direction").collect()]
     got = spark_rows(jobs.restaurant_entity_resolution(spark, sf001), ["restaurant_id", "cluster_id", "cluster_size"])
     assert_same_multiset(got, brute_force(rows))
+
+
+def test_long_chains_are_one_component(spark):
+    n = 300
+    edges = spark.createDataFrame([(i, i + 1) for i in range(n)] + [(1000, 1001), (1001, 1001), (None, 5)], "a int, b int")
+    got = {r.id: r.component for r in connected_components(edges, "a", "b").collect()}
+    assert got == {**{i: 0 for i in range(n + 1)}, 1000: 1000, 1001: 1000}
+    assert connected_components(edges.where("a < 0"), "a", "b").count() == 0

@@ -22,6 +22,8 @@ def test_forecast_equals_seasonal_average(spark, sf001):
         .collect()
     )
     end = max(r.date for r in rows)
+    weeks = (end - min(r.date for r in rows)).days // 7 + 1
+    weights = [0.7**w for w in range(weeks)]
     counts = defaultdict(int)
     for r in rows:
         counts[(r.theme, r.date)] += 1
@@ -29,8 +31,8 @@ def test_forecast_equals_seasonal_average(spark, sf001):
     for theme in {r.theme for r in rows}:
         for h in range(1, 8):
             day = end + dt.timedelta(days=h)
-            past = [counts.get((theme, day - dt.timedelta(days=7 * w)), 0) for w in range(1, 5)]
-            want.append((theme, day, sum(past) / 4, min(past), max(past)))
+            past = [counts.get((theme, day - dt.timedelta(days=7 * w)), 0) for w in range(1, weeks + 1)]
+            want.append((theme, day, sum(p * w for p, w in zip(past, weights)) / sum(weights), min(past), max(past)))
     assert_same_multiset(spark_rows(got, ["theme", "date", "forecast", "low", "high"]), want)
 
 
