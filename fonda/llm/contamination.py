@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fonda.llm.words import PUNCTUATION, broadcast_if_small, lists, shingle_sets, text_slices
+from fonda.llm.words import LOW_BITS, PUNCTUATION, broadcast_if_small, lists, shingle_sets, text_slices
 from fonda.session import checkpoint_dir
 
 #: Item shingles up to this many (8 bytes each) are sent to every task, which then
@@ -32,9 +32,8 @@ def _shingles(table: DataFrame, id: str, text: str, width: int, wanted: np.ndarr
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in text_slices(batches, 1):
-            sets = list(shingle_sets(piece.column(1), width, PUNCTUATION))
+            sets = list(shingle_sets(piece.column(1), width, PUNCTUATION, low))
             if wanted is not None:
-                sets = [s[np.isin(s & np.uint64(0xFFFFF), low)] if len(s) else s for s in sets]
                 sets = [s[wanted[np.minimum(np.searchsorted(wanted, s), len(wanted) - 1)] == s] if len(s) else s for s in sets]
             rows = [i for i, s in enumerate(sets) if len(s)]
             yield pa.RecordBatch.from_arrays(
@@ -42,7 +41,10 @@ def _shingles(table: DataFrame, id: str, text: str, width: int, wanted: np.ndarr
                 names=["id", "shingles"],
             )
 
-    low = np.unique(wanted & np.uint64(0xFFFFF)) if wanted is not None else None
+    low = None
+    if wanted is not None:
+        low = np.zeros(int(LOW_BITS) + 1, bool)
+        low[(wanted & LOW_BITS).astype(np.int64)] = True
     kind = table.schema[id].dataType.simpleString()
     return table.select(id, F.lower(text).alias("text")).mapInArrow(cut, f"id {kind}, shingles array<long>")
 

@@ -82,10 +82,11 @@ class WordEncoder:
     def ids(self, texts: list[str | None]) -> Iterator[bytes]:
         """Per text its ids as little-endian unsigned 32-bit numbers."""
         split = [None if _WHOLE.search(t or "") else (t or "").split() for t in texts]
-        new = {w for words in split if words for w in words if w not in self.known}
+        every = set().union(*filter(None, split))
+        new = {w for w in every if w not in self.known}
         if len(self.known) + len(new) > REMEMBERED:
             self.known.clear()
-            new = {w for words in split if words for w in words}
+            new = every
         if new:
             self._learn(new)
         for text, words in zip(texts, split):

@@ -72,7 +72,7 @@ def fit_quality(
     id: str = "doc_id",
     text: str = "text",
     label: str = "quality",
-    rows: int = 2500,
+    rows: int = 2200,
     epochs: int = 12,
     rate: float = 2.0,
 ) -> QualityModel:
@@ -89,7 +89,7 @@ def fit_quality(
     for value in sample["text"]:
         kinds = _features(pa.array([value]))
         ids, times = np.unique(np.concatenate([i[: e[0]] for i, _, e in kinds]).astype(np.int64), return_counts=True)
-        examples.append((ids, (times / max(times.sum(), 1)).astype(np.float32)))
+        examples.append((ids.astype(np.int32), (times / max(times.sum(), 1)).astype(np.float32)))
     random = np.random.default_rng(1)
     vectors = random.uniform(-1 / SIZE, 1 / SIZE, (VECTORS, SIZE)).astype(np.float32)
     layer, bias = random.normal(0, 0.5, (SIZE, 2)).astype(np.float32), np.zeros(2, np.float32)

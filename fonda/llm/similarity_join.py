@@ -40,7 +40,7 @@ CELLS = 32
 #: Documents of a group that a task compares with as many others.
 BLOCK = 512
 #: Shingles that the documents of a bundle of groups have together, about.
-BUNDLE = 4_000_000
+BUNDLE = 6_000_000
 _LEVEL_BIT = np.uint64(58)
 
 
@@ -203,7 +203,9 @@ def _bundled(members: DataFrame) -> DataFrame:
     found = members.join(first, "id").groupBy(*keys).agg(F.min("first").alias("a"), F.max("first").alias("b"), F.sum("n").alias("weight"))
     elsewhere = (F.col("a") == F.col("b")) & (F.col("a") < group) & (F.col("a.low") == F.col("a.high"))
     left = found.where(~elsewhere).withColumn("bundle", F.xxhash64("a"))
-    parts = left.groupBy("bundle").agg(F.ceil(F.sum("weight") / BUNDLE).alias("parts"))
+    together = members.join(left, keys).select("bundle", "id", "n").distinct().groupBy("bundle").agg(F.sum("n").alias("together"))
+    split = F.when(F.max("together") > BUNDLE, F.ceil(F.sum("weight") / BUNDLE)).otherwise(1)
+    parts = left.join(together, "bundle").groupBy("bundle").agg(split.alias("parts"))
     placed = left.join(parts, "bundle").select(*keys, "bundle", F.pmod(F.xxhash64(*keys), "parts").alias("part"))
     return (
         members.join(placed, keys)

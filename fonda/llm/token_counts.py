@@ -64,10 +64,11 @@ class UnigramCounter:
     def count(self, texts: list[str | None]) -> list[int]:
         """Pieces of each text; an empty or null text has none."""
         split = [(t or "").split() for t in texts]
-        new = {w for words in split for w in words if w not in self.known}
+        every = set().union(*split)
+        new = {w for w in every if w not in self.known}
         if len(self.known) + len(new) > REMEMBERED:
             self.known.clear()
-            new = {w for words in split for w in words}
+            new = every
         self.known.update(self.count_words(new))
         return [sum(map(self.known.__getitem__, words)) for words in split]
 

@@ -54,8 +54,8 @@ def _read(texts: pa.Array) -> _Words:
     data, offsets = utf8(texts)
     codes = _CODES[data]
     at = np.flatnonzero(codes)
-    text = np.repeat(np.arange(len(texts)), np.diff(offsets))[at]
-    word = np.cumsum(WHITE_SPACE[data])[at]
+    text = np.repeat(np.arange(len(texts), dtype=np.int32), np.diff(offsets))[at]
+    word = np.cumsum(WHITE_SPACE[data], dtype=np.int32)[at]
     new = np.ones(len(at), bool)
     new[1:] = (word[1:] != word[:-1]) | (text[1:] != text[:-1])
     starts = np.flatnonzero(new)
@@ -150,7 +150,7 @@ def fit_toxicity(
     id: str = "doc_id",
     text: str = "text",
     label: str = "toxic",
-    rows: int = 2000,
+    rows: int = 1500,
     landmarks: int = 256,
     rounds: int = 4,
 ) -> ToxicityModel:
@@ -164,16 +164,20 @@ def fit_toxicity(
     none = np.zeros(1 << 18, np.float32)
     if len(np.unique(y)) < 2:
         return ToxicityModel(none, 0.0, 0.0 if not len(y) else 50.0 * (2 * y[0] - 1))
-    words = _read(pa.array(sample["text"]))
-    letters, ends = words.letters, words.starts + words.lengths
+    # A few texts at a time, which bounds the memory of the passes over their letters.
+    pieces = [_read(pa.array(sample["text"][i : i + 100])) for i in range(0, len(sample), 100)]
     names: dict[bytes, int] = {}
-    of_word = np.array([names.setdefault(letters[a:b].tobytes(), len(names)) for a, b in zip(words.starts, ends)])
-    of_text = np.repeat(np.arange(len(y)), np.diff(words.first))
-    spelled = [np.frombuffer(name, np.uint32) for name in names]
+    numbers = (
+        names.setdefault(words.letters[a : a + n].tobytes(), len(names)) for words in pieces for a, n in zip(words.starts, words.lengths)
+    )
+    of_word = np.fromiter(numbers, np.int32)
+    length = np.concatenate([np.diff(words.first) for words in pieces])
+    of_text = np.repeat(np.arange(len(y)), length)
+    spelled = list(names)
     once = np.unique(of_text * len(names) + of_word)
     in_toxic = np.bincount(once % len(names), weights=y[once // len(names)], minlength=len(names))
     in_clean = np.bincount(once % len(names), minlength=len(names)) - in_toxic
-    long = np.array([len(s) > 2 for s in spelled])
+    long = np.array([len(s) > 2 * 4 for s in spelled])
     odds = np.log((in_toxic + 0.1) / y.sum()) - np.log((in_clean + 0.1) / (1 - y).sum())
     telling = np.where(long, odds * np.sqrt(in_toxic), -np.inf)
 
@@ -181,7 +185,7 @@ def fit_toxicity(
     common = np.argsort(-np.where(long, in_clean, -1), kind="stable")[: landmarks // 2]
     marks = np.unique(np.concatenate([np.argsort(-telling, kind="stable")[: landmarks // 2], common]))
     marks = marks[long[marks]]
-    triples = [_triples(spelled[m]) for m in marks]
+    triples = [_triples(np.frombuffer(spelled[m], np.uint32)) for m in marks]
     used, place = np.unique(np.concatenate([t for t, _ in triples]), return_inverse=True)
     basis = np.zeros((len(used) + 1, len(marks)))  # the last row: triples that no landmark has
     np.add.at(basis, (place, np.repeat(np.arange(len(marks)), [len(t) for t, _ in triples])), np.concatenate([v for _, v in triples]))
@@ -193,7 +197,7 @@ def fit_toxicity(
         rows = np.zeros((len(chosen), basis.shape[1] + 1))
         rows[:, -1] = 1
         for row, word in zip(rows, chosen):
-            triple, value = _triples(spelled[word])
+            triple, value = _triples(np.frombuffer(spelled[word], np.uint32))
             at = np.searchsorted(used, triple)
             at[(at == len(used)) | (used[np.minimum(at, len(used) - 1)] != triple)] = len(used)
             row[:-1] = value @ basis[at]
@@ -203,7 +207,7 @@ def fit_toxicity(
         """The word with the highest value in each of the texts."""
         order = np.lexsort((value[of_word], of_text))
         last = np.searchsorted(of_text[order], texts, side="right") - 1
-        return np.unique(of_word[order[last[np.diff(words.first)[texts] > 0]]])
+        return np.unique(of_word[order[last[length[texts] > 0]]])
 
     value = telling
     toxic, clean = np.flatnonzero(y == 1), np.flatnonzero(y == 0)
@@ -221,6 +225,6 @@ def fit_toxicity(
         weights[used] = basis[:-1] @ machine[:-1]
         model = ToxicityModel(weights, 1.0, 0.0)
         value = np.zeros(len(names))
-        value[of_word] = _word_scores(words, weights)
-    slope, bias = _calibrate(model.worst(words), y, sample["weight"].to_numpy(np.float64))
+        value[of_word] = np.concatenate([_word_scores(words, weights) for words in pieces])
+    slope, bias = _calibrate(np.concatenate([model.worst(words) for words in pieces]), y, sample["weight"].to_numpy(np.float64))
     return ToxicityModel(model.weights, slope, bias)

@@ -93,18 +93,27 @@ def _fold(words: list[np.ndarray]) -> np.ndarray:
     return total
 
 
-def shingle_sets(texts: pa.Array, width: int, separator: np.ndarray) -> Iterator[np.ndarray]:
+#: Low bits of a hash that a table of wanted hashes is looked up by.
+LOW_BITS = np.uint64(0xFFFFF)
+
+
+def shingle_sets(
+    texts: pa.Array, width: int, separator: np.ndarray, wanted: np.ndarray | None = None
+) -> Iterator[np.ndarray]:
     """Each text's sorted distinct hashes of ``width`` words in a row.
 
     A text with fewer words gives its whole sequence as one shingle, a text
-    without words an empty set.
+    without words an empty set. ``wanted`` tells for each value of LOW_BITS
+    whether to keep such hashes.
     """
     hashes, first = word_hashes(texts, separator)
     whole = max(len(hashes) - width + 1, 0)
     windows = _fold([hashes[j : j + whole] for j in range(width)])
-    for a, b in zip(first, first[1:]):
+    kept = None if wanted is None else wanted[(windows & LOW_BITS).astype(np.int64)]
+    for a, b in zip(first.tolist(), first[1:].tolist()):
         if b - a >= width:
-            yield np.unique(windows[a : b - width + 1])
+            own = windows[a : b - width + 1]
+            yield np.unique(own if kept is None else own[kept[a : b - width + 1]])
         else:
             yield _fold([hashes[i : i + 1] for i in range(a, b)]) if b > a else hashes[:0]
 
