@@ -30,7 +30,7 @@ from fonda.llm.words import broadcast_if_small, text_slices
 from fonda.session import checkpoint_dir
 
 #: Words whose ids a Python worker remembers.
-REMEMBERED = 1_300_000
+REMEMBERED = 600_000
 #: The part of its share of a sequence that a piece may leave empty.
 SLACK = 1 / 64
 #: Texts with these are not split at white space: control characters that only

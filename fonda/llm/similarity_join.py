@@ -192,17 +192,21 @@ def _bundled(members: DataFrame) -> DataFrame:
     """One row per document and bundle, with the document's groups in the bundle.
 
     Near copies share many shingles, and each gives a group of much the same
-    documents. Groups are bundled by the earliest group that a member is in, so
-    that a document's set is sent once for most of its groups; large bundles are
+    documents. Groups that hang together by common members are one bundle, so
+    that a document's set is sent once for all its groups; large bundles are
     split. A pair counts in its first group only, so a group is left out if all
     its members have the same first group and that one isn't split.
     """
     keys = ["token", "low", "high"]
     group = F.struct(*keys)
     first = members.groupBy("id").agg(F.min(group).alias("first"))
-    found = members.join(first, "id").groupBy(*keys).agg(F.min("first").alias("a"), F.max("first").alias("b"), F.sum("n").alias("weight"))
+    found = members.join(first, "id").groupBy(*keys).agg(
+        F.min("first").alias("a"), F.max("first").alias("b"), F.min("id").alias("hub"), F.sum("n").alias("weight")
+    )
     elsewhere = (F.col("a") == F.col("b")) & (F.col("a") < group) & (F.col("a.low") == F.col("a.high"))
-    left = found.where(~elsewhere).withColumn("bundle", F.xxhash64("a"))
+    left = found.where(~elsewhere).drop("a", "b").checkpoint()
+    linked = connected_components(members.join(left.select(*keys, "hub"), keys), "id", "hub")
+    left = left.join(linked.withColumnsRenamed({"id": "hub", "component": "bundle"}), "hub")
     together = members.join(left, keys).select("bundle", "id", "n").distinct().groupBy("bundle").agg(F.sum("n").alias("together"))
     split = F.when(F.max("together") > BUNDLE, F.ceil(F.sum("weight") / BUNDLE)).otherwise(1)
     parts = left.join(together, "bundle").groupBy("bundle").agg(split.alias("parts"))
