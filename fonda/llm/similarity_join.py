@@ -41,6 +41,8 @@ CELLS = 32
 BLOCK = 512
 #: Shingles that the documents of a bundle of groups have together, about.
 BUNDLE = 6_000_000
+#: Bytes of a shingle's hash that are sent to be compared.
+SENT_BYTES = 5
 _LEVEL_BIT = np.uint64(58)
 
 
@@ -115,6 +117,18 @@ def _describe(documents: DataFrame, id: str, text: str, width: int, levels: np.n
     )
 
 
+def _packed(values: np.ndarray) -> bytes:
+    """The low SENT_BYTES of each number. They are the hash of a shingle without
+    its frequency class, enough to tell the shingles of a few documents apart."""
+    return values.astype("<i8").view(np.uint8).reshape(-1, 8)[:, :SENT_BYTES].tobytes()
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    values = np.zeros((len(data) // SENT_BYTES, 8), np.uint8)
+    values[:, :SENT_BYTES] = np.frombuffer(data, np.uint8).reshape(-1, SENT_BYTES)
+    return values.view("<i8")[:, 0]
+
+
 def _whole_sets(texts: DataFrame, width: int, levels: np.ndarray) -> DataFrame:
     """The documents' whole sets in place of their texts."""
     kind = ", ".join(f"{c} {k}" for c, k in texts.drop("text").dtypes)
@@ -122,9 +136,9 @@ def _whole_sets(texts: DataFrame, width: int, levels: np.ndarray) -> DataFrame:
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in text_slices(batches, 2):
             sets = [_ordered(s, levels) for s in shingle_sets(piece.column(2), width, WHITE_SPACE)]
-            yield pa.RecordBatch.from_arrays([*piece.columns[:2], lists(sets, pa.int64())], names=["id", "bundles", "shingles"])
+            yield pa.RecordBatch.from_arrays([*piece.columns[:2], pa.array(map(_packed, sets), pa.binary())], names=["id", "bundles", "shingles"])
 
-    return texts.select("id", "bundles", "text").mapInArrow(whole, f"{kind}, shingles array<long>")
+    return texts.select("id", "bundles", "text").mapInArrow(whole, f"{kind}, shingles binary")
 
 
 def _in_blocks(members: DataFrame) -> DataFrame:
@@ -192,21 +206,17 @@ def _bundled(members: DataFrame) -> DataFrame:
     """One row per document and bundle, with the document's groups in the bundle.
 
     Near copies share many shingles, and each gives a group of much the same
-    documents. Groups that hang together by common members are one bundle, so
-    that a document's set is sent once for all its groups; large bundles are
+    documents. Groups are bundled by the earliest group that a member is in, so
+    that a document's set is sent once for most of its groups; large bundles are
     split. A pair counts in its first group only, so a group is left out if all
     its members have the same first group and that one isn't split.
     """
     keys = ["token", "low", "high"]
     group = F.struct(*keys)
     first = members.groupBy("id").agg(F.min(group).alias("first"))
-    found = members.join(first, "id").groupBy(*keys).agg(
-        F.min("first").alias("a"), F.max("first").alias("b"), F.min("id").alias("hub"), F.sum("n").alias("weight")
-    )
+    found = members.join(first, "id").groupBy(*keys).agg(F.min("first").alias("a"), F.max("first").alias("b"), F.sum("n").alias("weight"))
     elsewhere = (F.col("a") == F.col("b")) & (F.col("a") < group) & (F.col("a.low") == F.col("a.high"))
-    left = found.where(~elsewhere).drop("a", "b").checkpoint()
-    linked = connected_components(members.join(left.select(*keys, "hub"), keys), "id", "hub")
-    left = left.join(linked.withColumnsRenamed({"id": "hub", "component": "bundle"}), "hub")
+    left = found.where(~elsewhere).withColumn("bundle", F.xxhash64("a"))
     together = members.join(left, keys).select("bundle", "id", "n").distinct().groupBy("bundle").agg(F.sum("n").alias("together"))
     split = F.when(F.max("together") > BUNDLE, F.ceil(F.sum("weight") / BUNDLE)).otherwise(1)
     parts = left.join(together, "bundle").groupBy("bundle").agg(split.alias("parts"))
@@ -265,7 +275,7 @@ def _verify(bundles: DataFrame, least: tuple[int, int]) -> DataFrame:
     def links(bundle: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """Per group with links: the linked rows, their parents in a spanning forest, their links."""
         n, copies = bundle["n"].to_numpy(), bundle["copies"].to_numpy()
-        sets = [s.values.to_numpy() for s in bundle["shingles"]]
+        sets = [_unpacked(s.as_py()) for s in bundle["shingles"]]
         nested = bundle["groups"].combine_chunks()
         row = np.repeat(np.arange(len(n)), nested.value_lengths().to_numpy())
         token, low, high, pos, own = (x.to_numpy() for x in nested.flatten().flatten())
