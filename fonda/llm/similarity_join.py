@@ -10,7 +10,9 @@ meet on a prefix shingle are compared:
 3. The length, positional and suffix filters drop documents that can't match
    anybody in their group. The suffix filter compares how the sets spread over
    a few cells, which bounds their overlap from above.
-4. The remaining documents bring their whole sets, and each pair is verified in
+4. The suffix filter is repeated with sketches that have more cells for larger
+   sets, since a few cells hardly tell two long documents apart.
+5. The remaining documents bring their whole sets, and each pair is verified in
    the group of its first common shingle only.
 
 Groups are dealt to tasks in blocks, and pairs never leave a task: a block
@@ -35,8 +37,8 @@ from fonda.session import checkpoint_dir
 
 #: Counters of shingle frequencies, and how many of them a row carries.
 COUNTERS, PER_ROW = 1 << 18, 1 << 12
-#: Cells of the suffix filter.
-CELLS = 32
+#: Cells of the first suffix filter, and shingles per cell at most in the second.
+CELLS, PER_CELL = 32, 8
 #: Documents of a group that a task compares with as many others.
 BLOCK = 512
 #: Shingles that the documents of a bundle of groups have together, about.
@@ -94,8 +96,14 @@ def _ordered(shingles: np.ndarray, levels: np.ndarray) -> np.ndarray:
     return np.sort(level | (shingles >> np.uint64(64 - 58))).astype(np.int64)
 
 
+def _sketch(shingles: np.ndarray) -> bytes:
+    """How a set spreads over cells, whose number is a power of two and grows with the set."""
+    cells = 1 << max(len(shingles) // PER_CELL, 1).bit_length()
+    return np.minimum(np.bincount(shingles & (cells - 1), minlength=cells), 255).astype(np.uint8).tobytes()
+
+
 def _describe(documents: DataFrame, id: str, text: str, width: int, levels: np.ndarray, least: tuple[int, int]) -> DataFrame:
-    """Set size, fingerprint, prefix and cell sizes of every document."""
+    """Set size, fingerprint, prefix, cell sizes and sketch of every document."""
     num, den = least
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -107,13 +115,13 @@ def _describe(documents: DataFrame, id: str, text: str, width: int, levels: np.n
             with np.errstate(over="ignore"):
                 prints = [[(s * odd ^ (s >> 29)).sum() for s in sets] for odd in (0x2545F4914F6CDD1D, 0x5851F42D4C957F2D)]
             yield pa.RecordBatch.from_arrays(
-                [piece.column(0), pa.array(map(len, sets), pa.int64()), *(pa.array(p, pa.int64()) for p in prints), lists(prefixes, pa.int64()), lists(cells, pa.int16())],
-                names=["id", "n", "print1", "print2", "prefix", "cells"],
+                [piece.column(0), pa.array(map(len, sets), pa.int64()), *(pa.array(p, pa.int64()) for p in prints), lists(prefixes, pa.int64()), lists(cells, pa.int16()), pa.array(map(_sketch, sets), pa.binary())],
+                names=["id", "n", "print1", "print2", "prefix", "cells", "sketch"],
             )
 
     kind = documents.schema[id].dataType.simpleString()
     return documents.select(id, text).mapInArrow(
-        describe, f"id {kind}, n long, print1 long, print2 long, prefix array<long>, cells array<smallint>"
+        describe, f"id {kind}, n long, print1 long, print2 long, prefix array<long>, cells array<smallint>, sketch binary"
     )
 
 
@@ -228,6 +236,65 @@ def _bundled(members: DataFrame) -> DataFrame:
     )
 
 
+def _compared(bundle: pa.Table, least: tuple[int, int]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """Per group of a bundle, for the members that may match somebody: their places
+    among all memberships, their rows, their positions, and which two may match."""
+    n, nested = bundle["n"].to_numpy(), bundle["groups"].combine_chunks()
+    row = np.repeat(np.arange(len(n)), nested.value_lengths().to_numpy())
+    token, low, high, pos, own = (x.to_numpy() for x in nested.flatten().flatten())
+    order = np.lexsort((row, high, low, token))
+    key = np.stack([token, low, high])[:, order]
+    for members in np.split(order, np.flatnonzero((key[:, 1:] != key[:, :-1]).any(0)) + 1):
+        passes = _comparable(n[row[members]], pos[members], own[members], low[members[0]] != high[members[0]], least)
+        used = np.flatnonzero(passes.any(1))
+        if len(used):
+            yield members[used], row[members[used]], pos[members[used]], passes[np.ix_(used, used)]
+
+
+def least_apart(sketches: list[np.ndarray], i: np.ndarray, j: np.ndarray) -> np.ndarray:
+    """For pairs i, j of sketched sets, how many elements are in one of the two only, at least.
+
+    A sketch with more cells than the other is folded to as many."""
+    sizes = np.array([len(s) for s in sketches])
+    cells, apart = np.minimum(sizes[i], sizes[j]), np.zeros(len(i), np.int64)
+    for m in np.unique(cells):
+        pairs = np.flatnonzero(cells == m)
+        used, place = np.unique(np.concatenate([i[pairs], j[pairs]]), return_inverse=True)
+        folded = np.stack([sketches[u].reshape(-1, m).sum(0, dtype=np.int32) for u in used])
+        one, other = np.split(place, 2)
+        step = max((1 << 21) // int(m), 1)
+        for a in range(0, len(pairs), step):
+            apart[pairs[a : a + step]] = np.abs(folded[one[a : a + step]] - folded[other[a : a + step]]).sum(1)
+    return apart
+
+
+def _narrowed(bundles: DataFrame, sketches: DataFrame, least: tuple[int, int]) -> DataFrame:
+    """The bundles without the memberships whose matches are all ruled out by sketches."""
+    num, den = least
+
+    def narrow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for bundle in runs(batches, ["bundle", "part"]):
+            n, kept = bundle["n"].to_numpy(), [np.zeros(0, np.int64)]
+            cells = [np.frombuffer(s.as_py(), np.uint8) for s in bundle["sketch"]]
+            for members, rows, _, passes in _compared(bundle, least):
+                i, j = np.nonzero(np.triu(passes))
+                both = n[rows[i]] + n[rows[j]]
+                near = (both - least_apart(cells, rows[i], rows[j])) // 2 >= -(-num * both // (num + den))
+                kept.append(members[np.unique(np.concatenate([i[near], j[near]]))])
+            chosen, nested = np.sort(np.concatenate(kept)), bundle["groups"].combine_chunks()
+            if len(chosen):
+                ends = np.cumsum(nested.value_lengths().to_numpy())
+                number = np.bincount(np.searchsorted(ends, chosen, side="right"), minlength=len(n))
+                groups = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(number)), pa.int32()), nested.flatten().take(pa.array(chosen)))
+                left = bundle.drop_columns(["groups", "sketch"]).append_column("groups", groups)
+                yield from left.filter(pa.array(number > 0)).to_batches()
+
+    dealt = bundles.join(sketches, "id").repartition("bundle", "part").sortWithinPartitions("bundle", "part", "id")
+    return dealt.select("bundle", "part", "id", "n", "copies", "groups", "sketch").mapInArrow(
+        narrow, bundles.select("bundle", "part", "id", "n", "copies", "groups").schema
+    )
+
+
 def _overlaps(sets: list[np.ndarray]) -> np.ndarray:
     """Sizes of the intersections of all sets, by products of 0/1 matrices.
 
@@ -276,22 +343,13 @@ def _verify(bundles: DataFrame, least: tuple[int, int]) -> DataFrame:
         """Per group with links: the linked rows, their parents in a spanning forest, their links."""
         n, copies = bundle["n"].to_numpy(), bundle["copies"].to_numpy()
         sets = [_unpacked(s.as_py()) for s in bundle["shingles"]]
-        nested = bundle["groups"].combine_chunks()
-        row = np.repeat(np.arange(len(n)), nested.value_lengths().to_numpy())
-        token, low, high, pos, own = (x.to_numpy() for x in nested.flatten().flatten())
-        order = np.lexsort((row, high, low, token))
-        key = np.stack([token, low, high])[:, order]
-        for members in np.split(order, np.flatnonzero((key[:, 1:] != key[:, :-1]).any(0)) + 1):
-            at, split = pos[members], low[members[0]] != high[members[0]]
-            passes = _comparable(n[row[members]], at, own[members], split, least)
-            used = np.flatnonzero(passes.any(1))
-            if len(used):
-                rows = row[members[used]]
-                common = _overlaps([sets[i] for i in rows])
-                both = n[rows][:, None] + n[rows]
-                linked = passes[np.ix_(used, used)] & (common * den >= num * (both - common))
-                linked &= _overlaps([sets[i][:p] for i, p in zip(rows, at[used])]) == 0
-                some = np.flatnonzero(linked.any(1))
+        for _, rows, at, passes in _compared(bundle, least):
+            common = _overlaps([sets[i] for i in rows])
+            both = n[rows][:, None] + n[rows]
+            linked = passes & (common * den >= num * (both - common))
+            linked &= _overlaps([sets[i][:p] for i, p in zip(rows, at)]) == 0
+            some = np.flatnonzero(linked.any(1))
+            if len(some):
                 yield rows[some], rows[spanning_parents(linked)[some]], (linked @ copies[rows])[some]
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -332,7 +390,7 @@ def similar_documents(
     sets = (
         described.where("n > 0")
         .groupBy(*same_set)
-        .agg(F.min(F.struct("id", "prefix", "cells")).alias("one"), F.count("*").alias("copies"))
+        .agg(F.min(F.struct("id", "prefix", "cells", "sketch")).alias("one"), F.count("*").alias("copies"))
         .select(*same_set, "one.*", "copies")
     )
     tokens = sets.select("id", "n", "copies", F.posexplode("prefix").alias("pos", "token")).where("id is not null")
@@ -349,6 +407,7 @@ def similar_documents(
     first = shared.groupBy("size", "who", "least_n", "most_n").agg(F.min("token").alias("token")).select("token")
     members = shared.drop("who", "least_n", "most_n").join(first, "token", "left_semi").join(sets.select("id", "cells"), "id")
     bundles = _bundled(_candidates(_in_blocks(members), least).checkpoint())
+    bundles = _narrowed(bundles, sets.select("id", "sketch"), least)
     wanted = bundles.groupBy("id").agg(F.collect_list(F.struct("bundle", "part", "n", "copies", "groups")).alias("bundles")).checkpoint()
     weight = "aggregate(bundles, 1L, (total, b) -> total + 2 + size(b.groups))"
     texts = documents.select(F.col(id).alias("id"), F.col(text).alias("text")).join(broadcast_if_small(wanted, 1_000_000, weight), "id")
