@@ -15,6 +15,7 @@ is packed by first fit.
 from __future__ import annotations
 
 import functools
+import os
 import re
 import zlib
 from collections.abc import Iterator
@@ -30,7 +31,7 @@ from fonda.llm.words import broadcast_if_small, text_slices
 from fonda.session import checkpoint_dir
 
 #: Words whose ids a Python worker remembers.
-REMEMBERED = 600_000
+REMEMBERED = 250_000
 #: The part of its share of a sequence that a piece may leave empty.
 SLACK = 1 / 64
 #: Texts with these are not split at white space: control characters that only
@@ -50,6 +51,8 @@ class WordEncoder:
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
+        # Spark runs a task per core already; further threads only take memory.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
         vocabulary = self.tokenizer.get_vocab()
         self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
@@ -62,13 +65,16 @@ class WordEncoder:
 
     def _learn(self, words: set[str]) -> None:
         """Remember the ids of new words."""
-        parts = {}
-        for word in words:
+        letters, others, parts = {w for w in words if w.isalpha()}, [], {}
+        for word in words - letters:
             core = word.rstrip(".,;:!?#$%&*|\"')")
             if core.isalpha():
-                parts[word] = (core.lower() if core.isascii() else core, word[len(core) :])
-        letters = list({core for core, _ in parts.values()} - self.known.keys())
-        others = list((words - parts.keys()) | ({tail for _, tail in parts.values() if tail} - self.known.keys()))
+                parts[word] = (core, word[len(core) :])
+            else:
+                others.append(word)
+        tails = {tail for _, tail in parts.values()}
+        letters = list(letters | ({core for core, _ in parts.values()} - self.known.keys()))
+        others += tails - words - self.known.keys()
         groups = [letters[i : i + 200] for i in range(0, len(letters), 200)]
         for group, ids in zip(groups, self._encode([" ".join(g) for g in groups])):
             ends = np.flatnonzero(self.ends[ids]) + 1
@@ -77,7 +83,7 @@ class WordEncoder:
             else:  # a letter became something else, such as a letter and an accent
                 others += group
         self.known.update((w, ids.tobytes()) for w, ids in zip(others, self._encode(others)))
-        self.known.update((w, self.known[core] + (self.known[tail] if tail else b"")) for w, (core, tail) in parts.items())
+        self.known.update((w, self.known[core] + self.known[tail]) for w, (core, tail) in parts.items())
 
     def ids(self, texts: list[str | None]) -> Iterator[bytes]:
         """Per text its ids as little-endian unsigned 32-bit numbers."""

@@ -8,6 +8,7 @@ import re
 import numpy as np
 import pytest
 
+from fonda.llm import similarity_join
 from fonda.llm.contamination import find_leaks
 from fonda.llm.neighbours import near_duplicates, recall
 from fonda.llm.repeated_lines import remove_repeated_runs
@@ -145,3 +146,14 @@ def test_embeddings_are_grouped(spark):
     assert np.mean([got[i].component_id == label[i] for i in range(len(vectors))]) > 0.98
     assert recall(frame, found, frame.where("vec_id % 5 = 0")) >= 0.9
     assert near_duplicates(frame.where("false")).count() == 0
+
+
+def test_sketches_never_hide_a_match():
+    random = np.random.default_rng(5)
+    sets = [np.unique(random.integers(0, 1 << 58, n)) for n in (1, 40, 900, 1000, 1100)]
+    sets.append(np.union1d(sets[3][50:], sets[0]))
+    sketches = [np.frombuffer(similarity_join._sketch(s), np.uint8) for s in sets]
+    i, j = np.triu_indices(len(sets), 1)
+    apart = similarity_join.least_apart(sketches, i, j)
+    assert (apart <= [len(np.setxor1d(sets[a], sets[b])) for a, b in zip(i, j)]).all()
+    assert apart[(i == 3) & (j == 4)] > 200
