@@ -83,6 +83,23 @@ def sample_reviews(requests: DataFrame, corpus: DataFrame, n: int = 10) -> DataF
     )
 
 
+def review_repeats_by_restaurant(samples: DataFrame) -> DataFrame:
+    """Per restaurant, how many draws repeat a text already drawn on the same day.
+
+    A high share tells that the corpus is too small for the samples."""
+    texts = F.filter("reviews", lambda r: r.isNotNull())
+    days = samples.select(
+        "restaurant", F.size("reviews").alias("draws"), (F.size(texts) - F.size(F.array_distinct(texts))).alias("repeats")
+    )
+    return days.groupBy("restaurant").agg(
+        F.count(F.lit(1)).alias("days"),
+        F.sum("draws").alias("draws"),
+        F.sum("repeats").alias("repeated_draws"),
+        F.count_if(F.col("repeats") > 0).alias("days_with_repeats"),
+        F.try_divide(F.sum("repeats"), F.sum("draws")).alias("repeat_share"),
+    )
+
+
 def review_sample_profile(samples: DataFrame) -> DataFrame:
     """Per run day: restaurants sampled, draws, distinct texts and empty ones."""
     per_day = samples.groupBy(F.col("date").alias("run_date")).agg(

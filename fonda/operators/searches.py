@@ -271,6 +271,12 @@ def theme_label_variants(log: DataFrame) -> DataFrame:
     return g.where(F.col("variants") >= 2)
 
 
+def canonical_themes(log: DataFrame) -> DataFrame:
+    """Each theme spelling in the log with its folded theme, for grouping spellings."""
+    spellings = log.where(F.col("theme").isNotNull()).select(F.col("theme").alias("search_theme")).distinct()
+    return spellings.withColumn("canonical_theme", fold_key(F.col("search_theme")))
+
+
 def approx_distinct_searchers_per_theme(searches: DataFrame, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct users per exact theme (1% standard error)."""
     return (

@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fonda.operators import messages as msg_ops
-from fonda.operators import providers, register, registrations as reg_ops
+from fonda.operators import matching, providers, register, registrations as reg_ops
 from fonda.operators import restaurants as rest_ops
 from fonda.operators import reviews as review_ops
 from fonda.operators import searches as search_ops
+from fonda.operators import trends
 from fonda.operators.sessions import user_search_sessions as _sessions
 from fonda.plans import inputs
 from fonda.sources import listings
@@ -142,6 +143,10 @@ def listing_rating_changes(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def cuisine_rating_trend(spark: SparkSession, root: str) -> DataFrame:
+    return trends.cuisine_rating_trend(read_table(spark, root, "yelp_responses"), read_table(spark, root, "foursquare_responses"))
+
+
 def open_data_register_latest(spark: SparkSession, root: str) -> DataFrame:
     return register.open_data_register_latest(read_table(spark, root, "city_listings"))
 
@@ -163,6 +168,10 @@ def review_sample_profile(spark: SparkSession, root: str) -> DataFrame:
     return review_ops.review_sample_profile(review_sample_ingest(spark, root))
 
 
+def review_sample_by_restaurant_quality(spark: SparkSession, root: str) -> DataFrame:
+    return review_ops.review_repeats_by_restaurant(review_sample_ingest(spark, root))
+
+
 # ---- events ---------------------------------------------------------------
 
 
@@ -352,6 +361,36 @@ def restaurant_entity_resolution(spark: SparkSession, root: str) -> DataFrame:
     return resolve_restaurants(inputs.restaurants(spark, root))
 
 
+def _foursquare_calls(spark: SparkSession, root: str) -> DataFrame:
+    """All Foursquare search calls, those made area by area included."""
+    return read_table(spark, root, "foursquare_responses").unionByName(read_table(spark, root, "foursquare_area_responses"))
+
+
+def silver_with_areas(spark: SparkSession, root: str) -> DataFrame:
+    """Silver restaurants that also hold the listings of the area calls."""
+    sources = inputs.listing_sources(spark, root)
+    return rest_ops.merge_listings(sources | {"Foursquare": listings.foursquare_listings(_foursquare_calls(spark, root))})
+
+
+def provider_listing_match(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of Yelp and Foursquare businesses that are one restaurant."""
+    from fonda.operators.entities import resolve_restaurants
+
+    yelp = listings.yelp_listings(read_table(spark, root, "yelp_responses"), read_table(spark, root, "yelp_details"), with_id=True)
+    foursquare = listings.foursquare_listings(_foursquare_calls(spark, root), with_id=True)
+    return matching.matched_businesses(
+        matching.business_rows(yelp, "id"), matching.business_rows(foursquare, "fsq_id"), resolve_restaurants(silver_with_areas(spark, root))
+    )
+
+
+def restaurant_master(spark: SparkSession, root: str) -> DataFrame:
+    """One record per real restaurant."""
+    from fonda.operators.entities import resolve_restaurants
+
+    silver = silver_with_areas(spark, root)
+    return matching.master_records(silver, resolve_restaurants(silver))
+
+
 def user_theme_recommendation(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
     """Up to k unsearched themes per searching user, from all users' counts."""
     from fonda.operators.recommend import recommend_themes

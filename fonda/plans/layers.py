@@ -33,7 +33,7 @@ from fonda.session import scratch_path
 from fonda.sinks.csv import read_csv_dataset, write_csv_dataset
 from fonda.sinks.tables import publish_files, publish_table, read_current
 from fonda.sources import listings
-from fonda.sources.messages import valid_registrations, valid_searches
+from fonda.sources.messages import SEARCH_LOG_COLUMNS, quarantine, repaired_searches, valid_registrations, valid_searches
 from fonda.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -288,6 +288,51 @@ def listing_catalog_publish(spark: SparkSession, root: str, table: str = "raw_ye
     return spark.table(table)
 
 
+def restaurant_master_build(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write the table of real restaurants as a new version and return it."""
+    from fonda.plans.jobs import restaurant_master
+
+    base = f"{out or new_lake(spark)}/golden/restaurant_master"
+    publish_files(restaurant_master(spark, root), base, force=True)
+    return read_current(spark, base)
+
+
+def search_theme_canonical_map(spark: SparkSession, root: str, table: str = "search_theme_canonical_map",
+                               out: str | None = None) -> DataFrame:
+    """Publish the folded theme of each spelling as the catalog table ``table``."""
+    themes = search_ops.canonical_themes(valid_searches(read_table(spark, root, "search_messages")))
+    publish_table(themes, table, f"{out or new_lake(spark)}/catalog/{table}", force=True)
+    return spark.table(table)
+
+
+def replay_quarantine(spark: SparkSession, log_base: str, quarantine_base: str) -> None:
+    """Move repairable searches from the quarantine to the search log.
+
+    Both are published datasets. The log gets a message only if it doesn't hold
+    its position yet, and is switched first, so a run that breaks off between
+    the two can be repeated.
+    """
+    position = ["partition", "offset"]
+    held, landed = read_current(spark, quarantine_base), read_current(spark, log_base)
+    searches = held.where(F.col("topic") == "search").withColumn("timestamp", F.lit(None).cast("timestamp"))
+    repaired = repaired_searches(searches)
+    publish_files(landed.unionByName(repaired.join(landed, position, "left_anti")), log_base, force=True)
+    back = repaired.select(F.lit("search").alias("topic"), *position)
+    publish_files(held.join(back, ["topic", *position], "left_anti"), quarantine_base, force=True)
+
+
+def quarantine_replay(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Land the search topic, repair its quarantine, and return what came back to the log."""
+    lake = out or new_lake(spark)
+    log_base, held_base = f"{lake}/events/search_log", f"{lake}/events/search_quarantine"
+    messages = read_table(spark, root, "search_messages")
+    publish_files(valid_searches(messages), log_base, force=True)
+    before, _ = publish_files(quarantine(None, messages), held_base, force=True)
+    replay_quarantine(spark, log_base, held_base)
+    rejected = spark.read.parquet(before).select("partition", "offset")
+    return read_current(spark, log_base).join(rejected, ["partition", "offset"], "left_semi").select(*SEARCH_LOG_COLUMNS)
+
+
 def lake_refresh_cycle(spark: SparkSession, root: str, out: str | None = None, retries: int = 2) -> DataFrame:
     """One full refresh into a lake folder; the report of its steps."""
     return _report(spark, refresh(spark, root, out or new_lake(spark), retries=retries))

@@ -164,22 +164,23 @@ def foursquare_photo_urls(place_ids: DataFrame, photos: DataFrame, n: int = 1) -
     )
 
 
-def yelp_listings(responses: DataFrame, details: DataFrame, n_photos: int = 1) -> DataFrame:
+def yelp_listings(responses: DataFrame, details: DataFrame, n_photos: int = 1, with_id: bool = False) -> DataFrame:
     """Raw Yelp listing snapshot: every business of every response with its first
-    photo URL(s) attached."""
+    photo URL(s) attached, and on demand its ``id``."""
     rows = normalize_yelp(yelp_elements(responses))
     photos = latest_lookup(details, "id").select(
         "id", F.slice("photos", 1, n_photos).alias("_p")
     )
     return rows.join(photos, "id", "left").select(
+        *(["id"] if with_id else []),
         *LISTING_NO_PHOTOS,
         F.coalesce("_p", F.array().cast("array<string>")).alias("photo_urls"),
     )
 
 
-def foursquare_listings(responses: DataFrame) -> DataFrame:
-    """Raw Foursquare listing snapshot (no photo column)."""
-    return normalize_foursquare(foursquare_elements(responses)).select(*LISTING_NO_PHOTOS)
+def foursquare_listings(responses: DataFrame, with_id: bool = False) -> DataFrame:
+    """Raw Foursquare listing snapshot (no photo column), on demand with ``fsq_id``."""
+    return normalize_foursquare(foursquare_elements(responses)).select(*(["fsq_id"] if with_id else []), *LISTING_NO_PHOTOS)
 
 
 def foursquare_listings_detailed(responses: DataFrame) -> DataFrame:

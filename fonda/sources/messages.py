@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fonda.functions.time import utc_date, utc_time_text
+from fonda.functions.time import parse_ntz, utc_date, utc_time_text
 
 #: Fields of the payloads: name, path in the JSON object, type.
 REGISTRATION_FIELDS = (("user_id", "user_id", "string"), ("name", "name", "string"), ("register_date", "register_date", "string"))
@@ -142,6 +142,20 @@ def valid_searches(messages: DataFrame, with_arrival: bool = False) -> DataFrame
     return decode_searches(messages).where(F.col("reason").isNull()).select(*cols)
 
 
+def repaired_searches(messages: DataFrame) -> DataFrame:
+    """Rows of the search log for messages that were only rejected because their
+    search_date has a space instead of 'T'. Other bad dates stay rejected."""
+    date = F.col("search_date")
+    spaced = date.rlike(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,6})?\z") & parse_ntz(date).isNotNull()
+    return (
+        decode_searches(messages)
+        .where((F.col("reason") == REASON_BAD_DATE) & spaced)
+        .withColumns({"route_date": F.split_part(date, F.lit(" "), F.lit(1)), "route_time": F.split_part(date, F.lit(" "), F.lit(2))})
+        .withColumn("search_date", F.replace(date, F.lit(" "), F.lit("T")))
+        .select(*SEARCH_LOG_COLUMNS)
+    )
+
+
 def quarantine(registrations: DataFrame | None, searches: DataFrame | None) -> DataFrame:
     """Every message that cannot be decoded into a usable event, with its reason.
 
