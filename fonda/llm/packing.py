@@ -16,7 +16,6 @@ from __future__ import annotations
 
 import functools
 import os
-import re
 import zlib
 from collections.abc import Iterator
 
@@ -36,7 +35,7 @@ REMEMBERED = 250_000
 SLACK = 1 / 64
 #: Texts with these are not split at white space: control characters that only
 #: Python takes for white space, and the start of a special token.
-_WHOLE = re.compile("[\x1c-\x1f]|<\\|")
+_WHOLE = ("\x1c", "\x1d", "\x1e", "\x1f", "<|")
 
 
 class WordEncoder:
@@ -73,13 +72,14 @@ class WordEncoder:
             else:
                 others.append(word)
         tails = {tail for _, tail in parts.values()}
-        letters = list(letters | ({core for core, _ in parts.values()} - self.known.keys()))
-        others += tails - words - self.known.keys()
+        letters = list(letters | {core for core, _ in parts.values()}.difference(self.known))
+        others += tails.difference(words, self.known)
         groups = [letters[i : i + 200] for i in range(0, len(letters), 200)]
         for group, ids in zip(groups, self._encode([" ".join(g) for g in groups])):
-            ends = np.flatnonzero(self.ends[ids]) + 1
+            ends = (4 * np.flatnonzero(self.ends[ids]) + 4).tolist()
             if len(ends) == len(group):
-                self.known.update((w, ids[a:b].tobytes()) for w, a, b in zip(group, [0, *ends], ends))
+                written = ids.tobytes()
+                self.known.update((w, written[a:b]) for w, a, b in zip(group, [0, *ends], ends))
             else:  # a letter became something else, such as a letter and an accent
                 others += group
         self.known.update((w, ids.tobytes()) for w, ids in zip(others, self._encode(others)))
@@ -87,12 +87,13 @@ class WordEncoder:
 
     def ids(self, texts: list[str | None]) -> Iterator[bytes]:
         """Per text its ids as little-endian unsigned 32-bit numbers."""
-        split = [None if _WHOLE.search(t or "") else (t or "").split() for t in texts]
+        texts = [t or "" for t in texts]
+        split = [None if any(mark in t for mark in _WHOLE) else t.split() for t in texts]
         every = set().union(*filter(None, split))
-        new = {w for w in every if w not in self.known}
+        new = every.difference(self.known)
         if len(self.known) + len(new) > REMEMBERED:
-            self.known.clear()
-            new = every
+            # Words of the texts at hand are the likeliest to come again.
+            self.known = {w: self.known[w] for w in every - new}
         if new:
             self._learn(new)
         for text, words in zip(texts, split):
