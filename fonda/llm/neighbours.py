@@ -16,7 +16,7 @@ they are found; tasks return sums and a spanning forest, no pairs.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from math import ceil, sqrt
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +28,9 @@ from fonda.operators.components import connected_components
 from fonda.session import checkpoint_dir
 
 #: Clusters that a vector is dealt to, and vectors in a block of a cluster.
-OVERLAP, BLOCK = 3, 1024
+OVERLAP, BLOCK = 4, 1024
+#: Vectors of the table for each centre, so that clusters don't grow with the table.
+PER_CENTRE = 512
 #: Most centres, which are vectors of the table and are sent to every task.
 MOST_CENTRES = 20_000
 #: Neighbours considered and kept by a vector, and how much closer a kept one must be to rule out another.
@@ -59,6 +61,23 @@ def _unit_vectors(vectors: DataFrame, id: str, vector: str) -> DataFrame:
     )
 
 
+def nearest(near: np.ndarray, most: int) -> np.ndarray:
+    """Places of the ``most`` greatest cosines of each row, the greatest first."""
+    most = min(most, near.shape[1])
+    first = np.argpartition(-near, most - 1, axis=1)[:, :most]
+    return np.take_along_axis(first, np.argsort(-np.take_along_axis(near, first, 1), axis=1, kind="stable"), 1)
+
+
+def far_apart(centres: np.ndarray, least: float) -> np.ndarray:
+    """The centres without those that link with an earlier one, so that a large
+    group of near copies isn't torn between centres of its own."""
+    kept = np.ones(len(centres), bool)
+    for i in range(len(centres)):
+        if kept[i]:
+            kept[i + 1 :] &= centres[i + 1 :] @ centres[i] < least
+    return centres[kept]
+
+
 def _dealt(units: DataFrame, centres: np.ndarray, kind: str) -> DataFrame:
     """Each vector with its nearest OVERLAP centres, the nearest first."""
 
@@ -68,7 +87,7 @@ def _dealt(units: DataFrame, centres: np.ndarray, kind: str) -> DataFrame:
                 piece = batch.slice(a, 2048)
                 own = _matrix(pa.chunked_array([piece.column(1)]))
                 same = own.shape[1] == centres.shape[1]
-                near = np.argsort(-(own @ centres.T), axis=1, kind="stable")[:, :OVERLAP] if same else np.zeros((len(own), 1), int)
+                near = nearest(own @ centres.T, OVERLAP) if same else np.zeros((len(own), 1), int)
                 yield pa.RecordBatch.from_arrays([*piece.columns, lists(list(near), pa.int32())], names=["id", "v", "clusters"])
 
     return units.mapInArrow(deal, f"id {kind}, v array<double>, clusters array<int>")
@@ -234,12 +253,11 @@ def near_duplicates(vectors: DataFrame, id: str = "vec_id", vector: str = "embed
     kind = vectors.schema[id].dataType.simpleString()
     units = _unit_vectors(vectors, id, vector).dropDuplicates(["id"]).checkpoint()
     n = units.count()
-    # The square root keeps both the number of clusters and their size small against the table.
-    centres = units.orderBy(F.xxhash64("id", F.lit(1)), "id").limit(min(MOST_CENTRES, ceil(sqrt(n) / 6))).toPandas()["v"]
+    centres = units.orderBy(F.xxhash64("id", F.lit(1)), "id").limit(min(MOST_CENTRES, ceil(n / PER_CENTRE))).toPandas()["v"]
     if not n:
         links = units.select("id", F.col("id").alias("other"), F.lit(0).cast("long").alias("links"))
     else:
-        members = _in_blocks(_dealt(units, np.stack(centres), kind)).checkpoint()
+        members = _in_blocks(_dealt(units, far_apart(np.stack(centres), least), kind)).checkpoint()
         links = _search(members.join(_graph(members, kind), "id", "left"), least, kind).checkpoint()
     components = connected_components(links, "id", "other").withColumnRenamed("id", "a")
     totals = links.groupBy(F.col("id").alias("b")).agg(F.sum("links").alias("links"))

@@ -157,3 +157,11 @@ def test_sketches_never_hide_a_match():
     apart = similarity_join.least_apart(sketches, i, j)
     assert (apart <= [len(np.setxor1d(sets[a], sets[b])) for a, b in zip(i, j)]).all()
     assert apart[(i == 3) & (j == 4)] > 200
+
+
+def test_centres_and_nearest():
+    centres = np.array([[1.0, 0.0], [0.0, 1.0], [0.99, np.sqrt(1 - 0.99**2)], [0.0, 1.0]])
+    kept = neighbours.far_apart(centres, 0.9)
+    assert kept.tolist() == centres[:2].tolist()
+    assert neighbours.nearest(np.array([[0.1, 0.9, 0.5], [0.7, 0.2, 0.3]]), 2).tolist() == [[1, 2], [0, 2]]
+    assert neighbours.nearest(np.array([[0.1], [0.4]]), 4).tolist() == [[0], [0]]
