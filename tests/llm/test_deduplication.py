@@ -10,7 +10,7 @@ import pytest
 
 from fonda.llm import similarity_join
 from fonda.llm.contamination import find_leaks
-from fonda.llm.neighbours import near_duplicates, recall
+from fonda.llm.neighbours import far_apart, near_duplicates, nearest, recall
 from fonda.llm.repeated_lines import remove_repeated_runs
 from fonda.llm.similarity_join import similar_documents
 
@@ -161,7 +161,7 @@ def test_sketches_never_hide_a_match():
 
 def test_centres_and_nearest():
     centres = np.array([[1.0, 0.0], [0.0, 1.0], [0.99, np.sqrt(1 - 0.99**2)], [0.0, 1.0]])
-    kept = neighbours.far_apart(centres, 0.9)
+    kept = far_apart(centres, 0.9)
     assert kept.tolist() == centres[:2].tolist()
-    assert neighbours.nearest(np.array([[0.1, 0.9, 0.5], [0.7, 0.2, 0.3]]), 2).tolist() == [[1, 2], [0, 2]]
-    assert neighbours.nearest(np.array([[0.1], [0.4]]), 4).tolist() == [[0], [0]]
+    assert nearest(np.array([[0.1, 0.9, 0.5], [0.7, 0.2, 0.3]]), 2).tolist() == [[1, 2], [0, 2]]
+    assert nearest(np.array([[0.1], [0.4]]), 4).tolist() == [[0], [0]]
