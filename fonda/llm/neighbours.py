@@ -1,12 +1,13 @@
 """Near-duplicate embeddings, found by searching a flat neighbour graph.
 
-Vectors are dealt to overlapping clusters, each vector to its nearest few
-centres, and every cluster builds a graph of its own: a vector keeps those near
-neighbours that no kept neighbour is much closer to (robust pruning). The
-adjacency lists of all clusters are united. The search enters each cluster at
-its medoid, walks greedily towards the query, and widens from there over all
-graph neighbours within a range. What it finds is verified by the exact cosine,
-so links can be missed but never made up; ``recall`` measures how many are.
+Equal vectors are joined into one that counts for all of them, so a graph never
+has to tell them apart. Vectors are dealt to overlapping clusters, each vector to
+its nearest few centres, and every cluster builds a graph of its own: a vector
+keeps those near neighbours that no kept neighbour is much closer to (robust
+pruning). The adjacency lists of all clusters are united. The search enters each
+cluster at its medoid, walks greedily towards the query, and widens from there
+over all graph neighbours within a range. What it finds is verified by the exact
+cosine, so links can be missed but never made up; ``recall`` measures how many are.
 
 A large cluster is split into blocks, and any two of its vectors meet in one
 pair of blocks, so no task holds more than two blocks. Links are counted where
@@ -23,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fonda.llm.words import lists, runs
+from fonda.llm.words import broadcast_if_small, lists, runs
 from fonda.operators.components import connected_components
 from fonda.session import checkpoint_dir
 
@@ -88,9 +89,9 @@ def _dealt(units: DataFrame, centres: np.ndarray, kind: str) -> DataFrame:
                 own = _matrix(pa.chunked_array([piece.column(1)]))
                 same = own.shape[1] == centres.shape[1]
                 near = nearest(own @ centres.T, OVERLAP) if same else np.zeros((len(own), 1), int)
-                yield pa.RecordBatch.from_arrays([*piece.columns, lists(list(near), pa.int32())], names=["id", "v", "clusters"])
+                yield pa.RecordBatch.from_arrays([*piece.columns, lists(list(near), pa.int32())], names=["id", "v", "copies", "clusters"])
 
-    return units.mapInArrow(deal, f"id {kind}, v array<double>, clusters array<int>")
+    return units.select("id", "v", "copies").mapInArrow(deal, f"id {kind}, v array<double>, copies long, clusters array<int>")
 
 
 def _in_blocks(dealt: DataFrame) -> DataFrame:
@@ -212,7 +213,7 @@ def _search(members: DataFrame, least: float, kind: str) -> DataFrame:
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in runs(batches, _KEYS):
-            vectors, own = _matrix(group["v"]), group["own"].to_numpy()
+            vectors, own, copies = _matrix(group["v"]), group["own"].to_numpy(), group["copies"].to_numpy()
             near = vectors @ vectors.T
             place = {x: i for i, x in enumerate(group["id"].to_pylist())}
             graph = _padded(group["graph"].to_pylist(), place)
@@ -233,11 +234,11 @@ def _search(members: DataFrame, least: float, kind: str) -> DataFrame:
             if len(some):
                 ids = group["id"].combine_chunks()
                 yield pa.RecordBatch.from_arrays(
-                    [ids.take(pa.array(some)), ids.take(pa.array(spanning_parents(found)[some])), pa.array(found.sum(1)[some], pa.int64())],
+                    [ids.take(pa.array(some)), ids.take(pa.array(spanning_parents(found)[some])), pa.array(found[some] @ copies, pa.int64())],
                     names=["id", "other", "links"],
                 )
 
-    return _by_cluster(members, "clusters", "own", "graph").mapInArrow(search, f"id {kind}, other {kind}, links long")
+    return _by_cluster(members, "clusters", "own", "graph", "copies").mapInArrow(search, f"id {kind}, other {kind}, links long")
 
 
 def near_duplicates(vectors: DataFrame, id: str = "vec_id", vector: str = "embedding", least: float = 0.9) -> DataFrame:
@@ -252,26 +253,31 @@ def near_duplicates(vectors: DataFrame, id: str = "vec_id", vector: str = "embed
     checkpoint_dir(vectors.sparkSession)
     kind = vectors.schema[id].dataType.simpleString()
     units = _unit_vectors(vectors, id, vector).dropDuplicates(["id"]).checkpoint()
-    n = units.count()
-    centres = units.orderBy(F.xxhash64("id", F.lit(1)), "id").limit(min(MOST_CENTRES, ceil(n / PER_CENTRE))).toPandas()["v"]
+    distinct = units.groupBy("v").agg(F.min("id").alias("id"), F.count("*").alias("copies")).checkpoint()
+    n = distinct.count()
+    centres = distinct.orderBy(F.xxhash64("id", F.lit(1)), "id").limit(min(MOST_CENTRES, ceil(n / PER_CENTRE))).toPandas()["v"]
     if not n:
         links = units.select("id", F.col("id").alias("other"), F.lit(0).cast("long").alias("links"))
     else:
-        members = _in_blocks(_dealt(units, far_apart(np.stack(centres), least), kind)).checkpoint()
+        members = _in_blocks(_dealt(distinct, far_apart(np.stack(centres), least), kind)).checkpoint()
         links = _search(members.join(_graph(members, kind), "id", "left"), least, kind).checkpoint()
-    components = connected_components(links, "id", "other").withColumnRenamed("id", "a")
-    totals = links.groupBy(F.col("id").alias("b")).agg(F.sum("links").alias("links"))
+    components = connected_components(links, "id", "other")
+    totals = links.groupBy("id").agg(F.sum("links").alias("links"))
+    labels = (
+        distinct.join(components, "id", "left")
+        .join(totals, "id", "left")
+        .select("id", "v", "copies", F.coalesce("component", "id").alias("component"), (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links"))
+    )
+    # Only vectors with copies are looked up by value.
+    copied = broadcast_if_small(labels.where("copies > 1").drop("id").checkpoint(), weight="size(v)")
+    found = labels.where("copies = 1").select("id", "component", "links").union(units.join(copied, "v").select("id", "component", "links"))
     rows = vectors.select(F.col(id).alias("id"))
     component = F.coalesce("component", "id")
-    return (
-        rows.join(components, F.col("id") == F.col("a"), "left")
-        .join(totals, F.col("id") == F.col("b"), "left")
-        .select(
-            F.col("id").alias(id),
-            F.coalesce("links", F.lit(0)).cast("long").alias("n_links"),
-            component.alias("component_id"),
-            (F.col("id") == component).alias("kept"),
-        )
+    return rows.join(found.withColumnRenamed("id", "a"), F.col("id") == F.col("a"), "left").select(
+        F.col("id").alias(id),
+        F.coalesce("links", F.lit(0)).cast("long").alias("n_links"),
+        component.alias("component_id"),
+        (F.col("id") == component).alias("kept"),
     )
 
 

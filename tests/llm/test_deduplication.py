@@ -148,6 +148,14 @@ def test_embeddings_are_grouped(spark):
     assert near_duplicates(frame.where("false")).count() == 0
 
 
+def test_equal_embeddings_all_link(spark):
+    # Two groups of equal vectors that are near each other, and one vector apart from them.
+    one, other, apart = [1.0, 0.0, 0.0, 0.0], [0.95, 0.3, 0.0, 0.0], [0.0, 0.0, 1.0, 0.0]
+    rows = [*((i, one) for i in range(600)), *((i, [2 * x for x in other]) for i in range(600, 1000)), (1000, apart)]
+    got = near_duplicates(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert {r.vec_id: (r.n_links, r.component_id, r.kept) for r in got} == {**{i: (999, 0, i == 0) for i in range(1000)}, 1000: (0, 1000, True)}
+
+
 def test_sketches_never_hide_a_match():
     random = np.random.default_rng(5)
     sets = [np.unique(random.integers(0, 1 << 58, n)) for n in (1, 40, 900, 1000, 1100)]
