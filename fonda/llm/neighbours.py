@@ -17,7 +17,7 @@ they are found; tasks return sums and a spanning forest, no pairs.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from math import ceil
+from math import ceil, log2
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +28,7 @@ from fonda.llm.words import broadcast_if_small, lists, runs
 from fonda.operators.components import connected_components
 from fonda.session import checkpoint_dir
 
-#: Clusters that a vector is dealt to, and vectors in a block of a cluster.
+#: Clusters that a vector is dealt to at least, and vectors in a block of a cluster.
 OVERLAP, BLOCK = 4, 1024
 #: Vectors of the table for each centre, so that clusters don't grow with the table.
 PER_CENTRE = 512
@@ -79,8 +79,16 @@ def far_apart(centres: np.ndarray, least: float) -> np.ndarray:
     return centres[kept]
 
 
+def overlap(centres: int) -> int:
+    """How many clusters a vector is dealt to. Among more centres two near vectors
+    have fewer of their nearest in common, so the number grows with the logarithm:
+    of random pairs with a cosine of 0.9, about 99% then share a cluster."""
+    return max(OVERLAP, ceil(0.6 * log2(centres)))
+
+
 def _dealt(units: DataFrame, centres: np.ndarray, kind: str) -> DataFrame:
-    """Each vector with its nearest OVERLAP centres, the nearest first."""
+    """Each vector with its nearest few centres, the nearest first."""
+    most = overlap(len(centres))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -88,7 +96,7 @@ def _dealt(units: DataFrame, centres: np.ndarray, kind: str) -> DataFrame:
                 piece = batch.slice(a, 2048)
                 own = _matrix(pa.chunked_array([piece.column(1)]))
                 same = own.shape[1] == centres.shape[1]
-                near = nearest(own @ centres.T, OVERLAP) if same else np.zeros((len(own), 1), int)
+                near = nearest(own @ centres.T, most) if same else np.zeros((len(own), 1), int)
                 yield pa.RecordBatch.from_arrays([*piece.columns, lists(list(near), pa.int32())], names=["id", "v", "copies", "clusters"])
 
     return units.select("id", "v", "copies").mapInArrow(deal, f"id {kind}, v array<double>, copies long, clusters array<int>")
@@ -228,8 +236,10 @@ def _search(members: DataFrame, least: float, kind: str) -> DataFrame:
             # A pair that shares several clusters counts in the first of them.
             a, b = np.nonzero(found)
             clusters, cluster = _matrix(group["clusters"]), group["cluster"][0].as_py()
-            both = (clusters[a][:, :, None] == clusters[b][:, None, :]).any(2)
-            found[a, b] = np.where(both, clusters[a], np.iinfo(np.int32).max).min(1) == cluster
+            for s in range(0, len(a), 65536):
+                i, j = a[s : s + 65536], b[s : s + 65536]
+                both = (clusters[i][:, :, None] == clusters[j][:, None, :]).any(2)
+                found[i, j] = np.where(both, clusters[i], np.iinfo(np.int32).max).min(1) == cluster
             some = np.flatnonzero(found.any(1))
             if len(some):
                 ids = group["id"].combine_chunks()

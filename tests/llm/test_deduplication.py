@@ -10,7 +10,7 @@ import pytest
 
 from fonda.llm import similarity_join
 from fonda.llm.contamination import find_leaks
-from fonda.llm.neighbours import far_apart, near_duplicates, nearest, recall
+from fonda.llm.neighbours import far_apart, near_duplicates, nearest, overlap, recall
 from fonda.llm.repeated_lines import remove_repeated_runs
 from fonda.llm.similarity_join import similar_documents
 
@@ -156,6 +156,19 @@ def test_equal_embeddings_all_link(spark):
     assert {r.vec_id: (r.n_links, r.component_id, r.kept) for r in got} == {**{i: (999, 0, i == 0) for i in range(1000)}, 1000: (0, 1000, True)}
 
 
+@pytest.mark.parametrize("number", [100, 5000])
+def test_near_embeddings_share_one_of_many_centres(number):
+    rng = np.random.default_rng(4)
+    one, aside = rng.normal(size=(2, 2000, 64))
+    one /= np.linalg.norm(one, axis=1, keepdims=True)
+    aside -= (aside * one).sum(1, keepdims=True) * one
+    other = 0.9 * one + np.sqrt(1 - 0.9**2) * aside / np.linalg.norm(aside, axis=1, keepdims=True)
+    centres = rng.normal(size=(number, 64))
+    centres /= np.linalg.norm(centres, axis=1, keepdims=True)
+    a, b = (nearest(v @ centres.T, overlap(number)) for v in (one, other))
+    assert (a[:, :, None] == b[:, None, :]).any((1, 2)).mean() > 0.98
+
+
 def test_sketches_never_hide_a_match():
     random = np.random.default_rng(5)
     sets = [np.unique(random.integers(0, 1 << 58, n)) for n in (1, 40, 900, 1000, 1100)]
