@@ -384,8 +384,15 @@ def similar_documents(
     Other columns are ignored.
     """
     checkpoint_dir(documents.sparkSession)
-    levels = _levels(shingle_frequencies(documents, text, width))
-    described = _describe(documents, id, text, width, levels, least).checkpoint()
+    rows = documents.select(F.col(id).alias("id"), F.col(text).alias("text"))
+    texts, name = rows, "{}"
+    if not rows.where("id is null").isEmpty():
+        # Rows without an id go by their texts, and come after all others.
+        own = F.when(F.col("id").isNull(), F.sha2(F.coalesce("text", F.lit("")), 256)).otherwise("")
+        rows, name = rows.withColumn("id", F.struct(own.alias("own"), "id")), "{}.id"
+        texts = rows.where("id.id is not null").union(rows.where("id.id is null").dropDuplicates(["id"]))
+    levels = _levels(shingle_frequencies(rows, "text", width))
+    described = _describe(rows, "id", "text", width, levels, least).checkpoint()
     same_set = ["n", "print1", "print2"]
     sets = (
         described.where("n > 0")
@@ -393,7 +400,7 @@ def similar_documents(
         .agg(F.min(F.struct("id", "prefix", "cells", "sketch")).alias("one"), F.count("*").alias("copies"))
         .select(*same_set, "one.*", "copies")
     )
-    tokens = sets.select("id", "n", "copies", F.posexplode("prefix").alias("pos", "token")).where("id is not null")
+    tokens = sets.select("id", "n", "copies", F.posexplode("prefix").alias("pos", "token"))
     num, den = least
     same = Window.partitionBy("token")
     shared = tokens.select(
@@ -410,7 +417,7 @@ def similar_documents(
     bundles = _narrowed(bundles, sets.select("id", "sketch"), least)
     wanted = bundles.groupBy("id").agg(F.collect_list(F.struct("bundle", "part", "n", "copies", "groups")).alias("bundles")).checkpoint()
     weight = "aggregate(bundles, 1L, (total, b) -> total + 2 + size(b.groups))"
-    texts = documents.select(F.col(id).alias("id"), F.col(text).alias("text")).join(broadcast_if_small(wanted, 1_000_000, weight), "id")
+    texts = texts.join(broadcast_if_small(wanted, 1_000_000, weight), "id")
     whole = _whole_sets(texts, width, levels).select("id", "shingles", F.inline("bundles"))
     links = _verify(whole, least).checkpoint()
     components = connected_components(links, "id", "other")
@@ -425,9 +432,10 @@ def similar_documents(
             (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
         )
     )
-    return described.select("id", *same_set).join(labels, same_set, "left").select(
-        F.col("id").alias(id),
+    found = described.select("id", *same_set).join(labels, same_set, "left").withColumn("component_id", F.coalesce("component_id", "id"))
+    return found.select(
+        F.col(name.format("id")).alias(id),
         F.col("n").alias("n_shingles"),
-        F.coalesce("component_id", "id").alias("component_id"),
+        F.col(name.format("component_id")).alias("component_id"),
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
     )

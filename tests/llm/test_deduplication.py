@@ -69,6 +69,16 @@ def test_large_group_of_near_copies_is_whole(spark):
     assert {r.component_id for r in got} == {0} and {r.n_links for r in got} == {1299}
 
 
+def test_documents_without_id_link_like_others(spark):
+    # The plain text is near both changed ones, which are not near each other.
+    words = [f"w{i}" for i in range(100)]
+    plain, left, right = " ".join(words), " ".join([*"abcde", *words[5:]]), " ".join([*words[:95], *"abcde"])
+    rows = [(None, plain), (None, plain), (5, left), (6, left), (None, left), (3, right), (8, "on its own"), (None, "alone"), (None, None)]
+    got = similar_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    want = [(None, 3, 5), (None, 3, 5), (5, 3, 4), (6, 3, 4), (None, 3, 4), (3, 3, 2), (8, 8, 0), (None, None, 0), (None, None, 0)]
+    assert sorted(map(str, want)) == sorted(str((r.doc_id, r.component_id, r.n_links)) for r in got)
+
+
 def test_no_rows(spark):
     empty = spark.createDataFrame([], DOCUMENT)
     assert similar_documents(empty).count() == 0
