@@ -2,12 +2,11 @@
 
 A plain MinHash signature can't find a short item in a long document, since
 their Jaccard similarity is tiny however much of the item is there. This
-search sketches the items only and looks the sketches up in the documents'
-whole shingle sets (containment MinHash). Items are partitioned by size: an
-item with n shingles of which m may be missing is sketched by its m + 1 least
-hashes, so a document that holds enough of the item holds one of them at least
-and none is missed. The items found are then verified by counting how many of
-all their shingles the document has.
+search looks all shingles of all items up in the documents' whole shingle sets
+and counts how many of each item's a document has, so its result is exact.
+An item with n shingles of which m may be missing has its m + 1 least hashes
+marked as its sketch. A document that holds enough of the item holds one of
+them at least, so the mark rules out nothing that the count lets pass.
 """
 
 from __future__ import annotations
