@@ -11,7 +11,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fonda.llm import (
+    alignment,
     contamination,
+    filter_audit,
     neighbours,
     packing,
     perspectives,
@@ -21,6 +23,7 @@ from fonda.llm import (
     similarity_join,
     token_counts,
     toxicity,
+    vector_search,
 )
 from fonda.sources.tables import read_table
 
@@ -108,3 +111,25 @@ def document_secrets(spark: SparkSession, root: str) -> DataFrame:
 def similar_embeddings(spark: SparkSession, root: str) -> DataFrame:
     """Embeddings grouped by cosine similarity of at least 0.9."""
     return neighbours.near_duplicates(read_table(spark, root, "embeddings"))
+
+
+def embedding_neighbours(spark: SparkSession, root: str) -> DataFrame:
+    """The ten greatest inner products of every hundredth embedding with all others,
+    over components in whole 1,024ths. Vectors with a component that is null or no
+    finite number take no part."""
+    finite = F.forall("embedding", lambda x: ~F.isnan(x) & (F.abs(x) < float("inf")))
+    whole = F.transform("embedding", lambda x: F.floor(1024 * x.cast("double")))
+    vectors = read_table(spark, root, "embeddings").where(finite).select("vec_id", whole.alias("embedding"))
+    return vector_search.top_inner_products(vectors, F.col("vec_id") % 100 == 0)
+
+
+def filter_interactions(spark: SparkSession, root: str) -> DataFrame:
+    """What five document filters remove from each source, in every order."""
+    return filter_audit.audit_filters(read_table(spark, root, "documents"), read_table(spark, root, "labels"))
+
+
+def token_alignment(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece tokenizer line up in every document."""
+    return alignment.align_tokens(
+        read_table(spark, root, "documents"), tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model")
+    )
