@@ -16,6 +16,7 @@ from __future__ import annotations
 import functools
 import hashlib
 import json
+import re
 import uuid
 from collections.abc import Iterator
 from itertools import chain
@@ -30,6 +31,8 @@ from fonda.session import scratch_path
 
 #: How byte-level tokenizers split texts before they merge bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: White space that the faster tokenizer has no stack for.
+LONG_SPACE = re.compile(r"\s{100000}")
 #: Most pairs in the table that every task gets.
 FREQUENT = 1_000_000
 
@@ -48,6 +51,7 @@ class ByteTokens:
     def __init__(self, path: str):
         import tiktoken
 
+        self.path = path
         with open(path, encoding="utf-8") as file:
             spec = json.load(file)
         byte, special = byte_of_letter(), {t["content"] for t in spec["added_tokens"]}
@@ -58,8 +62,20 @@ class ByteTokens:
         # Merges are listed by the ids of what they make, so ids serve as ranks.
         self.encoding = tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
 
+    @functools.cached_property
+    def patient(self):
+        """The same tokenizer in another library: slower, but fit for very long white space."""
+        from tokenizers import Tokenizer
+
+        found = Tokenizer.from_file(self.path)
+        found.encode_special_tokens = True
+        return found
+
     def encode(self, texts: list[str]) -> list[list[int]]:
-        return [self.encoding.encode_ordinary(" " + t) for t in texts]
+        return [
+            self.patient.encode(" " + t, add_special_tokens=False).ids if LONG_SPACE.search(t) else self.encoding.encode_ordinary(" " + t)
+            for t in texts
+        ]
 
 
 class PieceTokens:

@@ -169,7 +169,7 @@ def test_alignment_equals_loops(spark, monkeypatch, frequent):
     texts = [None, "", " ", "  two  spaces ", "a", "<|endoftext|> </s> <unk> <0x41>", "don't\n\nstop\t1234567", "İstanbul क़लम éa 🙂 ﬁ ① \x00\x1c", "日本語のテキスト", "▁  x"]
     letters = "aeinorst ABC  .,'\"0123éßжя漢字🙂\n"
     texts += ["".join(rng.choices(letters, k=rng.randint(1, 60))) for _ in range(60)]
-    texts += ["the cat sat on the mat and never came back " * 5] * 3 + ["z" * 20_000]
+    texts += ["the cat sat on the mat and never came back " * 5] * 3 + ["z" * 20_000, " " * 600_000 + "x"]
     table = spark.createDataFrame([(i, t, i) for i, t in enumerate(texts)], "doc_id long, text string, pairs int")
     got = [tuple(r)[1:] for r in alignment.align_tokens(table, *paths).orderBy("doc_id").collect()]
     assert got == brute_alignment(texts, paths)
