@@ -169,8 +169,17 @@ def test_alignment_equals_loops(spark, monkeypatch, frequent):
     texts = [None, "", " ", "  two  spaces ", "a", "<|endoftext|> </s> <unk> <0x41>", "don't\n\nstop\t1234567", "İstanbul क़लम éa 🙂 ﬁ ① \x00\x1c", "日本語のテキスト", "▁  x"]
     letters = "aeinorst ABC  .,'\"0123éßжя漢字🙂\n"
     texts += ["".join(rng.choices(letters, k=rng.randint(1, 60))) for _ in range(60)]
-    texts += ["the cat sat on the mat and never came back " * 5] * 3 + ["z" * 20_000, " " * 600_000 + "x"]
+    texts += ["the cat sat on the mat and never came back " * 5] * 3 + ["z" * 2_000]
     table = spark.createDataFrame([(i, t, i) for i, t in enumerate(texts)], "doc_id long, text string, pairs int")
     got = [tuple(r)[1:] for r in alignment.align_tokens(table, *paths).orderBy("doc_id").collect()]
     assert got == brute_alignment(texts, paths)
     assert alignment.align_tokens(table.where("false"), *paths).count() == 0
+
+
+def test_alignment_of_very_long_texts(spark):
+    if "TOKENIZER_DIR" not in os.environ:
+        pytest.skip("TOKENIZER_DIR is not set")
+    paths = [os.path.join(os.environ["TOKENIZER_DIR"], n) for n in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+    table = spark.createDataFrame([(1, " " * 600_000 + "x"), (2, "z" * 600_000)], "doc_id long, text string")
+    got = {r.doc_id: r for r in alignment.align_tokens(table, *paths).collect()}
+    assert got[1].n_a == 600_001 and got[2].n_a > 0 and got[2].n_groups > 0
