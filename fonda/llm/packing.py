@@ -15,94 +15,76 @@ is packed by first fit.
 from __future__ import annotations
 
 import functools
+import json
 import os
+import re
+import unicodedata
 import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fonda.llm.alignment import byte_of_letter
 from fonda.llm.words import broadcast_if_small, text_slices
 from fonda.session import checkpoint_dir
 
-#: Words whose ids a Python worker remembers.
-REMEMBERED = 250_000
 #: The part of its share of a sequence that a piece may leave empty.
 SLACK = 1 / 64
-#: Texts with these are not split at white space: control characters that only
-#: Python takes for white space, and the start of a special token.
-_WHOLE = ("\x1c", "\x1d", "\x1e", "\x1f", "<|")
+#: What the tokenizer parts from letters: endings after an apostrophe, digits, and runs of marks.
+_PARTS = regex.compile(r"'(?:s|t|re|ve|m|ll|d)|\p{N}|[^\s\p{L}\p{N}]+")
+_ASCII_PARTS = re.compile(r"'(?:s|t|re|ve|m|ll|d)|[0-9]|[^\sa-z0-9]+")
+#: Control characters that only Python takes for white space, a letter whose lower
+#: case depends on its place, scripts that are seldom met, and special tokens.
+UNSURE = re.compile("[\x1c-\x1f\u03a3\u0530-\u200f\u2028-\u20ab\u20ad-\U0010ffff]|<\\|")
 
 
 class WordEncoder:
     """Token ids of texts, as the tokenizer gives them for the whole text.
 
-    The tokenizer splits texts at white space first, and its ids for a word
-    don't depend on other words. So each distinct word is encoded once and
-    remembered. Words of letters are encoded many at a time and told apart by
-    the tokens that end a word.
+    The tokenizer puts texts in lower case, splits them into words, numbers and
+    marks, and merges the bytes of each. A faster library does the same once all
+    parts end with a space, which then stands for the end of a word. Texts with
+    characters that the two may class differently go to the tokenizer itself.
     """
 
     def __init__(self, path: str):
+        import tiktoken
         from tokenizers import Tokenizer
 
         # Spark runs a task per core already; further threads only take memory.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
-        vocabulary = self.tokenizer.get_vocab()
-        self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
-        self.ends[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
-        self.known: dict[str, bytes] = {}
-
-    def _encode(self, texts: list[str]) -> list[np.ndarray]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, "<u4") for e in found]
-
-    def _learn(self, words: set[str]) -> None:
-        """Remember the ids of new words."""
-        letters, others, parts = {w for w in words if w.isalpha()}, [], {}
-        for word in words - letters:
-            core = word.rstrip(".,;:!?#$%&*|\"')")
-            if core.isalpha():
-                parts[word] = (core, word[len(core) :])
-            else:
-                others.append(word)
-        tails = {tail for _, tail in parts.values()}
-        letters = list(letters | {core for core, _ in parts.values()}.difference(self.known))
-        others += tails.difference(words, self.known)
-        groups = [letters[i : i + 200] for i in range(0, len(letters), 200)]
-        for group, ids in zip(groups, self._encode([" ".join(g) for g in groups])):
-            ends = (4 * np.flatnonzero(self.ends[ids]) + 4).tolist()
-            if len(ends) == len(group):
-                written = ids.tobytes()
-                self.known.update((w, written[a:b]) for w, a, b in zip(group, [0, *ends], ends))
-            else:  # a letter became something else, such as a letter and an accent
-                others += group
-        self.known.update((w, ids.tobytes()) for w, ids in zip(others, self._encode(others)))
-        self.known.update((w, self.known[core] + self.known[tail]) for w, (core, tail) in parts.items())
+        with open(path, encoding="utf-8") as file:
+            spec = json.load(file)
+        byte, special = byte_of_letter(), {t["content"] for t in spec["added_tokens"]}
+        parts = {t: t.removesuffix("</w>") or t for t in spec["model"]["vocab"] if t not in special}
+        ranks = {
+            bytes(byte[c] for c in part) + b" " * (part != token): spec["model"]["vocab"][token] for token, part in parts.items()
+        }
+        self.encoding = tiktoken.Encoding("words", pat_str="[^ ]+ ", mergeable_ranks=ranks, special_tokens={})
 
     def ids(self, texts: list[str | None]) -> Iterator[bytes]:
         """Per text its ids as little-endian unsigned 32-bit numbers."""
-        texts = [t or "" for t in texts]
-        split = [None if any(mark in t for mark in _WHOLE) else t.split() for t in texts]
-        every = set().union(*filter(None, split))
-        new = every.difference(self.known)
-        if len(self.known) + len(new) > REMEMBERED:
-            # Words of the texts at hand are the likeliest to come again.
-            self.known = {w: self.known[w] for w in every - new}
-        if new:
-            self._learn(new)
-        for text, words in zip(texts, split):
-            yield self._encode([text])[0].tobytes() if words is None else b"".join(map(self.known.__getitem__, words))
+        for text in texts:
+            text = text or ""
+            if UNSURE.search(text):
+                found = self.tokenizer.encode(text, add_special_tokens=False).ids
+            else:
+                text = unicodedata.normalize("NFC", text).lower()
+                apart = (_ASCII_PARTS if text.isascii() else _PARTS).sub(r" \g<0> ", text).split()
+                found = self.encoding.encode_ordinary(" ".join(apart) + " ") if apart else []
+            yield np.array(found, "<u4").tobytes()
 
 
 @functools.cache
 def encoder(path: str) -> WordEncoder:
-    """One encoder per Python worker, which keeps its words from task to task."""
+    """One encoder per Python worker."""
     return WordEncoder(path)
 
 
