@@ -197,12 +197,6 @@ def message_quarantine(spark: SparkSession, root: str) -> DataFrame:
     return quarantine(registration_messages(spark, root), search_messages(spark, root))
 
 
-def event_message_encode(spark: SparkSession, root: str) -> DataFrame:
-    from fonda.streaming.ingest import encode_registrations
-
-    return encode_registrations(inputs.registration_log(spark, root))
-
-
 def search_latest_per_key(spark: SparkSession, root: str) -> DataFrame:
     return search_ops.search_latest_per_key(inputs.search_log(spark, root))
 

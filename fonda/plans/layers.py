@@ -24,6 +24,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fonda.operators import audit
 from fonda.operators import registrations as reg_ops
 from fonda.operators import restaurants as rest_ops
 from fonda.operators import reviews as review_ops
@@ -31,9 +32,13 @@ from fonda.operators import searches as search_ops
 from fonda.schemas import RESTAURANT
 from fonda.session import scratch_path
 from fonda.sinks.csv import read_csv_dataset, write_csv_dataset
-from fonda.sinks.tables import publish_files, publish_table, read_current
+from fonda.sinks.documents import DocumentStore
+from fonda.sinks.tables import current_paths, publish_files, publish_table, read_current, set_current, write_version
 from fonda.sources import listings
+from fonda.sources.archive import read_search_archive
+from fonda.sources.damage import damaged_files
 from fonda.sources.messages import SEARCH_LOG_COLUMNS, quarantine, repaired_searches, valid_registrations, valid_searches
+from fonda.sources.register_file import read_register
 from fonda.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -121,6 +126,13 @@ def ingest_listing_snapshots(spark: SparkSession, root: str, out: str, force: bo
     return report
 
 
+def ingest_register_file(spark: SparkSession, path: str, out: str, encoding: str = "UTF-8", force: bool = False) -> list[tuple]:
+    """Land the city register from its published CSV file as the third listing snapshot."""
+    rows = listings.open_data_listings(read_register(spark, path, encoding))
+    landed, n = publish_files(rows, f"{out}/raw/open_data_listings", force=force)
+    return [("raw", "open_data_listings", landed, n, "ok", None)]
+
+
 def write_review_samples(sample: DataFrame, path: str) -> None:
     """One JSON record per (restaurant, day), in one folder per day; a rerun
     replaces only the days it writes (dynamic partition overwrite)."""
@@ -139,18 +151,74 @@ def ingest_review_sample(spark: SparkSession, root: str, out: str) -> list[tuple
     return [("raw", "review_samples", path, None, "ok", None)]
 
 
+def set_aside_damage(spark: SparkSession, base: str) -> dict[str, str]:
+    """Take files that can't be read to their end out of the current version of a
+    snapshot; returns them with what is wrong. Sound files stay as they are."""
+    paths = current_paths(spark, base)
+    damage = damaged_files(spark, paths)
+    if damage:
+        files = spark.read.schema("name STRING").parquet(*paths).inputFiles()
+        set_current(spark, base, *sorted(set(files) - set(damage)))
+        for file, reason in damage.items():
+            log.error("damaged file set aside: %s: %s", file, reason)
+    return damage
+
+
+def repair_listing_snapshot(spark: SparkSession, root: str, out: str) -> dict[str, str]:
+    """Restore the Yelp listings that damaged snapshot files held, from the provider's
+    responses; returns the damaged files with what was wrong.
+
+    Until the restored listings are written, readers get the sound files. Repeated
+    listings are restored as often as they are missing. Without damage nothing is
+    written.
+    """
+    base = f"{out}/raw/yelp_listings"
+    all_rows = listings.yelp_listings(read_table(spark, root, "yelp_responses"), read_table(spark, root, "yelp_details"))
+    damage = set_aside_damage(spark, base)
+    if damage:
+        sound = [p for p in current_paths(spark, base) if p]
+        held = spark.read.schema(all_rows.schema).parquet(*sound) if sound else spark.createDataFrame([], all_rows.schema)
+        restored, _ = write_version(all_rows.exceptAll(held), base, force=True)
+        set_current(spark, base, *sound, restored)
+    return damage
+
+
 # ---- silver -------------------------------------------------------------------
 
 
 def build_silver_restaurants(spark: SparkSession, out: str) -> list[tuple]:
-    """Merge the landed listing snapshots into the silver restaurants table."""
-    sources, report = readable_sources({
-        "Foursquare": lambda: read_current(spark, f"{out}/raw/foursquare_listings"),
-        "Yelp": lambda: read_current(spark, f"{out}/raw/yelp_listings"),
-        "OpenData": lambda: read_current(spark, f"{out}/raw/open_data_listings"),
-    })
-    path, rows = publish_files(rest_ops.merge_listings(sources), f"{out}/silver/restaurants")
-    return report + [("silver", "restaurants", path, rows, "ok", None)]
+    """Merge the landed listing snapshots into the silver restaurants table.
+
+    A source that can't be opened is skipped, and so is a damaged file of one that
+    can; the report names both.
+    """
+    names = {"Foursquare": "foursquare_listings", "Yelp": "yelp_listings", "OpenData": "open_data_listings"}
+
+    def merge() -> list[tuple]:
+        sources, report = readable_sources({source: lambda n=n: read_current(spark, f"{out}/raw/{n}") for source, n in names.items()})
+        path, rows = publish_files(rest_ops.merge_listings(sources), f"{out}/silver/restaurants")
+        return report + [("silver", "restaurants", path, rows, "ok", None)]
+
+    report, error = [], None
+    try:
+        report = merge()
+    except (PySparkException, Py4JJavaError) as e:
+        error = e
+    if error is None and not any(status == "skipped" for *_, status, _ in report):
+        return report
+    # Only now is a search for damaged files worth a second read.
+    damage = []
+    for name in names.values():
+        try:
+            found = set_aside_damage(spark, f"{out}/raw/{name}")
+        except (PySparkException, Py4JJavaError, OSError):
+            continue  # not there at all, as the report says
+        damage += [("silver", name, file, None, "damaged", why) for file, why in found.items()]
+    if damage:
+        return damage + merge()
+    if error:
+        raise error
+    return report
 
 
 def build_silver_events(spark: SparkSession, out: str, registration_log: DataFrame, search_log: DataFrame) -> list[tuple]:
@@ -165,6 +233,20 @@ def build_silver_events(spark: SparkSession, out: str, registration_log: DataFra
     return report
 
 
+def rebuild_silver_events(spark: SparkSession, searches: str, registrations: DocumentStore, out: str) -> list[tuple]:
+    """Replace silver searches and registrations by what an archive of raw JSON
+    holds: searches in date folders, and one registration document per user."""
+    tables = {
+        "searches": (read_search_archive(spark, searches), ["date"]),
+        "registrations": (reg_ops.type_registrations(registrations.read()), None),
+    }
+    report = []
+    for name, (rows, partition_by) in tables.items():
+        path, n = publish_files(rows, f"{out}/silver/{name}", force=True, partition_by=partition_by)
+        report.append(("silver", name, path, n, "ok", None))
+    return report
+
+
 def silver_tables(spark: SparkSession, out: str) -> dict[str, DataFrame]:
     return {name: read_current(spark, f"{out}/silver/{name}") for name in ("restaurants", "searches", "registrations")}
 
@@ -249,6 +331,49 @@ def refresh(spark: SparkSession, root: str, out: str, retries: int = 2, stream_r
     return report
 
 
+def audit_layers(spark: SparkSession, root: str, out: str, events: str) -> DataFrame:
+    """What became of every raw record, counted in the layers as they are stored:
+    snapshots and silver tables of the lake ``out``, topic logs under ``events``."""
+    def elements(table: str, column: str, source: str) -> DataFrame:
+        return audit.rows(read_table(spark, root, table), "received", source, F.sum(F.greatest(F.size(column), F.lit(0))))
+
+    topics = {"search": ("searches", "search_messages"), "registration": ("registrations", "registration_messages")}
+    snapshots = {"Foursquare": "foursquare_listings", "Yelp": "yelp_listings", "OpenData": "open_data_listings"}
+    counts = [
+        elements("foursquare_responses", "results", "Foursquare"),
+        elements("yelp_responses", "businesses", "Yelp"),
+        audit.rows(read_table(spark, root, "city_listings"), "received", "OpenData"),
+        *[audit.rows(read_current(spark, f"{out}/raw/{name}"), "landed", source) for source, name in snapshots.items()],
+        audit.silver_rows(read_current(spark, f"{out}/silver/restaurants"), "restaurants", F.col("source")),
+    ]
+    for source, (name, raw) in topics.items():
+        counts += [
+            audit.rows(read_table(spark, root, raw), "received", source),
+            audit.rows(spark.read.schema("topic STRING").parquet(f"{events}/{name}/quarantine"), "rejected", source),
+            audit.rows(spark.read.schema("user_id STRING").parquet(f"{events}/{name}/log"), "landed", source),
+            audit.silver_rows(read_current(spark, f"{out}/silver/{name}"), name, source),
+        ]
+    report = audit.layer_balance(counts)
+    for row in report.where(~F.col("balanced")).collect():
+        log.error("records of %s don't add up: %s", row.source, row.asDict())
+    return report
+
+
+def lake_layer_audit(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Land all sources and build silver, then account for every raw record."""
+    from fonda.plans import streams
+
+    lake = out or new_lake(spark)
+    ingest_listing_snapshots(spark, root, lake, force=True)
+    registrations = streams.run_registration_log(spark, root, f"{lake}/events/registrations")
+    searches = streams.run_search_log(spark, root, f"{lake}/events/searches")
+    build_silver_restaurants(spark, lake)
+    build_silver_events(
+        spark, lake, spark.read.schema(streams.REGISTRATION_LOG).parquet(registrations), spark.read.schema(streams.SEARCH_LOG).parquet(searches)
+    )
+    return audit_layers(spark, root, lake, f"{lake}/events")
+
+
 def golden_kpis_build(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Build silver from the raw tables, then the five golden KPI tables; the report."""
     lake = out or new_lake(spark)

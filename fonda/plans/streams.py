@@ -23,7 +23,9 @@ from fonda.operators.searches import kpi_searches_by_user_theme, latest_per_key_
 from fonda.operators.sessions import user_search_sessions
 from fonda.session import scratch_path
 from fonda.sources.messages import SEARCH_LOG_COLUMNS, decode_registrations, decode_searches
-from fonda.streaming.ingest import land_log, land_quarantine, read_topic, topic_path
+from fonda.sinks.documents import DocumentStore
+from fonda.streaming.ingest import encode_registrations, land_documents, land_log, land_quarantine, read_topic, topic_path
+from fonda.streaming.publish import publish_messages, read_published
 from fonda.streaming.state import read_changes, write_changes
 
 REGISTRATION_LOG = "user_id STRING, name STRING, register_date STRING, partition INT, offset BIGINT, arrival TIMESTAMP"
@@ -55,12 +57,19 @@ def _topic(spark: SparkSession, root: str, name: str, options: dict | None) -> D
     return read_topic(spark, topic_path(root, name), options=options)
 
 
+def registration_documents(spark: SparkSession, run_dir: str) -> DocumentStore:
+    """The store of one registration document per user, the last to arrive."""
+    return DocumentStore(spark, f"{run_dir}/documents", REGISTRATION_LOG, "user_id", ["arrival", "partition", "offset"])
+
+
 def run_registration_log(spark: SparkSession, root: str, run_dir: str, options: dict | None = None) -> str:
-    """Land valid registrations and quarantine the rest; returns the log path."""
+    """Land valid registrations as a log and as documents by user, and quarantine
+    the rest; returns the log path."""
     decoded = decode_registrations(_topic(spark, root, "registration_messages", options))
     cols = [f.split()[0] for f in REGISTRATION_LOG.split(", ")]
     _await(
         land_log(decoded, cols, f"{run_dir}/log", f"{run_dir}/checkpoints/log"),
+        land_documents(decoded, registration_documents(spark, run_dir), f"{run_dir}/checkpoints/documents"),
         land_quarantine(decoded, "registration", f"{run_dir}/quarantine", f"{run_dir}/checkpoints/quarantine"),
     )
     return f"{run_dir}/log"
@@ -88,6 +97,21 @@ def registration_stream_ingest(spark: SparkSession, root: str, run_dir: str | No
     return spark.read.schema(REGISTRATION_LOG).parquet(run_registration_log(spark, root, run, options))
 
 
+def run_registration_publishing(spark: SparkSession, root: str, run_dir: str, options: dict | None = None) -> str:
+    """Publish every valid registration to an outgoing topic of files; returns its path."""
+    decoded = decode_registrations(_topic(spark, root, "registration_messages", options))
+    encoded = encode_registrations(decoded.where(F.col("reason").isNull()))
+    _await(publish_messages(encoded, f"{run_dir}/topic", f"{run_dir}/checkpoints/topic"))
+    return f"{run_dir}/topic"
+
+
+def event_message_encode(spark: SparkSession, root: str, run_dir: str | None = None,
+                         options: dict | None = None) -> DataFrame:
+    """The messages published for the registration topic, with the positions they came from."""
+    topic = run_registration_publishing(spark, root, run_dir or new_run_dir(spark, "registration-topic"), options)
+    return read_published(spark, topic).select("source_partition", "source_offset", "key", "value")
+
+
 def search_stream_ingest(spark: SparkSession, root: str, run_dir: str | None = None,
                          options: dict | None = None) -> DataFrame:
     """The landed search log after consuming the topic (routing columns included)."""
@@ -100,7 +124,7 @@ def run_registration_state(spark: SparkSession, root: str, run_dir: str, options
     """Maintain the last-arriving registration per user; returns the change-set path."""
     decoded = decode_registrations(_topic(spark, root, "registration_messages", options))
     valid = decoded.where(F.col("reason").isNull())
-    _await(write_changes(latest_registration(valid), f"{run_dir}/users", f"{run_dir}/checkpoints/users"))
+    _await(write_changes(latest_registration(valid), f"{run_dir}/users", f"{run_dir}/checkpoints/users", ["user_id"]))
     return f"{run_dir}/users"
 
 
@@ -122,7 +146,7 @@ def run_search_state(spark: SparkSession, root: str, run_dir: str, options: dict
     """Maintain the last-arriving search per routing key; returns the change-set path."""
     decoded = decode_searches(_topic(spark, root, "search_messages", options))
     valid = decoded.where(F.col("reason").isNull())
-    _await(write_changes(latest_per_key_with_group(valid), f"{run_dir}/keys", f"{run_dir}/checkpoints/keys"))
+    _await(write_changes(latest_per_key_with_group(valid), f"{run_dir}/keys", f"{run_dir}/checkpoints/keys", SEARCH_KEYS))
     return f"{run_dir}/keys"
 
 
@@ -160,5 +184,5 @@ def streaming_hourly_search_volume(spark: SparkSession, root: str, run_dir: str
         .agg(F.count(F.lit(1)).alias("searches"))
         .select(F.col("w.start").alias("window_start"), "searches")
     )
-    _await(write_changes(counts, f"{run}/hours", f"{run}/checkpoints/hours"))
+    _await(write_changes(counts, f"{run}/hours", f"{run}/checkpoints/hours", ["window_start"]))
     return read_changes(spark, f"{run}/hours", ["window_start"], HOURLY)

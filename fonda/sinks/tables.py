@@ -1,8 +1,8 @@
 """Publishing a dataset as a new version, so readers never see a mix.
 
 Every write goes to a fresh version folder under the dataset's base path;
-only after it has completed is the dataset switched to it, by moving a
-catalog table's location (a metadata change) or by writing the ``_CURRENT``
+only after it has completed is the dataset switched to it, by replacing a
+catalog view (a metadata change) or by writing the ``_CURRENT``
 marker file that :func:`read_current` follows. Old versions are left in
 place for readers still holding them and for a retention job to clear.
 """
@@ -21,21 +21,21 @@ class EmptySnapshotError(RuntimeError):
     """Raised instead of replacing a dataset with zero rows."""
 
 
-def _fs(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def _write_text(spark: SparkSession, path: str, text: str) -> None:
-    fs, p = _fs(spark, path)
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    fs, p = file_system(spark, path)
     out = fs.create(p, True)
     out.write(bytearray(text.encode("utf-8")))
     out.close()
 
 
-def _read_text(spark: SparkSession, path: str) -> str | None:
-    fs, p = _fs(spark, path)
+def read_text(spark: SparkSession, path: str) -> str | None:
+    fs, p = file_system(spark, path)
     if not fs.exists(p):
         return None
     jvm = spark.sparkContext._jvm
@@ -80,9 +80,10 @@ def write_version(
     return path, rows
 
 
-def set_current(spark: SparkSession, base: str, path: str) -> None:
-    """Make ``path`` the current version of the dataset at ``base`` (also a rollback)."""
-    _write_text(spark, f"{base.rstrip('/')}/{CURRENT}", path)
+def set_current(spark: SparkSession, base: str, *paths: str) -> None:
+    """Make ``paths`` (a version folder, or several folders and files) the current
+    version of the dataset at ``base``. Also a rollback."""
+    write_text(spark, f"{base.rstrip('/')}/{CURRENT}", "\n".join(paths))
 
 
 def publish_files(df: DataFrame, base: str, force: bool = False, **kw) -> tuple[str, int]:
@@ -92,32 +93,29 @@ def publish_files(df: DataFrame, base: str, force: bool = False, **kw) -> tuple[
     return path, rows
 
 
-def current_path(spark: SparkSession, base: str) -> str | None:
-    text = _read_text(spark, f"{base.rstrip('/')}/{CURRENT}")
-    return text.strip() if text else None
+def current_paths(spark: SparkSession, base: str) -> list[str]:
+    return (read_text(spark, f"{base.rstrip('/')}/{CURRENT}") or "").split("\n")
 
 
 def read_current(spark: SparkSession, base: str) -> DataFrame:
     """The current version of a dataset written by :func:`publish_files`."""
-    path = current_path(spark, base)
-    if path is None:
+    paths = current_paths(spark, base)
+    if paths == [""]:
         raise FileNotFoundError(f"no current version under {base}")
-    return spark.read.parquet(path)
+    return spark.read.parquet(*paths)
 
 
 def publish_table(df: DataFrame, table: str, base: str, force: bool = False, **kw) -> tuple[str, int]:
-    """Create or replace the catalog table ``table`` with the rows of ``df``.
+    """Create or replace the catalog table ``table`` with the rows and columns of ``df``.
 
-    The rows land in a new version folder first; the table is then created
-    on it or moved to it with ``ALTER TABLE ... SET LOCATION``, so a reader
-    resolves either the old or the new contents, never a mix, and a rerun
-    replaces rather than appends.
+    The rows land in a new version folder first. The name is a view of that
+    folder, and is moved to the new one together with its columns in one catalog
+    change, so a reader resolves either the old or the new contents, never a mix.
+    An external table of this name makes way for the view; its files stay.
     """
     spark = df.sparkSession
     path, rows = write_version(df, base, force=force, **kw)
-    if spark.catalog.tableExists(table):
-        spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
-        spark.catalog.refreshTable(table)
-    else:
-        spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{path}'")
+    if spark.catalog.tableExists(table) and spark.catalog.getTable(table).tableType == "EXTERNAL":
+        spark.sql(f"DROP TABLE {table}")
+    spark.sql(f"CREATE OR REPLACE VIEW {table} AS SELECT * FROM parquet.`{path}`")
     return path, rows

@@ -131,12 +131,13 @@ def normalize_open_data(register: DataFrame, mapping: dict | None = None) -> Dat
 
 
 def latest_lookup(lookups: DataFrame, key: str) -> DataFrame:
-    """The photo lookup with the latest ``fetched_at`` per key (one row per key).
+    """The photo lookup with the latest ``fetched_at`` per key (one row per key);
+    of lookups at the same time, the greatest list of photos.
 
     A partial-then-final hash aggregate, so a key with many lookups is combined
     map-side before the shuffle.
     """
-    return lookups.groupBy(key).agg(F.max_by("photos", "fetched_at").alias("photos"))
+    return lookups.groupBy(key).agg(F.max_by("photos", F.struct("fetched_at", "photos")).alias("photos"))
 
 
 def yelp_photo_urls(business_ids: DataFrame, details: DataFrame, n: int = 1) -> DataFrame:

@@ -13,39 +13,35 @@ from pyspark.sql import functions as F
 
 from fonda.functions.time import parse_ntz, utc_date, utc_time_text
 
-#: Fields of the payloads: name, path in the JSON object, type.
-REGISTRATION_FIELDS = (("user_id", "user_id", "string"), ("name", "name", "string"), ("register_date", "register_date", "string"))
-SEARCH_FIELDS = (
-    ("user_id", "user_id", "string"),
-    ("latitude", "coordinates.latitude", "double"),
-    ("longitude", "coordinates.longitude", "double"),
-    ("theme", "theme", "string"),
-    ("search_date", "search_date", "string"),
-)
+#: Fields of the payloads. All are read as text, so that none makes an object invalid.
+REGISTRATION_FIELDS = "user_id STRING, name STRING, register_date STRING"
+SEARCH_FIELDS = "user_id STRING, coordinates STRUCT<latitude: STRING, longitude: STRING>, theme STRING, search_date STRING"
+#: Only what the JSON standard allows.
+JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 REASON_MALFORMED = "malformed"
 REASON_MISSING_USER = "missing_user_id"
 REASON_BAD_DATE = "bad_search_date"
 
 
-def _with_parsed(messages: DataFrame, fields: tuple) -> tuple[DataFrame, Column, Column]:
+def _with_parsed(messages: DataFrame, fields: str) -> tuple[DataFrame, Column, Column]:
     """Parse each message's UTF-8 JSON bytes once.
 
     Returns (messages with the payload struct ``_j``, payload column,
     is-a-JSON-object flag). Whether a message is valid doesn't depend on its
-    fields' types: a field of another type is converted, or null. The text is
-    parsed as the only element of an array, so anything after the object makes
-    it invalid. The parse runs inside one-element generators: filters on what is
-    derived from it stay above it instead of being pushed down with the parse
-    inlined, so the JSON is parsed once per message.
+    fields' types: a field of another type is converted, or null. If an object
+    repeats a name, the last value counts. The text is parsed as the only element
+    of an array, so anything after the object makes it invalid. The parse runs
+    inside a one-element generator: filters on what is derived from it stay above
+    it instead of being pushed down with the parse inlined, so the JSON is parsed
+    once per message.
     """
     text = F.col("value").cast("string")
-    whole = F.when(F.is_valid_utf8(text) & text.rlike(r"(?s)^\s*\{.*\}\s*$"), F.concat(F.lit("["), text, F.lit("]")))
-    parsed = messages.select("*", F.inline(F.array(F.struct(F.try_parse_json(whole).alias("_v")))))
-    one = F.col("_v").isNotNull() & F.try_variant_get("_v", "$[1]", "variant").isNull()
-    values = [F.when(one, F.try_variant_get("_v", f"$[0].{path}", kind)).alias(name) for name, path, kind in fields]
-    out = parsed.select("*", F.inline(F.array(F.struct(F.struct(one.alias("_ok"), *values).alias("_j"))))).drop("_v")
-    return out, F.col("_j"), F.col("_j")["_ok"]
+    whole = F.when(F.is_valid_utf8(text), F.concat(F.lit("["), text, F.lit("]")))
+    objects = F.from_json(whole, f"array<struct<{fields}>>", JSON_OPTIONS)
+    parsed = messages.select("*", F.inline(F.array(F.struct(objects.alias("_v")))))
+    one = F.coalesce(F.size("_v") == 1, F.lit(False))
+    return parsed.withColumn("_j", F.when(one, F.col("_v")[0])).drop("_v"), F.col("_j"), F.col("_j").isNotNull()
 
 
 def decode_registrations(messages: DataFrame) -> DataFrame:
@@ -61,9 +57,9 @@ def decode_registrations(messages: DataFrame) -> DataFrame:
         .when(parsed["user_id"].isNull(), F.lit(REASON_MISSING_USER))
     )
     return messages.select(
-        F.when(is_object, parsed["user_id"]).alias("user_id"),
-        F.when(is_object, parsed["name"]).alias("name"),
-        F.when(is_object, parsed["register_date"]).alias("register_date"),
+        parsed["user_id"].alias("user_id"),
+        parsed["name"].alias("name"),
+        parsed["register_date"].alias("register_date"),
         "partition",
         "offset",
         F.col("timestamp").alias("arrival"),
@@ -102,11 +98,11 @@ def decode_searches(messages: DataFrame) -> DataFrame:
     )
     arrival = F.col("timestamp")
     return messages.select(
-        F.when(is_object, parsed["user_id"]).alias("user_id"),
-        F.when(is_object, parsed["latitude"]).alias("latitude"),
-        F.when(is_object, parsed["longitude"]).alias("longitude"),
-        F.when(is_object, parsed["theme"]).alias("theme"),
-        F.when(is_object, sd).alias("search_date"),
+        parsed["user_id"].alias("user_id"),
+        parsed["coordinates"]["latitude"].try_cast("double").alias("latitude"),
+        parsed["coordinates"]["longitude"].try_cast("double").alias("longitude"),
+        parsed["theme"].alias("theme"),
+        sd.alias("search_date"),
         F.coalesce(parsed["user_id"], F.lit("unknown")).alias("route_user"),
         F.when(sd.isNull(), F.date_format(utc_date(arrival), "yyyy-MM-dd"))
         .otherwise(F.split_part(sd, F.lit("T"), F.lit(1)))

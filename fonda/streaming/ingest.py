@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fonda.schemas import MESSAGE
+from fonda.sinks.documents import DocumentStore
 
 
 def encode_registrations(log: DataFrame) -> DataFrame:
@@ -25,6 +26,7 @@ def encode_registrations(log: DataFrame) -> DataFrame:
     return log.select(
         F.col("partition").alias("source_partition"),
         F.col("offset").alias("source_offset"),
+        F.col("arrival").alias("timestamp"),
         F.encode("user_id", "UTF-8").alias("key"),
         F.encode(payload, "UTF-8").alias("value"),
     )
@@ -81,6 +83,16 @@ def land_log(
     return w.trigger(**(trigger or {"availableNow": True})).start()
 
 
+def land_documents(decoded: DataFrame, store: DocumentStore, checkpoint: str, trigger: dict | None = None):
+    """Start keeping one document per key from the valid decoded messages. A batch
+    that is repeated after a failure leaves the store as it is."""
+    return (
+        decoded.where(F.col("reason").isNull()).writeStream.option("checkpointLocation", checkpoint)
+        .foreachBatch(lambda batch, _: store.upsert(batch))
+        .trigger(**(trigger or {"availableNow": True})).start()
+    )
+
+
 def land_quarantine(decoded: DataFrame, topic: str, out: str, checkpoint: str, trigger: dict | None = None):
     """Start the quarantine log of a topic: undecodable messages and their reason."""
     bad = decoded.where(F.col("reason").isNotNull()).select(

@@ -104,7 +104,9 @@ def test_validity_is_judged_apart_from_field_types(spark):
         b"{'user_id': 'u'}",
         b'[{"user_id": "u"}]',
         b' {"user_id": "u"}\n',
+        b'{"user_id": "old", "user_id": "new", "coordinates": {"latitude": 1, "latitude": 2}}',
     ]
     got = decode_searches(_messages(spark, values)).orderBy("offset").collect()
-    assert [r.reason for r in got] == [None, None, "malformed", "malformed", "malformed", "malformed", None]
+    assert [r.reason for r in got] == [None, None, "malformed", "malformed", "malformed", "malformed", None, None]
+    assert (got[7].user_id, got[7].latitude) == ("new", 2.0)
     assert (got[0].latitude, got[0].longitude) == (None, 2.0) and got[1].latitude is None

@@ -53,6 +53,8 @@ def test_catalog_publish_replaces(spark, sf0001, scratch_dir):
     want = jobs.yelp_listing_ingest(spark, sf0001)
     assert_same_multiset(spark_rows(spark.table("test_yelp_listings"), want.columns), spark_rows(want, want.columns))
     publish_table(spark.range(3), "test_other_table", f"{scratch_dir}/other")
+    publish_table(spark.createDataFrame([("a", 1.5)], "name string, score double"), "test_other_table", f"{scratch_dir}/other")
+    assert [r.asDict() for r in spark.table("test_other_table").collect()] == [{"name": "a", "score": 1.5}]
     assert spark.table("test_yelp_listings").count() == n
 
 
@@ -83,3 +85,45 @@ def test_golden_tables_equal_kpis_and_are_sorted(spark, sf001, scratch_dir):
     kpi4 = read_current(spark, f"{lake}/golden/kpi_searches_by_user_theme")
     want4 = jobs.kpi_searches_by_user_theme(spark, sf001)
     assert_same_multiset(spark_rows(kpi4, want4.columns), spark_rows(want4, want4.columns))
+
+
+def test_damaged_file_is_set_aside_and_repaired(spark, sf0001, scratch_dir):
+    lake = os.path.join(scratch_dir, "lake")
+    layers.ingest_listing_snapshots(spark, sf0001, lake)
+    want = jobs.yelp_listing_ingest(spark, sf0001)
+    base = os.path.join(lake, "raw", "yelp_listings")
+    publish_files(want.repartition(4), base)
+    assert layers.repair_listing_snapshot(spark, sf0001, lake) == {}
+    files = sorted(f.removeprefix("file://") for f in read_current(spark, base).inputFiles())
+    # Made-up damage: a file cut off halfway, and one with altered bytes inside.
+    data = open(files[0], "rb").read()
+    open(files[0], "wb").write(data[: len(data) // 2])
+    data = bytearray(open(files[1], "rb").read())
+    data[len(data) // 3 : len(data) // 3 + 40] = bytes(40)
+    open(files[1], "wb").write(data)
+    for f in files[:2]:
+        crc = os.path.join(os.path.dirname(f), f".{os.path.basename(f)}.crc")
+        if os.path.exists(crc):
+            os.remove(crc)
+    spark.catalog.clearCache()
+    report = layers.build_silver_restaurants(spark, lake)
+    assert {r[2].removeprefix("file://") for r in report if r[4] == "damaged"} == set(files[:2])
+    assert read_current(spark, os.path.join(lake, "silver", "restaurants")).where("source = 'Yelp'").count() > 0
+    set_current(spark, base, os.path.dirname(files[0]))
+    damage = layers.repair_listing_snapshot(spark, sf0001, lake)
+    assert len(damage) == 2 and all(damage.values())
+    got = read_current(spark, base)
+    assert_same_multiset(spark_rows(got, want.columns), spark_rows(want, want.columns))
+
+
+def test_audit_balances_and_names_losses(spark, sf001, scratch_dir):
+    lake = os.path.join(scratch_dir, "lake")
+    audit = {r.source: r for r in layers.lake_layer_audit(spark, sf001, out=lake).collect()}
+    assert set(audit) == {"Foursquare", "Yelp", "OpenData", "search", "registration"}
+    assert all(r.balanced and r.received > 0 and r.merged > 0 for r in audit.values())
+    assert audit["search"].silver == jobs.silver_searches_build(spark, sf001).count()
+    assert audit["search"].rejected == jobs.message_quarantine(spark, sf001).where("topic = 'search'").count()
+    snapshot = os.path.join(lake, "raw", "yelp_listings")
+    publish_files(read_current(spark, snapshot).limit(10), snapshot)
+    again = {r.source: r.balanced for r in layers.audit_layers(spark, sf001, lake, f"{lake}/events").collect()}
+    assert again == {s: s != "Yelp" for s in again}

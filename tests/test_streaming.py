@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import shutil
+import time
 
 import pytest
 
@@ -33,7 +34,10 @@ def _split_topic(spark, src_root, name, dest_root):
 def _deliver(files, staged, topic_dir):
     os.makedirs(topic_dir, exist_ok=True)
     for f in files:
+        # A file stream takes files by age, so each is a second younger than the last.
+        age = time.time() - 100 + len(os.listdir(topic_dir))
         shutil.copy(os.path.join(staged, f), os.path.join(topic_dir, f))
+        os.utime(os.path.join(topic_dir, f), (age, age))
 
 
 @pytest.fixture()
