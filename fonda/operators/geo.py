@@ -59,6 +59,10 @@ def nearest_places(
     lat, lon), one row per place. Ties go to the smaller place_id.
     Output: pid, rank (1..min(k, places)), place_id, distance_km.
 
+    If both tables have a column ``by``, a point only meets places with its own
+    value of it; points without such a place have no row. Coordinates beyond the
+    180th meridian are near those before it.
+
     The first cell size is chosen so that a cell of the places' bounding box
     holds about ``places_per_cell`` places, so the candidates per point stay
     constant as the register grows denser.
@@ -70,32 +74,40 @@ def nearest_places(
         (F.max("lon") - F.min("lon")).alias("dlon"),
     ).first()
     total = ext.n
+    by = ["by"] if "by" in places.columns else []
+    if by:
+        points = points.join(places.select("by").distinct(), "by", "left_semi")
     if cell_degrees is None:
         area = (ext.dlat or 0.0) * (ext.dlon or 0.0)
         cell_degrees = math.sqrt(area * places_per_cell / total) if total and area > 0 else 0.01
         cell_degrees = min(1.0, max(1e-4, cell_degrees))
     want = min(k, total)
     # Materialise the points once; every round reads only the unresolved ones.
-    pending = points.select("pid", "lat", "lon").checkpoint()
+    pending = points.select("pid", *by, "lat", "lon").checkpoint()
     results = []
     size = cell_degrees
     while total > 0:
-        cells = places.select(
-            "place_id", F.col("lat").alias("plat"), F.col("lon").alias("plon"),
-            F.floor(F.col("lat") / size).alias("ci"), F.floor(F.col("lon") / size).alias("cj"),
+        # Places within two cells of the 180th meridian stand on both of its sides.
+        edge = F.lit(180.0 - 2 * size)
+        sides = F.array(
+            F.col("lon"), F.when(F.col("lon") >= edge, F.col("lon") - 360), F.when(F.col("lon") <= -edge, F.col("lon") + 360)
         )
+        whole = size > 180.0
+        cells = places.select(
+            "place_id", *by, F.col("lat").alias("plat"), F.explode(F.array("lon") if whole else F.array_compact(sides)).alias("plon"),
+        ).select("*", F.floor(F.col("plat") / size).alias("ci"), F.floor(F.col("plon") / size).alias("cj"))
         p = pending.select(
-            "pid", "lat", "lon",
+            "pid", *by, "lat", "lon",
             F.floor(F.col("lat") / size).alias("pci"), F.floor(F.col("lon") / size).alias("pcj"),
         )
         offsets = F.array(
             *[F.struct(F.lit(a).alias("di"), F.lit(b).alias("dj")) for a in (-1, 0, 1) for b in (-1, 0, 1)]
         )
         around = p.select("*", F.explode(offsets).alias("d")).select(
-            "pid", "lat", "lon", "pci", "pcj",
+            "pid", *by, "lat", "lon", "pci", "pcj",
             (F.col("pci") + F.col("d.di")).alias("ci"), (F.col("pcj") + F.col("d.dj")).alias("cj"),
         )
-        cand = around.join(cells, ["ci", "cj"]).select(
+        cand = around.join(cells, [*by, "ci", "cj"]).select(
             "pid", "place_id",
             haversine_km(F.col("lat"), F.col("lon"), F.col("plat"), F.col("plon")).alias("distance_km"),
             _safe_km(F.col("lat"), F.col("lon"), F.col("pci"), F.col("pcj"), size).alias("_safe"),
@@ -103,14 +115,14 @@ def nearest_places(
         w = Window.partitionBy("pid").orderBy("distance_km", "place_id")
         top = cand.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= want).checkpoint()
         # Resolved: the box held every place, or the k-th is nearer than
-        # anything outside the box can be. Cells wider than the globe hold all.
+        # anything outside the box can be. Cells as wide as the globe hold all.
         stat = top.groupBy("pid").agg(
             F.count(F.lit(1)).alias("_found"),
             F.max(F.when(F.col("rank") == want, F.col("distance_km"))).alias("_kth"),
             F.min("_safe").alias("_safe"),
         )
         done = stat.where(
-            F.lit(size > 360.0)
+            F.lit(whole)
             | (F.col("_kth").isNotNull() & (F.col("_kth") < F.col("_safe")))
             | (F.col("_found") >= F.lit(total))
         ).select("pid")
@@ -120,9 +132,10 @@ def nearest_places(
             )
         )
         pending = pending.join(done, "pid", "left_anti").checkpoint()
-        if pending.isEmpty():
+        if whole or pending.isEmpty():
             break
-        size *= growth
+        # Boxes that reach around the globe would hold a place twice.
+        size = size * growth if size * growth < 60 else 400.0
     if not results:
         return points.where(F.lit(False)).select(
             "pid", F.lit(0).alias("rank"), F.lit(None).cast("string").alias("place_id"),

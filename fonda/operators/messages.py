@@ -1,7 +1,12 @@
-"""Monitoring of the message topics: redeliveries and quality per hour."""
+"""Monitoring of the message topics: redeliveries, quality per hour, and the fields that messages carry."""
 
 from __future__ import annotations
 
+import json
+from collections.abc import Iterator
+from functools import reduce
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -72,3 +77,65 @@ FROM m
 GROUP BY topic, value
 HAVING count(*) > 1
 """
+
+
+#: Fields that the payload schemas of each topic declare.
+DECLARED_FIELDS = {
+    "search": ["user_id", "coordinates", "coordinates.latitude", "coordinates.longitude", "theme", "search_date"],
+    "registration": ["user_id", "name", "register_date"],
+}
+_TYPES = {str: "string", int: "number", float: "number", bool: "boolean", dict: "object", list: "array", type(None): "null"}
+
+
+def _no_number(name: str) -> None:
+    raise ValueError(f"{name} is no JSON")
+
+
+def json_fields(text: bytes | None) -> set[tuple[str, str]]:
+    """(field, type) of all fields of a JSON object, those of nested objects named
+    ``outer.inner``. Arrays are not entered, and the last value of a repeated name
+    counts. Anything but a JSON object in UTF-8 has no fields."""
+    try:
+        found = json.loads((text or b"").decode("utf-8"), parse_int=float, parse_constant=_no_number)
+    except (ValueError, RecursionError):
+        return set()
+    fields, open_ = set(), [("", found)] if isinstance(found, dict) else []
+    while open_:
+        path, value = open_.pop()
+        for name, inner in value.items():
+            fields.add((path + name, _TYPES[type(inner)]))
+            if isinstance(inner, dict):
+                open_.append((f"{path}{name}.", inner))
+    return fields
+
+
+def _count_fields(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        counts: dict[tuple[str, str], list[int]] = {}
+        for value, at in zip(batch["value"].to_pylist(), batch["at"].to_pylist()):
+            for key in json_fields(value):
+                n, first, last = counts.get(key, (0, at, at))
+                counts[key] = (n + 1, min(first, at), max(last, at))
+        rows = [(f.encode("utf-8", "replace").decode(), t, *c) for (f, t), c in counts.items()]
+        columns = zip(*rows) if rows else [[]] * 5
+        kinds = [pa.string(), pa.string(), pa.int64(), pa.int64(), pa.int64()]
+        names = ["field", "type", "n", "first", "last"]
+        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names=names)
+
+
+def message_schema_inventory(topics: dict[str, DataFrame]) -> DataFrame:
+    """Every field and type that the messages of each topic carry: in how many
+    messages, when first and last, and whether the declared schema knows the field.
+    Each batch is counted where it is read, so only counts are shuffled."""
+    parts = []
+    for topic, messages in topics.items():
+        found = messages.select("value", F.unix_micros("timestamp").alias("at")).mapInArrow(
+            _count_fields, "field string, type string, n long, first long, last long"
+        )
+        parts.append(found.select(F.lit(topic).alias("topic"), "*", F.col("field").isin(DECLARED_FIELDS.get(topic, [])).alias("declared")))
+    return reduce(DataFrame.union, parts).groupBy("topic", "field", "type").agg(
+        F.sum("n").alias("messages"),
+        F.timestamp_micros(F.min("first")).alias("first_arrival"),
+        F.timestamp_micros(F.max("last")).alias("last_arrival"),
+        F.bool_or("declared").alias("declared"),
+    )

@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fonda.functions.text import fold_key
-from fonda.functions.time import parse_ntz, utc_date
+from fonda.functions.time import parse_ntz, utc_date, wall_micros
+from fonda.operators.geo import haversine_km, nearest_places
 from fonda.sources.messages import arrival_order
 
 SEARCH_COLUMNS = ["user_id", "coordinates", "search_theme", "timestamp", "date"]
@@ -138,6 +139,64 @@ def search_hour_of_day_profile(searches: DataFrame) -> DataFrame:
     )
 
 
+def theme_access_by_area(searches: DataFrame, places: DataFrame, cells_per_degree: int = 100) -> DataFrame:
+    """How far the searchers of each map cell are from the nearest place that
+    offers their theme, whatever the case and surrounding white space.
+
+    ``places``: (place_id, activity, lat, lon). Distances are null for a theme that
+    no place offers. Searches from one spot for one theme are measured once.
+    """
+    lat, lon = F.col("coordinates.latitude"), F.col("coordinates.longitude")
+    wanted = searches.select(lat.alias("lat"), lon.alias("lon"), fold_key(F.col("search_theme")).alias("by")).where(
+        "lat IS NOT NULL AND lon IS NOT NULL AND by <> ''"
+    )
+    spots = wanted.groupBy("lat", "lon", "by").agg(F.count(F.lit(1)).alias("n"))
+    points = spots.select(F.struct("lat", "lon", "by").alias("pid"), "lat", "lon", "by")
+    offered = places.select("place_id", "lat", "lon", fold_key(F.col("activity")).alias("by"))
+    near = nearest_places(points, offered, k=1).select("pid.*", "distance_km")
+    cells = [F.floor(F.col(c) * float(cells_per_degree)).cast("int").alias(f"cell_{c}") for c in ("lat", "lon")]
+    return spots.join(near, ["lat", "lon", "by"], "left").groupBy(*cells, F.col("by").alias("theme")).agg(
+        F.sum("n").alias("searches"),
+        (F.sum(F.col("distance_km") * F.col("n")) / F.sum("n")).alias("mean_distance_km"),
+        F.max("distance_km").alias("max_distance_km"),
+    )
+
+
+def impossible_travel_users(searches: DataFrame, least_km: float = 1.0, most_km_h: float = 150.0) -> DataFrame:
+    """Users whose searches jump farther than anybody travels in the time between them.
+
+    Each search is compared with the user's previous one by time, latitude and
+    longitude. Users are cut into days, so no task orders all of a busy user's
+    searches: the first search of a day follows the last of the day before it.
+    """
+    place = F.struct(
+        "timestamp", F.col("coordinates.latitude").alias("lat"), F.col("coordinates.longitude").alias("lon")
+    )
+    located = searches.where(F.col("user_id").isNotNull() & F.col("timestamp").isNotNull()).select("user_id", place.alias("at")).where(
+        "at.lat IS NOT NULL AND at.lon IS NOT NULL"
+    )
+    located = located.withColumn("day", F.to_date("at.timestamp"))
+    days = located.groupBy("user_id", "day").agg(F.max("at").alias("last"))
+    before = F.lag("last").over(Window.partitionBy("user_id").orderBy("day"))
+    days = days.select("user_id", "day", before.alias("last"))
+    earlier = F.lag("at").over(Window.partitionBy("user_id", "day").orderBy("at"))
+    moves = located.withColumn("same_day", earlier).join(days, ["user_id", "day"]).select(
+        "user_id", "at", F.coalesce("same_day", "last").alias("from")
+    )
+    km = haversine_km(F.col("from.lat"), F.col("from.lon"), F.col("at.lat"), F.col("at.lon"))
+    hours = (wall_micros(F.col("at.timestamp")) - wall_micros(F.col("from.timestamp"))) / 3.6e9
+    jump = F.coalesce((km > least_km) & (km > most_km_h * hours), F.lit(False))
+    jumped = F.when(jump, F.col("at.timestamp"))
+    return (
+        moves.groupBy("user_id")
+        .agg(
+            F.count(F.lit(1)).alias("searches"), F.count(jumped).alias("jumps"), (F.count(jumped) / F.count(F.lit(1))).alias("jump_share"),
+            F.min(jumped).alias("first_jump"), F.max(jumped).alias("last_jump"),
+        )
+        .where("jumps > 0")
+    )
+
+
 def search_density_grid(searches: DataFrame, cells_per_degree: int = 100) -> DataFrame:
     """Searches, distinct users and the most frequent theme per map cell."""
     located = searches.where(

@@ -324,6 +324,32 @@ def topic_quality_by_hour(spark: SparkSession, root: str) -> DataFrame:
 # ---- geography ------------------------------------------------------------
 
 
+def _register_places(spark: SparkSession, root: str) -> DataFrame:
+    """(place_id, activity, lat, lon) of the register's places that have coordinates."""
+    return (
+        register.open_data_register_latest(read_table(spark, root, "city_listings"))
+        .where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
+        .select(F.col("register_id").alias("place_id"), "activity", F.col("latitude").alias("lat"), F.col("longitude").alias("lon"))
+    )
+
+
+def theme_access_by_area(spark: SparkSession, root: str) -> DataFrame:
+    """Distance from searchers to the nearest register place with their theme, by map cell."""
+    return search_ops.theme_access_by_area(inputs.searches(spark, root), _register_places(spark, root))
+
+
+def impossible_travel_users(spark: SparkSession, root: str) -> DataFrame:
+    """Users who search from places that they can't have travelled between."""
+    return search_ops.impossible_travel_users(inputs.searches(spark, root))
+
+
+def message_schema_inventory(spark: SparkSession, root: str) -> DataFrame:
+    """Every field and type that the messages of both topics carry, and since when."""
+    return msg_ops.message_schema_inventory({
+        "search": read_table(spark, root, "search_messages"), "registration": read_table(spark, root, "registration_messages")
+    })
+
+
 def nearest_listings_to_searches(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
     """The k nearest register places to every located search message."""
     from fonda.operators.geo import nearest_places
@@ -333,12 +359,7 @@ def nearest_listings_to_searches(spark: SparkSession, root: str, k: int = 3) ->
     )
     points = located.select(F.struct("partition", "offset").alias("pid"), "latitude", "longitude")
     points = points.withColumnRenamed("latitude", "lat").withColumnRenamed("longitude", "lon")
-    places = (
-        register.open_data_register_latest(read_table(spark, root, "city_listings"))
-        .where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
-        .select(F.col("register_id").alias("place_id"), F.col("latitude").alias("lat"), F.col("longitude").alias("lon"))
-    )
-    near = nearest_places(points, places, k=k)
+    near = nearest_places(points, _register_places(spark, root).drop("activity"), k=k)
     return near.select(
         F.col("pid.partition").alias("partition"),
         F.col("pid.offset").alias("offset"),

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import math
+import random
+from collections import defaultdict
 
 from compare import assert_same_multiset, spark_rows
 from fonda.operators import register
@@ -62,3 +64,34 @@ def test_searches_against_brute_force(spark, sf0001):
     want = [(pid[0], pid[1], rank, place, d) for pid, rank, place, d in brute(points, places, 3)]
     got = jobs.nearest_listings_to_searches(spark, sf0001)
     assert_same_multiset(spark_rows(got, ["partition", "offset", "rank", "register_id", "distance_km"]), want)
+
+
+def test_places_across_the_meridian_are_near(spark):
+    # Made-up places on both sides of the 180th meridian, and some far ones.
+    rng = random.Random(14)
+    places = [(f"p{i}", rng.uniform(-1, 1), rng.choice([-1, 1]) * rng.uniform(179, 180)) for i in range(300)]
+    places += [(f"far{i}", rng.uniform(-80, 80), rng.uniform(-180, 180)) for i in range(40)]
+    points = [(i, rng.uniform(-1, 1), rng.choice([-1, 1]) * rng.uniform(179.9, 180)) for i in range(60)]
+    points += [(100 + i, rng.uniform(-90, 90), rng.uniform(-180, 180)) for i in range(40)]
+    got = nearest_places(
+        spark.createDataFrame(points, "pid int, lat double, lon double"),
+        spark.createDataFrame(places, "place_id string, lat double, lon double"),
+    )
+    assert_same_multiset(spark_rows(got, ["pid", "rank", "place_id", "distance_km"]), brute(points, places, 3))
+
+
+def test_theme_access_equals_brute_force(spark, sf0001):
+    searches = jobs.silver_searches_build(spark, sf0001).where("coordinates.latitude IS NOT NULL AND coordinates.longitude IS NOT NULL").collect()
+    offers = defaultdict(list)
+    for r in register.open_data_register_latest(read_table(spark, sf0001, "city_listings")).where("latitude IS NOT NULL AND longitude IS NOT NULL").collect():
+        offers[(r.activity or "").lower().strip()].append((r.latitude, r.longitude))
+    cells = defaultdict(list)
+    for r in searches:
+        theme = (r.search_theme or "").lower().strip()
+        at = (r.coordinates.latitude, r.coordinates.longitude)
+        if theme:
+            cells[(math.floor(at[0] * 100), math.floor(at[1] * 100), theme)].append(min((_hav(at, p) for p in offers[theme]), default=None))
+    want = [(*c, len(d), None if None in d else sum(d) / len(d), None if None in d else max(d)) for c, d in cells.items()]
+    got = jobs.theme_access_by_area(spark, sf0001)
+    assert_same_multiset(spark_rows(got, got.columns), want)
+    assert any(r[4] is None for r in want) and any(r[4] for r in want)

@@ -91,3 +91,38 @@ def test_retention_equals_brute_force(spark, sf001, silver):
     assert_same_multiset(
         spark_rows(got, ["cohort_week", "week_offset", "cohort_users", "active_users", "retention"]), want
     )
+
+
+def test_impossible_travel_equals_walk_through_each_users_searches(spark, sf001):
+    from test_geo import _hav
+
+    users = defaultdict(list)
+    for r in jobs.silver_searches_build(spark, sf001).collect():
+        if r.user_id is not None and r.timestamp and r.coordinates.latitude is not None and r.coordinates.longitude is not None:
+            users[r.user_id].append((r.timestamp, r.coordinates.latitude, r.coordinates.longitude))
+    want = []
+    for user, searches in users.items():
+        searches.sort()
+        jumps = []
+        for a, b in zip(searches, searches[1:]):
+            km, hours = _hav(a[1:], b[1:]), (b[0] - a[0]).total_seconds() / 3600
+            if km > 1 and km > 150 * hours:
+                jumps.append(b[0])
+        if jumps:
+            want.append((user, len(searches), len(jumps), len(jumps) / len(searches), min(jumps), max(jumps)))
+    got = jobs.impossible_travel_users(spark, sf001)
+    assert want and sorted(map(tuple, got.collect())) == sorted(want)
+
+
+def test_schema_inventory_of_made_up_messages(spark):
+    from fonda.operators.messages import message_schema_inventory
+    from fonda.schemas import MESSAGE
+
+    values = [b'{"a": 1, "b": {"c": null, "a": [{"x": 1}]}}', b'{"a": "x", "a": true}', b'{"a": NaN}', b"[1]", b"", None, b"\xff", b'{"user_id": 2.5, "A": {}}']
+    times = [dt.datetime(2025, 3, 1, 0, i) for i in range(len(values))]
+    rows = spark.createDataFrame([(0, i, t, v) for i, (t, v) in enumerate(zip(times, values))], MESSAGE)
+    got = {tuple(r)[1:4] + (r.declared,) for r in message_schema_inventory({"search": rows}).collect()}
+    assert got == {
+        ("a", "number", 1, False), ("b", "object", 1, False), ("b.c", "null", 1, False), ("b.a", "array", 1, False), ("a", "boolean", 1, False),
+        ("user_id", "number", 1, True), ("A", "object", 1, False),
+    }
