@@ -257,20 +257,10 @@ def theme_affinity_pairs(searches: DataFrame) -> DataFrame:
     )
     holders = held.groupBy("t").agg(F.count(F.lit(1)).alias("n"))
     sets = held.groupBy("user_id").agg(F.array_sort(F.collect_list("t")).alias("s")).where(F.size("s") > 1)
-    pairs = sets.select(
-        F.explode(
-            F.flatten(
-                F.transform(
-                    F.sequence(F.lit(1), F.size("s") - 1),
-                    lambda i: F.transform(
-                        F.slice("s", i + 1, F.size("s")),
-                        lambda b: F.struct(F.element_at("s", i).alias("a"), b.alias("b")),
-                    ),
-                )
-            )
-        ).alias("p")
-    )
-    shared = pairs.groupBy(F.col("p.a").alias("theme_a"), F.col("p.b").alias("theme_b")).agg(
+    # One theme after the other, so a user with very many themes never fills an array with pairs.
+    firsts = sets.select("s", F.posexplode("s").alias("i", "a"))
+    pairs = firsts.select(F.col("a").alias("theme_a"), F.explode(F.slice("s", F.col("i") + 2, F.size("s"))).alias("theme_b"))
+    shared = pairs.groupBy("theme_a", "theme_b").agg(
         F.count(F.lit(1)).alias("shared_users")
     )
     # Theme counts are one row per theme; AQE broadcasts them when small.
