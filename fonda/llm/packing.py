@@ -20,6 +20,7 @@ import os
 import re
 import unicodedata
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -39,9 +40,10 @@ SLACK = 1 / 64
 #: What the tokenizer parts from letters: endings after an apostrophe, digits, and runs of marks.
 _PARTS = regex.compile(r"'(?:s|t|re|ve|m|ll|d)|\p{N}|[^\s\p{L}\p{N}]+")
 _ASCII_PARTS = re.compile(r"'(?:s|t|re|ve|m|ll|d)|[0-9]|[^\sa-z0-9]+")
-#: Control characters that only Python takes for white space, a letter whose lower
-#: case depends on its place, scripts that are seldom met, and special tokens.
-UNSURE = re.compile("[\x1c-\x1f\u03a3\u0530-\u200f\u2028-\u20ab\u20ad-\U0010ffff]|<\\|")
+#: Control characters that only Python takes for white space, and the start of special tokens.
+_UNSURE_ASCII = ("\x1c", "\x1d", "\x1e", "\x1f", "<|")
+#: A letter whose lower case depends on its place, and scripts that are seldom met.
+_UNSURE = re.compile("[\u03a3\u0530-\u200f\u2028-\u20ab\u20ad-\U0010ffff]")
 
 
 class WordEncoder:
@@ -70,16 +72,17 @@ class WordEncoder:
         self.encoding = tiktoken.Encoding("words", pat_str="[^ ]+ ", mergeable_ranks=ranks, special_tokens={})
 
     def ids(self, texts: list[str | None]) -> Iterator[bytes]:
-        """Per text its ids as little-endian unsigned 32-bit numbers."""
+        """Per text its ids as unsigned 32-bit numbers, little-endian as all machines that run Spark."""
         for text in texts:
             text = text or ""
-            if UNSURE.search(text):
+            # The rest of a plain text is quickly seen to be sure.
+            if any(mark in text for mark in _UNSURE_ASCII) or not text.isascii() and _UNSURE.search(text):
                 found = self.tokenizer.encode(text, add_special_tokens=False).ids
             else:
                 text = unicodedata.normalize("NFC", text).lower()
                 apart = (_ASCII_PARTS if text.isascii() else _PARTS).sub(r" \g<0> ", text).split()
                 found = self.encoding.encode_ordinary(" ".join(apart) + " ") if apart else []
-            yield np.array(found, "<u4").tobytes()
+            yield array("I", found).tobytes()
 
 
 @functools.cache
