@@ -26,8 +26,8 @@ LEAST_VALUE = 6
 
 #: Characters in the sliding window.
 WINDOW = 20
-#: What may be a key: at least a window long, with a digit and a letter.
-CANDIDATE = rf"(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{{{WINDOW},}}"
+#: What may be a key, if it has a digit and a letter: at least a window long.
+CANDIDATE = rf"[A-Za-z0-9+/_=-]{{{WINDOW},}}"
 #: Entropy in bits from which a window looks random: hexadecimal digits, letters of one case, all characters.
 CLASSES = ((r"^[0-9a-fA-F]+$", 3.0), (r"^([0-9a-z_=-]+|[0-9A-Z_=-]+)$", 3.6), (r"", 3.8))
 #: Candidates that are no secrets: UUIDs, made-up keys of manuals, checksums in lock files.
@@ -57,36 +57,51 @@ def _log_table() -> Column:
     return F.array(*(F.lit(n * log2(n) if n else 0.0) for n in range(WINDOW + 1)))
 
 
+def _added(counts: Column, at: Column, n: int) -> Column:
+    """The counts with ``n`` added to one of them."""
+    return F.concat(F.slice(counts, 1, at), F.array(F.get(counts, at) + n), F.slice(counts, at + 2, 128))
+
+
 def random_part(value: Column, least: Column) -> Column:
     """(first, last): the first and last character of the windows whose entropy
     is at least ``least`` bits, counted from 0; first is -1 when there is none."""
     table = _log_table()
+    none = F.lit(-1)
+    start = F.struct(
+        F.array_repeat(F.lit(0), 128).alias("counts"), F.lit(0.0).alias("total"), F.lit(0).alias("read"), none.alias("first"), none.alias("last")
+    )
+
+    def marked(state: Column, least: Column) -> list[Column]:
+        """First and last, once the window that ends at the last character read is judged."""
+        random = (state["read"] >= WINDOW) & (F.lit(log2(WINDOW)) - state["total"] / WINDOW >= least - 1e-9)
+        first = F.when(random & (state["first"] < 0), state["read"] - WINDOW).otherwise(state["first"])
+        return [first.alias("first"), F.when(random, state["read"] - 1).otherwise(state["last"]).alias("last")]
 
-    def step(state: Column, i: Column) -> Column:
-        entering = F.ascii(F.substr(value, i, F.lit(1)))
-        leaving = F.when(i > WINDOW, F.ascii(F.substr(value, i - WINDOW, F.lit(1)))).otherwise(-1)
-        counts = state["counts"]
+    def step(state: Column, moved: Column, least: Column) -> Column:
+        counts, entering, leaving = state["counts"], moved["entering"], moved["leaving"]
         gained = F.get(table, F.get(counts, entering) + 1) - F.get(table, F.get(counts, entering))
-        lost = F.when(leaving < 0, 0.0).otherwise(F.get(table, F.get(counts, leaving)) - F.get(table, F.get(counts, leaving) - 1))
-        total = F.when(leaving == entering, state["total"]).otherwise(state["total"] + gained - lost)
-        changed = F.transform(counts, lambda n, c: n + (c == entering).cast("int") - (c == leaving).cast("int"))
-        hit = (i >= WINDOW) & (F.lit(log2(WINDOW)) - total / WINDOW >= least - 1e-9)
+        lost = F.get(table, F.get(counts, leaving)) - F.get(table, F.get(counts, leaving) - 1)
+        same = entering == leaving
         return F.struct(
-            changed.alias("counts"),
-            total.alias("total"),
-            F.when(hit & (state["first"] < 0), i - WINDOW).otherwise(state["first"]).alias("first"),
-            F.when(hit, i - 1).otherwise(state["last"]).alias("last"),
+            F.when(same, counts).when(leaving < 0, _added(counts, entering, 1)).otherwise(_added(_added(counts, entering, 1), leaving, -1)).alias("counts"),
+            F.when(same, state["total"]).otherwise(state["total"] + gained - F.when(leaving < 0, 0.0).otherwise(lost)).alias("total"),
+            (state["read"] + 1).alias("read"),
+            *marked(state, least),
         )
 
-    start = F.struct(
-        F.array_repeat(F.lit(0), 128).alias("counts"), F.lit(0.0).alias("total"), F.lit(-1).alias("first"), F.lit(-1).alias("last")
-    )
-    return F.aggregate(F.sequence(F.lit(1), F.length(value)), start, step, lambda s: F.struct(s["first"], s["last"]))
+    def scan(known: Column) -> Column:
+        left = F.concat(F.array_repeat(none, WINDOW), F.slice(known["codes"], 1, F.greatest(F.size(known["codes"]) - WINDOW, F.lit(0))))
+        moves = F.zip_with(known["codes"], left, lambda a, b: F.struct(a.alias("entering"), b.alias("leaving")))
+        return F.aggregate(moves, start, lambda state, moved: step(state, moved, known["least"]), lambda s: F.struct(*marked(s, known["least"])))
+
+    # What all steps need is worked out once: it is the only element of an array that the scan is applied to.
+    codes = F.transform(F.split(value, ""), F.ascii)
+    return F.transform(F.array(F.struct(codes.alias("codes"), least.alias("least"))), scan)[0]
 
 
 def _entropy_spans(text: Column) -> Column:
     harmless = F.lit(False)
-    candidates = F.regexp_extract_all(text, F.lit(CANDIDATE), F.lit(0))
+    long = F.regexp_extract_all(text, F.lit(CANDIDATE), F.lit(0))
 
     def allowed(span: Column) -> Column:
         result = harmless
@@ -100,7 +115,9 @@ def _entropy_spans(text: Column) -> Column:
     def narrowed(span: Column) -> Column:
         return F.struct(span["start"], span["end"], random_part(span["value"], least(span["value"])).alias("part"))
 
-    placed = F.filter(_spans(text, candidates, len(PATTERNS)), lambda s: ~allowed(s))
+    placed = F.filter(
+        _spans(text, long, len(PATTERNS)), lambda s: s["value"].rlike("[0-9]") & s["value"].rlike("[A-Za-z]") & ~allowed(s)
+    )
     random = F.filter(F.transform(placed, narrowed), lambda s: s["part"]["first"] >= 0)
     return F.transform(
         random,
