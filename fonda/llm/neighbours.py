@@ -1,6 +1,6 @@
 """Near-duplicate embeddings, found by searching a flat neighbour graph.
 
-Equal vectors are joined into one that counts for all of them, so a graph never
+Vectors of one direction are joined into one that counts for all of them, so a graph never
 has to tell them apart. Vectors are dealt to overlapping clusters, each vector to
 its nearest few centres, and every cluster builds a graph of its own: a vector
 keeps those near neighbours that no kept neighbour is much closer to (robust
@@ -21,7 +21,7 @@ from math import ceil, log2
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fonda.llm.words import broadcast_if_small, lists, runs
@@ -62,6 +62,12 @@ def _unit_vectors(vectors: DataFrame, id: str, vector: str) -> DataFrame:
     )
 
 
+def _direction(v: str) -> Column:
+    """A vector of length 1 as whole numbers, equal for vectors that only differ in
+    length: their components differ in the last bits, as numbers are rounded."""
+    return F.transform(v, lambda x: F.rint(x * 2**40).cast("long"))
+
+
 def nearest(near: np.ndarray, most: int) -> np.ndarray:
     """Places of the ``most`` greatest cosines of each row, the greatest first."""
     most = min(most, near.shape[1])
@@ -263,7 +269,9 @@ def near_duplicates(vectors: DataFrame, id: str = "vec_id", vector: str = "embed
     checkpoint_dir(vectors.sparkSession)
     kind = vectors.schema[id].dataType.simpleString()
     units = _unit_vectors(vectors, id, vector).dropDuplicates(["id"]).checkpoint()
-    distinct = units.groupBy("v").agg(F.min("id").alias("id"), F.count("*").alias("copies")).checkpoint()
+    distinct = units.groupBy(_direction("v").alias("key")).agg(
+        F.min_by("v", "id").alias("v"), F.min("id").alias("id"), F.count("*").alias("copies")
+    ).checkpoint()
     n = distinct.count()
     centres = distinct.orderBy(F.xxhash64("id", F.lit(1)), "id").limit(min(MOST_CENTRES, ceil(n / PER_CENTRE))).toPandas()["v"]
     if not n:
@@ -276,11 +284,11 @@ def near_duplicates(vectors: DataFrame, id: str = "vec_id", vector: str = "embed
     labels = (
         distinct.join(components, "id", "left")
         .join(totals, "id", "left")
-        .select("id", "v", "copies", F.coalesce("component", "id").alias("component"), (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links"))
+        .select("id", "key", "copies", F.coalesce("component", "id").alias("component"), (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links"))
     )
-    # Only vectors with copies are looked up by value.
-    copied = broadcast_if_small(labels.where("copies > 1").drop("id").checkpoint(), weight="size(v)")
-    found = labels.where("copies = 1").select("id", "component", "links").union(units.join(copied, "v").select("id", "component", "links"))
+    # Only vectors with copies are looked up by direction.
+    copied = broadcast_if_small(labels.where("copies > 1").drop("id").checkpoint(), weight="size(key)")
+    found = labels.where("copies = 1").select("id", "component", "links").union(units.withColumn("key", _direction("v")).join(copied, "key").select("id", "component", "links"))
     rows = vectors.select(F.col(id).alias("id"))
     component = F.coalesce("component", "id")
     return rows.join(found.withColumnRenamed("id", "a"), F.col("id") == F.col("a"), "left").select(
