@@ -26,8 +26,10 @@ def rotate_perspectives(
     learn: what the assistant says, with its end mark. Turns with a speaker of
     INSTRUCTIONS are rendered as such and masked.
 
-    A conversation is cut into parts of TURNS_PER_PART turn numbers, so its size
-    doesn't matter. Repeated rows count once; different texts for one turn number
+    A conversation is cut into parts of TURNS_PER_PART turn numbers, counted from its
+    least, so its size doesn't matter. Later parts begin with its first instruction
+    again. ``<|`` in what people say or are called becomes ``< |``, and a line break
+    in a name a space, so nobody can forge a turn. Repeated rows count once; different texts for one turn number
     follow each other in the order of speaker and text. A null text is empty, a
     null speaker a user without a name, and null turn numbers come first, in part 0.
     Rows without a conversation id are left out, as are conversations in which
@@ -35,22 +37,31 @@ def rotate_perspectives(
     """
     turns = (
         conversations.select(
-            F.col(id).alias("id"), F.col(turn).cast("long").alias("turn"), F.col(speaker).alias("speaker"), F.coalesce(text, F.lit("")).alias("said")
+            F.col(id).alias("id"), F.col(turn).cast("long").alias("turn"), F.col(speaker).alias("speaker"),
+            F.replace(F.coalesce(text, F.lit("")), F.lit("<|"), F.lit("< |")).alias("said"),
         )
         .where("id is not null")
         .distinct()
     )
     people = turns.where(F.col("speaker").isNotNull() & ~F.col("speaker").isin(*INSTRUCTIONS)).select("id", F.col("speaker").alias("assistant")).distinct()
+    instructs = F.col("speaker").isin(*INSTRUCTIONS)
+    opening = F.struct("turn", "speaker", "said")
+    starts = turns.groupBy("id").agg(F.min("turn").alias("least"), F.min(F.when(instructs, opening)).alias("opening"))
+    part = F.coalesce(F.floor((F.col("turn") - F.col("least")) / TURNS_PER_PART), F.lit(0))
+    turns = turns.join(starts, "id").withColumn("part", part)
+    again = turns.where("part > 0 AND opening IS NOT NULL").select("id", "part", "opening").distinct()
+    turns = turns.select("id", "part", "turn", "speaker", "said").union(again.select("id", "part", "opening.*"))
     own = F.coalesce(F.col("speaker") == F.col("assistant"), F.lit(False))
+    name = F.translate(F.replace("speaker", F.lit("<|"), F.lit("< |")), "\r\n", "  ")
     header = (
         F.when(own, "assistant")
         .when(F.col("speaker").isin(*INSTRUCTIONS), F.col("speaker"))
-        .otherwise(F.concat(F.lit("user"), F.coalesce(F.concat(F.lit(" name="), "speaker"), F.lit(""))))
+        .otherwise(F.concat(F.lit("user"), F.coalesce(F.concat(F.lit(" name="), name), F.lit(""))))
     )
     rendered = turns.join(people, "id").select(
         "id",
         "assistant",
-        F.coalesce(F.floor(F.col("turn") / TURNS_PER_PART), F.lit(0)).alias("part"),
+        "part",
         F.struct("turn", "speaker", "said", F.concat(F.lit("<|im_start|>"), header, F.lit("\n")).alias("head"), own.alias("own")).alias("t"),
     )
     dialogues = rendered.groupBy("id", "assistant", "part").agg(F.sort_array(F.collect_list("t")).alias("turns"))
