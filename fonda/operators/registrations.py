@@ -86,11 +86,6 @@ def registration_conflicts(log: DataFrame) -> DataFrame:
     )
 
 
-def registered_user_ids(log: DataFrame) -> DataFrame:
-    """Distinct ids of users with a valid registration."""
-    return log.select("user_id").distinct()
-
-
 def unregistered_searchers(searches: DataFrame, registrations: DataFrame) -> DataFrame:
     """Searching users with no registration, and their search rows.
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fonda.operators import messages as msg_ops
-from fonda.operators import matching, providers, register, registrations as reg_ops
+from fonda.operators import matching, providers, register, registrations as reg_ops, release
 from fonda.operators import restaurants as rest_ops
 from fonda.operators import reviews as review_ops
 from fonda.operators import searches as search_ops
@@ -209,10 +209,6 @@ def silver_registrations_build(spark: SparkSession, root: str) -> DataFrame:
     return inputs.registrations(spark, root)
 
 
-def registered_user_ids(spark: SparkSession, root: str) -> DataFrame:
-    return reg_ops.registered_user_ids(inputs.registration_log(spark, root))
-
-
 def registration_conflicts(spark: SparkSession, root: str) -> DataFrame:
     return reg_ops.registration_conflicts(inputs.registration_log(spark, root))
 
@@ -343,6 +339,11 @@ def impossible_travel_users(spark: SparkSession, root: str) -> DataFrame:
     return search_ops.impossible_travel_users(inputs.searches(spark, root))
 
 
+def demand_map_release(spark: SparkSession, root: str) -> DataFrame:
+    """Search demand by week, theme and area, no row with fewer than ten people."""
+    return release.demand_map(inputs.searches(spark, root))
+
+
 def message_schema_inventory(spark: SparkSession, root: str) -> DataFrame:
     """Every field and type that the messages of both topics carry, and since when."""
     return msg_ops.message_schema_inventory({

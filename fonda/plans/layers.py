@@ -29,6 +29,7 @@ from fonda.operators import registrations as reg_ops
 from fonda.operators import restaurants as rest_ops
 from fonda.operators import reviews as review_ops
 from fonda.operators import searches as search_ops
+from fonda.operators.guide import restaurant_guide
 from fonda.schemas import RESTAURANT
 from fonda.session import scratch_path
 from fonda.sinks.csv import read_csv_dataset, write_csv_dataset
@@ -422,6 +423,15 @@ def restaurant_master_build(spark: SparkSession, root: str, out: str | None = No
     return read_current(spark, base)
 
 
+def restaurant_guide_build(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Rank the restaurants of each cuisine, from the table of real restaurants, which
+    is built first. The guide is written by cuisine and rank as a new version."""
+    lake = out or new_lake(spark)
+    guide = restaurant_guide(restaurant_master_build(spark, root, lake))
+    publish_files(guide.orderBy("cuisine", "place_rank", "place_id"), f"{lake}/golden/restaurant_guide", force=True)
+    return read_current(spark, f"{lake}/golden/restaurant_guide")
+
+
 def search_theme_canonical_map(spark: SparkSession, root: str, table: str = "search_theme_canonical_map",
                                out: str | None = None) -> DataFrame:
     """Publish the folded theme of each spelling as the catalog table ``table``."""

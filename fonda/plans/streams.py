@@ -97,6 +97,13 @@ def registration_stream_ingest(spark: SparkSession, root: str, run_dir: str | No
     return spark.read.schema(REGISTRATION_LOG).parquet(run_registration_log(spark, root, run, options))
 
 
+def registered_user_ids(spark: SparkSession, root: str, run_dir: str | None = None, options: dict | None = None) -> DataFrame:
+    """The ids of all users with a registration document, after consuming the topic."""
+    run = run_dir or new_run_dir(spark, "registration-log")
+    run_registration_log(spark, root, run, options)
+    return registration_documents(spark, run).read().select("user_id")
+
+
 def run_registration_publishing(spark: SparkSession, root: str, run_dir: str, options: dict | None = None) -> str:
     """Publish every valid registration to an outgoing topic of files; returns its path."""
     decoded = decode_registrations(_topic(spark, root, "registration_messages", options))

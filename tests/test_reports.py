@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 from collections import Counter, defaultdict
 from itertools import combinations
 
 import pytest
 
 from compare import assert_same_multiset, spark_rows
-from fonda.plans import inputs, jobs
+from fonda.operators.guide import restaurant_guide
+from fonda.plans import inputs, jobs, streams
 
 
 def check(got, want) -> None:
@@ -127,7 +129,7 @@ def test_registration_reports(spark, sf001, registered):
         total += days[day]
         running.append((day, days[day], total))
     check(jobs.cumulative_registrations(spark, sf001), running)
-    check(jobs.registered_user_ids(spark, sf001), [(u,) for u in registered])
+    check(streams.registered_user_ids(spark, sf001), [(u,) for u in registered])
     versions = defaultdict(list)
     for r in inputs.registration_log(spark, sf001).collect():
         versions[r.user_id].append(r)
@@ -178,3 +180,31 @@ def test_sketches_are_near_the_exact_counts(spark, sf001, searches):
         rows = got(spark, sf001).collect()
         assert {r[0] for r in rows} == set(exact) - {None}
         assert all(abs(r[1] - len(exact[r[0]])) <= max(1, 0.05 * len(exact[r[0]])) for r in rows)
+
+
+def test_demand_map_merges_small_groups(spark, sf001, searches):
+    left, want = defaultdict(list), []
+    for r in searches:
+        lat, lon = r.coordinates.latitude, r.coordinates.longitude
+        if None not in (r.user_id, r.timestamp, r.search_theme, lat, lon) and fold(r.search_theme):
+            day = r.timestamp.date()
+            key = (day - dt.timedelta(days=day.weekday()), fold(r.search_theme), math.floor(lat * 100), math.floor(lon * 100))
+            left[key].append(r.user_id)
+    for level in range(4):
+        wider = defaultdict(list)
+        for (week, theme, a, b), users in left.items():
+            if len(set(users)) >= 10:
+                want.append((week, theme, level, a, b, len(users), len(set(users))))
+            else:
+                wider[week, theme, a // 2, b // 2] += users
+        left = wider
+    check(jobs.demand_map_release(spark, sf001), want)
+
+
+def test_guide_ranks_by_standing(spark):
+    # Made-up places: ratings on two scales, one place without any, one without a cuisine.
+    rows = [("a", "A", 4.0, 9.0, ["x", "y"]), ("b", "B", 4.0, None, ["x"]), ("c", None, 3.0, 1.0, ["x"]), ("d", "D", None, None, ["x"]), ("e", "E", 5.0, None, [])]
+    places = spark.createDataFrame(rows, "place_id string, name string, yelp_rating double, foursquare_rating double, cuisines array<string>")
+    # Of four places that Yelp rates, one is below a and b, which are level; two places have the other rating.
+    a, b, c = round((0.5 + 0.75) / 2, 6), 0.5, round((0.125 + 0.25) / 2, 6)
+    check(restaurant_guide(places), [("x", 1, "a", "A", a), ("y", 1, "a", "A", a), ("x", 2, "b", "B", b), ("x", 3, "c", None, c)])
