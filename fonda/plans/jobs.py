@@ -151,10 +151,6 @@ def open_data_register_latest(spark: SparkSession, root: str) -> DataFrame:
     return register.open_data_register_latest(read_table(spark, root, "city_listings"))
 
 
-def open_data_register_history(spark: SparkSession, root: str) -> DataFrame:
-    return register.open_data_register_history(read_table(spark, root, "city_listings"))
-
-
 # ---- reviews --------------------------------------------------------------
 
 

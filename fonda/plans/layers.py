@@ -24,12 +24,13 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fonda.operators import audit
+from fonda.operators import audit, register
 from fonda.operators import registrations as reg_ops
 from fonda.operators import restaurants as rest_ops
 from fonda.operators import reviews as review_ops
 from fonda.operators import searches as search_ops
 from fonda.operators.guide import restaurant_guide
+from fonda.operators.register import REGISTER_ALL
 from fonda.schemas import RESTAURANT
 from fonda.session import scratch_path
 from fonda.sinks.csv import read_csv_dataset, write_csv_dataset
@@ -134,6 +135,20 @@ def ingest_register_file(spark: SparkSession, path: str, out: str, encoding: str
     return [("raw", "open_data_listings", landed, n, "ok", None)]
 
 
+def merge_register(spark: SparkSession, rows: DataFrame, base: str) -> int:
+    """Add the versions of places that a new register file brings to those stored at
+    ``base``; returns how many are new. Stored versions stay in their files."""
+    version = F.md5(F.to_json(F.struct(*REGISTER_ALL), {"ignoreNullFields": "false"})).alias("version")
+    found = rows.select(*REGISTER_ALL, version).dropDuplicates(["version"])
+    paths = [p for p in current_paths(spark, base) if p]
+    if paths:
+        found = found.join(spark.read.parquet(*paths).select("version"), "version", "left_anti")
+    path, new = write_version(found, base, force=True)
+    if new or not paths:
+        set_current(spark, base, *paths, path)
+    return new
+
+
 def write_review_samples(sample: DataFrame, path: str) -> None:
     """One JSON record per (restaurant, day), in one folder per day; a rerun
     replaces only the days it writes (dynamic partition overwrite)."""
@@ -165,6 +180,13 @@ def set_aside_damage(spark: SparkSession, base: str) -> dict[str, str]:
     return damage
 
 
+def open_data_register_history(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The register's change history, after merging the current register into it."""
+    base = f"{out or new_lake(spark)}/raw/register_versions"
+    merge_register(spark, read_table(spark, root, "city_listings"), base)
+    return register.open_data_register_history(read_current(spark, base))
+
+
 def repair_listing_snapshot(spark: SparkSession, root: str, out: str) -> dict[str, str]:
     """Restore the Yelp listings that damaged snapshot files held, from the provider's
     responses; returns the damaged files with what was wrong.

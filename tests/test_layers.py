@@ -7,10 +7,12 @@ import os
 import pytest
 
 from compare import assert_same_multiset, spark_rows
+from fonda.operators.register import open_data_register_history
 from fonda.plans import jobs, layers
 from fonda.schemas import RESTAURANT
 from fonda.sinks.csv import read_csv_dataset, write_csv_dataset
 from fonda.sinks.tables import EmptySnapshotError, publish_files, publish_table, read_current, set_current
+from fonda.sources.tables import read_table
 
 
 def test_csv_round_trip_keeps_odd_text(spark, scratch_dir):
@@ -127,3 +129,15 @@ def test_audit_balances_and_names_losses(spark, sf001, scratch_dir):
     publish_files(read_current(spark, snapshot).limit(10), snapshot)
     again = {r.source: r.balanced for r in layers.audit_layers(spark, sf001, lake, f"{lake}/events").collect()}
     assert again == {s: s != "Yelp" for s in again}
+
+
+def test_register_history_grows_by_new_versions_only(spark, sf001, scratch_dir):
+    register = read_table(spark, sf001, "city_listings")
+    base = os.path.join(scratch_dir, "raw", "register_versions")
+    first = layers.merge_register(spark, register.where("modified < '2025-04'"), base)
+    files = set(read_current(spark, base).inputFiles())
+    got = layers.open_data_register_history(spark, sf001, out=scratch_dir)
+    assert first > 0 and files < set(read_current(spark, base).inputFiles())
+    want = open_data_register_history(register)
+    assert_same_multiset(spark_rows(got, want.columns), spark_rows(want, want.columns))
+    assert layers.merge_register(spark, register, base) == 0
