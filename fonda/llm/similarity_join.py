@@ -43,8 +43,6 @@ CELLS, PER_CELL = 32, 8
 BLOCK = 512
 #: Shingles that the documents of a bundle of groups have together, about.
 BUNDLE = 6_000_000
-#: Bytes of a shingle's hash that are sent to be compared.
-SENT_BYTES = 5
 _LEVEL_BIT = np.uint64(58)
 
 
@@ -125,18 +123,6 @@ def _describe(documents: DataFrame, id: str, text: str, width: int, levels: np.n
     )
 
 
-def _packed(values: np.ndarray) -> bytes:
-    """The low SENT_BYTES of each number. They are the hash of a shingle without
-    its frequency class, enough to tell the shingles of a few documents apart."""
-    return values.astype("<i8").view(np.uint8).reshape(-1, 8)[:, :SENT_BYTES].tobytes()
-
-
-def _unpacked(data: bytes) -> np.ndarray:
-    values = np.zeros((len(data) // SENT_BYTES, 8), np.uint8)
-    values[:, :SENT_BYTES] = np.frombuffer(data, np.uint8).reshape(-1, SENT_BYTES)
-    return values.view("<i8")[:, 0]
-
-
 def _whole_sets(texts: DataFrame, width: int, levels: np.ndarray) -> DataFrame:
     """The documents' whole sets in place of their texts."""
     kind = ", ".join(f"{c} {k}" for c, k in texts.drop("text").dtypes)
@@ -144,7 +130,7 @@ def _whole_sets(texts: DataFrame, width: int, levels: np.ndarray) -> DataFrame:
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in text_slices(batches, 2):
             sets = [_ordered(s, levels) for s in shingle_sets(piece.column(2), width, WHITE_SPACE)]
-            yield pa.RecordBatch.from_arrays([*piece.columns[:2], pa.array(map(_packed, sets), pa.binary())], names=["id", "bundles", "shingles"])
+            yield pa.RecordBatch.from_arrays([*piece.columns[:2], pa.array([s.astype("<i8").tobytes() for s in sets], pa.binary())], names=["id", "bundles", "shingles"])
 
     return texts.select("id", "bundles", "text").mapInArrow(whole, f"{kind}, shingles binary")
 
@@ -342,7 +328,7 @@ def _verify(bundles: DataFrame, least: tuple[int, int]) -> DataFrame:
     def links(bundle: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """Per group with links: the linked rows, their parents in a spanning forest, their links."""
         n, copies = bundle["n"].to_numpy(), bundle["copies"].to_numpy()
-        sets = [_unpacked(s.as_py()) for s in bundle["shingles"]]
+        sets = [np.frombuffer(s.as_py(), "<i8") for s in bundle["shingles"]]
         for _, rows, at, passes in _compared(bundle, least):
             common = _overlaps([sets[i] for i in rows])
             both = n[rows][:, None] + n[rows]
