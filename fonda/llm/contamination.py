@@ -1,17 +1,20 @@
 """Benchmark decontamination: short test items found inside long documents.
 
 A plain MinHash signature can't find a short item in a long document, since
-their Jaccard similarity is tiny however much of the item is there. This
-search looks all shingles of all items up in the documents' whole shingle sets
-and counts how many of each item's a document has, so its result is exact.
-An item with n shingles of which m may be missing has its m + 1 least hashes
-marked as its sketch. A document that holds enough of the item holds one of
-them at least, so the mark rules out nothing that the count lets pass.
+their Jaccard similarity is tiny however much of the item is there. Here each
+item has a sketch of its own size: of n shingles, of which a leak may lack m, the
+m + 1 with the least hashes. A document that holds enough of the item holds one
+of them at least, so looking up the sketches finds all candidates. Only their
+texts are read again, to count exactly how much of the whole item they hold.
+
+Items are parted by size: those with fewer words than a shingle are looked up by
+shingles of just their length.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -61,37 +64,47 @@ def find_leaks(
 
     A leak is a document that holds at least the share ``least`` of an item's
     distinct shingles of ``width`` words. Case and ASCII punctuation don't count.
-    An item of fewer words is one shingle, which only a document of just these
-    words has. Null and empty texts have no shingles and match nothing. Repeated
+    An item of fewer words is one shingle, which a document has where these words
+    stand in a row. Null and empty texts have no shingles and match nothing. Repeated
     rows and rows that share an id count once, with the shingles of all of them.
     """
     checkpoint_dir(documents.sparkSession)
-    of_items = _shingles(items, item_id, text, width).select(F.col("id").alias("item"), F.explode("shingles").alias("shingle")).distinct()
-    sizes = of_items.groupBy("item").agg(F.count("*").alias("n"), F.sort_array(F.collect_list(F.col("shingle"))).alias("all"))
-    allowed = F.col("n") - F.ceil(F.col("n") * least - 1e-9)
-    index = sizes.select(
-        "item", "n", F.posexplode("all").alias("rank", "shingle"), (allowed + 1).alias("sketch")
-    ).select("item", "n", "shingle", (F.col("rank") < F.col("sketch")).alias("in_sketch")).checkpoint()
-
-    wanted = None
-    if index.count() <= MOST_SENT:
-        found = index.select("shingle").distinct().toPandas()["shingle"].to_numpy(np.int64)
-        wanted = np.sort(found.view(np.uint64))
-        if not len(wanted):
-            wanted = np.zeros(1, np.uint64)
-    held = _shingles(documents, document_id, text, width, wanted).select(
-        F.col("id").alias("document"), F.explode("shingles").alias("shingle")
-    )
-    pairs = (
-        held.distinct()
-        .join(broadcast_if_small(index), "shingle")
-        .groupBy("document", "item")
-        .agg(F.count("*").alias("n_shared"), F.max("in_sketch").alias("hit"), F.first("n").alias("n_shingles"))
-    )
-    return pairs.where(F.col("hit") & (F.col("n_shared") >= F.col("n_shingles") * least - 1e-9)).select(
+    words = F.size(F.array_remove(F.split(F.coalesce(text, F.lit("")), r"[\x00-\x7F&&[^0-9A-Za-z]]+"), ""))
+    sizes = items.groupBy(F.col(item_id).alias("item")).agg(F.least(F.max(words), F.lit(width)).alias("width"))
+    sized = items.join(sizes, items[item_id].eqNullSafe(sizes["item"])).select("item", F.col(text).alias("text"), "width").checkpoint()
+    # At most one pass for each length up to that of a shingle.
+    widths = [r[0] for r in sized.where("width > 0").select("width").distinct().orderBy("width").collect()] or [width]
+    rows = documents.select(F.col(document_id).alias("document"), F.col(text).alias("text"))
+    leaks = [_leaks(rows, sized.where(F.col("width") == w), w, least) for w in widths]
+    return reduce(DataFrame.union, leaks).select(
         F.col("document").alias(document_id),
         F.col("item").alias(item_id),
         "n_shared",
         "n_shingles",
         (F.col("n_shared") / F.col("n_shingles")).alias("containment"),
     )
+
+
+def _lookup(documents: DataFrame, index: DataFrame, width: int) -> DataFrame:
+    """(document, item, n, shingle) for all shingles of ``index`` that documents hold."""
+    wanted = None
+    if index.count() <= MOST_SENT:
+        found = index.select("shingle").distinct().toPandas()["shingle"].to_numpy(np.int64)
+        wanted = np.sort(found.view(np.uint64)) if len(found) else np.zeros(1, np.uint64)
+    held = _shingles(documents, "document", "text", width, wanted).select(F.col("id").alias("document"), F.explode("shingles").alias("shingle"))
+    return held.distinct().join(broadcast_if_small(index), "shingle")
+
+
+def _leaks(documents: DataFrame, items: DataFrame, width: int, least: float) -> DataFrame:
+    """(document, item, n_shared, n_shingles) for items that are parted in shingles of one width."""
+    of_items = _shingles(items, "item", "text", width).select(F.col("id").alias("item"), F.explode("shingles").alias("shingle")).distinct()
+    sizes = of_items.groupBy("item").agg(F.count("*").alias("n"), F.sort_array(F.collect_list("shingle")).alias("all"))
+    missing = F.col("n") - F.ceil(F.col("n") * least - 1e-9)
+    index = sizes.select("item", "n", F.posexplode("all").alias("rank", "shingle"), missing.alias("missing")).checkpoint()
+    sketches = index.where("rank <= missing").select("item", "n", "shingle").checkpoint()
+    candidates = _lookup(documents, sketches, width).select("document", "item").distinct().checkpoint()
+    likely = documents.join(broadcast_if_small(candidates.select("document").distinct().checkpoint()), "document", "left_semi")
+    named = index.join(broadcast_if_small(candidates.select("item").distinct().checkpoint()), "item", "left_semi")
+    held = _lookup(likely, named.select("item", "n", "shingle").checkpoint(), width).join(candidates, ["document", "item"], "left_semi")
+    counts = held.groupBy("document", "item").agg(F.count("*").alias("n_shared"), F.first("n").alias("n_shingles"))
+    return counts.where(F.col("n_shared") >= F.col("n_shingles") * least - 1e-9)

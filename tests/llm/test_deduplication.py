@@ -92,7 +92,7 @@ def test_leaks_equal_containment(spark, monkeypatch, most_sent):
     monkeypatch.setattr("fonda.llm.contamination.MOST_SENT", most_sent)
     rng = random.Random(5)
     words = [f"w{i}" for i in range(500)]
-    items = [rng.choices(words, k=rng.randint(6, 50)) for _ in range(25)]
+    items = [rng.choices(words, k=rng.randint(6, 50) if i % 6 else rng.randint(2, 5)) for i in range(25)]
     texts = []
     for i in range(120):
         part = list(items[i % 25])
@@ -100,14 +100,14 @@ def test_leaks_equal_containment(spark, monkeypatch, most_sent):
             part[rng.randrange(len(part))] = "changed"
         texts.append(" ".join([*rng.choices(words, k=rng.randint(0, 800)), *part, *rng.choices(words, k=30)]).upper() + ".")
 
-    def shingles(w):
-        return {tuple(w[i : i + 5]) for i in range(len(w) - 4)}
+    def shingles(w, width=5):
+        return {tuple(w[i : i + width]) for i in range(len(w) - width + 1)}
 
     want = {
         (d, i)
         for d, t in enumerate(texts)
         for i, item in enumerate(items)
-        if len(shingles(item) & shingles(re.findall(r"\w+", t.lower()))) >= 0.8 * len(shingles(item))
+        if len(shingles(item, min(5, len(item))) & shingles(re.findall(r"\w+", t.lower()), min(5, len(item)))) >= 0.8 * len(shingles(item, min(5, len(item))))
     }
     documents = spark.createDataFrame([*((i, t, None) for i, t in enumerate(texts)), (900, None, None), (901, "", None)], DOCUMENT)
     table = spark.createDataFrame([*((i, " ".join(t)) for i, t in enumerate(items)), (90, None), (91, "")], "item_id long, text string")
@@ -196,3 +196,16 @@ def test_centres_and_nearest():
     assert kept.tolist() == centres[:2].tolist()
     assert nearest(np.array([[0.1, 0.9, 0.5], [0.7, 0.2, 0.3]]), 2).tolist() == [[1, 2], [0, 2]]
     assert nearest(np.array([[0.1], [0.4]]), 4).tolist() == [[0], [0]]
+
+
+def test_parallel_vectors_of_any_length_all_link(spark):
+    rng = np.random.default_rng(13)
+    one = rng.normal(size=16)
+    rows = [(i, [float(x) for x in one * rng.uniform(1e-3, 1e3)]) for i in range(600)]
+    rows += [(i, [float(x) for x in rng.normal(size=16)]) for i in range(600, 1000)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    vectors = np.array([v for _, v in rows])
+    unit = vectors / np.linalg.norm(vectors, axis=1)[:, None]
+    want = ((unit @ unit.T) >= 0.9).sum(1) - 1
+    got = {r.vec_id: r for r in near_duplicates(table).collect()}
+    assert all(got[i].n_links == want[i] and got[i].component_id == 0 for i in range(600))
