@@ -20,9 +20,10 @@ from fonda.sources.tables import read_table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the toxicity classifier doesn't reject."""
+    """Documents that the toxicity classifier doesn't reject. One that has no labels
+    to learn from scores 0.5 and rejects nothing."""
     model = toxicity.fit_toxicity(docs, training_rows(read_table(spark, sf_dir, "labels"), 5, 0))
-    return docs.where(model.score(F.col("text")) < 0.5)
+    return docs.where(model.score(F.col("text")) <= 0.5)
 
 
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -32,8 +33,11 @@ def cut_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     cut = repeated_lines.remove_repeated_runs(docs)
     whole_copy = (F.size("removed_lines") > 0) & ~F.col("text").rlike(r"\S")
     changed = F.size("removed_lines") > 0
-    n_chars = F.when(changed, F.length("text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType)
-    return cut.where(~F.coalesce(whole_copy, F.lit(False))).withColumn("n_chars", n_chars).select(*docs.columns)
+    kept = cut.where(~F.coalesce(whole_copy, F.lit(False)))
+    if "n_chars" in docs.columns:
+        n_chars = F.when(changed, F.length("text")).otherwise(F.col("n_chars"))
+        kept = kept.withColumn("n_chars", n_chars.cast(docs.schema["n_chars"].dataType))
+    return kept.select(*docs.columns)
 
 
 def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
