@@ -1,24 +1,27 @@
 """Exact k-nearest places to each located search, without a cross join.
 
-Places are bucketed into a square grid. Each round joins every unresolved
-search with the places of the 3 x 3 cells around it (an equi-join on the cell
-key) and keeps its k nearest candidates. A search is resolved when its k-th
-candidate is strictly nearer than any point outside the 3 x 3 box could be,
-or when the box already holds every place; the others go to the next round
-with cells three times wider. Each round is exact, so the union is exact, and
-no search is ever paired with the whole register.
+Places are bucketed into a square grid. Each round lists, for every cell, the
+places of the 3 x 3 cells around it, joins every unresolved search with the list
+of its own cell (an equi-join on the cell key) and keeps its k nearest places.
+So a search is shuffled once a round, and its candidates never are. A search is
+resolved when its k-th candidate is strictly nearer than any point outside the
+3 x 3 box could be, or when the box already holds every place; the others go to
+the next round with cells three times wider. Each round is exact, so the union
+is exact.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fonda.session import checkpoint_dir
 
 EARTH_RADIUS_KM = 6371.0088
+#: Places around a cell beyond which they are dealt to several lists of about this length.
+LIST_LENGTH = 1000
 
 
 def haversine_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:
@@ -45,6 +48,38 @@ def _safe_km(lat: Column, lon: Column, ci: Column, cj: Column, size: float) -> C
     return F.least(lat_km, lon_km)
 
 
+def _place_lists(places: DataFrame, by: list[str], size: float, whole: bool) -> tuple[DataFrame, bool]:
+    """For each cell the places of the 3 x 3 cells around it, and whether any has several lists.
+
+    Columns: by, ci, cj, lists (how many the cell has), around (place_id, lat, lon).
+    ``whole``: the only cell is the globe.
+    """
+    key = [*by, "ci", "cj"]
+    if whole:
+        cells = places.withColumns({"ci": F.lit(0), "cj": F.lit(0)})
+    else:
+        # Places within two cells of the 180th meridian stand on both of its sides.
+        lon, edge = F.col("lon"), F.lit(180.0 - 2 * size)
+        sides = F.array(lon, F.when(lon >= edge, lon - 360), F.when(lon <= -edge, lon + 360))
+        cells = places.withColumn("lon", F.explode(F.array_compact(sides))).withColumns(
+            {"ci": F.floor(F.col("lat") / size), "cj": F.floor(F.col("lon") / size)}
+        )
+    fullest = cells.groupBy(*key).count().agg(F.max("count")).first()[0]
+    if not whole:
+        steps = F.array(*[F.struct(F.lit(a).alias("i"), F.lit(b).alias("j")) for a in (-1, 0, 1) for b in (-1, 0, 1)])
+        cells = cells.withColumn("step", F.explode(steps)).withColumns(
+            {"ci": F.col("ci") + F.col("step.i"), "cj": F.col("cj") + F.col("step.j")}
+        )
+    several = fullest * (1 if whole else 9) > LIST_LENGTH
+    if several:
+        counts = cells.groupBy(*key).agg(F.ceil(F.count(F.lit(1)) / LIST_LENGTH).alias("lists"))
+        cells = cells.join(counts, key).withColumn("list", F.pmod(F.xxhash64("place_id"), F.col("lists")))
+    else:
+        cells = cells.withColumns({"lists": F.lit(1), "list": F.lit(0)})
+    around = F.collect_list(F.struct("place_id", "lat", "lon")).alias("around")
+    return cells.groupBy(*key, "lists", "list").agg(around).drop("list"), several
+
+
 def nearest_places(
     points: DataFrame,
     places: DataFrame,
@@ -55,7 +90,7 @@ def nearest_places(
 ) -> DataFrame:
     """For each point, its k nearest places by haversine distance.
 
-    ``points``: (pid: struct or scalar id, lat, lon); ``places``: (place_id,
+    ``points``: (pid: struct or scalar id, lat, lon), one row per pid; ``places``: (place_id,
     lat, lon), one row per place. Ties go to the smaller place_id.
     Output: pid, rank (1..min(k, places)), place_id, distance_km.
 
@@ -68,13 +103,14 @@ def nearest_places(
     constant as the register grows denser.
     """
     checkpoint_dir(points.sparkSession)
+    by = ["by"] if "by" in places.columns else []
+    places = places.select("place_id", *by, "lat", "lon").checkpoint()
     ext = places.agg(
         F.count(F.lit(1)).alias("n"),
         (F.max("lat") - F.min("lat")).alias("dlat"),
         (F.max("lon") - F.min("lon")).alias("dlon"),
     ).first()
     total = ext.n
-    by = ["by"] if "by" in places.columns else []
     if by:
         points = points.join(places.select("by").distinct(), "by", "left_semi")
     if cell_degrees is None:
@@ -82,56 +118,34 @@ def nearest_places(
         cell_degrees = math.sqrt(area * places_per_cell / total) if total and area > 0 else 0.01
         cell_degrees = min(1.0, max(1e-4, cell_degrees))
     want = min(k, total)
-    # Materialise the points once; every round reads only the unresolved ones.
-    pending = points.select("pid", *by, "lat", "lon").checkpoint()
+    point = ["pid", *by, "lat", "lon"]
+    pending = points.select(*point)
     results = []
     size = cell_degrees
     while total > 0:
-        # Places within two cells of the 180th meridian stand on both of its sides.
-        edge = F.lit(180.0 - 2 * size)
-        sides = F.array(
-            F.col("lon"), F.when(F.col("lon") >= edge, F.col("lon") - 360), F.when(F.col("lon") <= -edge, F.col("lon") + 360)
-        )
         whole = size > 180.0
-        cells = places.select(
-            "place_id", *by, F.col("lat").alias("plat"), F.explode(F.array("lon") if whole else F.array_compact(sides)).alias("plon"),
-        ).select("*", F.floor(F.col("plat") / size).alias("ci"), F.floor(F.col("plon") / size).alias("cj"))
-        p = pending.select(
-            "pid", *by, "lat", "lon",
-            F.floor(F.col("lat") / size).alias("pci"), F.floor(F.col("lon") / size).alias("pcj"),
-        )
-        offsets = F.array(
-            *[F.struct(F.lit(a).alias("di"), F.lit(b).alias("dj")) for a in (-1, 0, 1) for b in (-1, 0, 1)]
+        lists, several = _place_lists(places, by, size, whole)
+        cell = [F.lit(0) if whole else F.floor(F.col(c) / size) for c in ("lat", "lon")]
+        distances = F.transform("around", lambda place: F.struct(
+            haversine_km(F.col("lat"), F.col("lon"), place["lat"], place["lon"]).alias("distance_km"), place["place_id"].alias("place_id")
+        ))
+        found = (
+            pending.select(*point, cell[0].alias("ci"), cell[1].alias("cj"))
+            .join(lists, [*by, "ci", "cj"], "inner" if whole else "left")
+            .select(*point, "lists", F.slice(F.sort_array(distances), 1, want).alias("top"))
+            .checkpoint()
         )
-        around = p.select("*", F.explode(offsets).alias("d")).select(
-            "pid", *by, "lat", "lon", "pci", "pcj",
-            (F.col("pci") + F.col("d.di")).alias("ci"), (F.col("pcj") + F.col("d.dj")).alias("cj"),
-        )
-        cand = around.join(cells, [*by, "ci", "cj"]).select(
-            "pid", "place_id",
-            haversine_km(F.col("lat"), F.col("lon"), F.col("plat"), F.col("plon")).alias("distance_km"),
-            _safe_km(F.col("lat"), F.col("lon"), F.col("pci"), F.col("pcj"), size).alias("_safe"),
-        )
-        w = Window.partitionBy("pid").orderBy("distance_km", "place_id")
-        top = cand.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= want).checkpoint()
+        if several:
+            nearest = F.slice(F.sort_array(F.flatten(F.collect_list("top"))), 1, want)
+            parts = found.where("lists > 1").groupBy(*point, "lists").agg(nearest.alias("top"))
+            found = found.where("lists = 1 OR lists IS NULL").unionByName(parts)
         # Resolved: the box held every place, or the k-th is nearer than
-        # anything outside the box can be. Cells as wide as the globe hold all.
-        stat = top.groupBy("pid").agg(
-            F.count(F.lit(1)).alias("_found"),
-            F.max(F.when(F.col("rank") == want, F.col("distance_km"))).alias("_kth"),
-            F.min("_safe").alias("_safe"),
-        )
-        done = stat.where(
-            F.lit(whole)
-            | (F.col("_kth").isNotNull() & (F.col("_kth") < F.col("_safe")))
-            | (F.col("_found") >= F.lit(total))
-        ).select("pid")
-        results.append(
-            top.join(done, "pid", "left_semi").select(
-                "pid", F.col("rank").cast("int").alias("rank"), "place_id", "distance_km"
-            )
-        )
-        pending = pending.join(done, "pid", "left_anti").checkpoint()
+        # anything outside the box can be. The globe as one cell holds all.
+        safe = _safe_km(F.col("lat"), F.col("lon"), F.floor(F.col("lat") / size), F.floor(F.col("lon") / size), size)
+        kth = F.get("top", F.lit(want - 1))["distance_km"]
+        done = F.lit(True) if whole else F.coalesce(kth.isNotNull() if total <= k else kth < safe, F.lit(False))
+        results.append(found.where(done).select("pid", F.posexplode("top").alias("before", "place")))
+        pending = found.where(~done).select(*point)
         if whole or pending.isEmpty():
             break
         # Boxes that reach around the globe would hold a place twice.
@@ -144,4 +158,4 @@ def nearest_places(
     out = results[0]
     for r in results[1:]:
         out = out.unionByName(r)
-    return out
+    return out.select("pid", (F.col("before") + 1).alias("rank"), "place.place_id", "place.distance_km")

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import json
 import math
+import os
 import random
+import subprocess
+import sys
 from collections import defaultdict
 
 from compare import assert_same_multiset, spark_rows
-from fonda.operators import register
+from fonda.operators import geo, register
 from fonda.operators.geo import nearest_places
 from fonda.plans import inputs, jobs
 from fonda.sources.tables import read_table
@@ -95,3 +99,50 @@ def test_theme_access_equals_brute_force(spark, sf0001):
     got = jobs.theme_access_by_area(spark, sf0001)
     assert_same_multiset(spark_rows(got, got.columns), want)
     assert any(r[4] is None for r in want) and any(r[4] for r in want)
+
+
+def test_dense_cells_with_several_lists(spark, monkeypatch):
+    # Made-up places: a dense centre, many places at one spot, and far ones.
+    monkeypatch.setattr(geo, "LIST_LENGTH", 20)
+    rng = random.Random(5)
+    places = [(f"p{i}", 40 + rng.gauss(0, 0.001), -3 + rng.gauss(0, 0.001)) for i in range(300)]
+    places += [(f"same{i}", 40.0, -3.0) for i in range(50)]
+    places += [(f"far{i}", rng.uniform(-80, 80), rng.uniform(-180, 180)) for i in range(30)]
+    points = [(i, 40 + rng.gauss(0, 0.002), -3 + rng.gauss(0, 0.002)) for i in range(80)] + [(100, 40.0, -3.0)]
+    points += [(200 + i, rng.uniform(-90, 90), rng.uniform(-180, 180)) for i in range(20)]
+    got = nearest_places(
+        spark.createDataFrame(points, "pid int, lat double, lon double"),
+        spark.createDataFrame(places, "place_id string, lat double, lon double"),
+    )
+    assert_same_multiset(spark_rows(got, ["pid", "rank", "place_id", "distance_km"]), brute(points, places, 3))
+
+
+SHUFFLED_ROWS = """
+import sys
+from pyspark.sql import SparkSession, functions as F
+from fonda.operators.geo import nearest_places
+
+spark = SparkSession.builder.master("local[2]").config(map={
+    "spark.ui.enabled": "false", "spark.eventLog.enabled": "true", "spark.eventLog.dir": sys.argv[1],
+    "spark.eventLog.rolling.enabled": "false", "spark.eventLog.compress": "false", "spark.checkpoint.dir": sys.argv[1] + "/checkpoints",
+    "spark.sql.shuffle.partitions": "4", "spark.sql.autoBroadcastJoinThreshold": "-1",
+}).getOrCreate()
+spots = lambda n, seed: spark.range(n).select("id", F.rand(seed).alias("lat"), F.rand(seed + 1).alias("lon"))
+near = nearest_places(spots(20000, 1).withColumnRenamed("id", "pid"), spots(100, 3).select(F.col("id").cast("string").alias("place_id"), "lat", "lon"))
+assert near.count() == 60000
+spark.stop()
+"""
+
+
+def test_searches_are_shuffled_once_a_round(scratch_dir):
+    # Joins that are too large to broadcast: 20,000 searches, few of which need a second round.
+    root = os.path.dirname(os.path.dirname(os.path.abspath(geo.__file__)))
+    env = os.environ | {"PYTHONPATH": os.pathsep.join([os.path.dirname(root), os.environ.get("PYTHONPATH", "")])}
+    subprocess.run([sys.executable, "-c", SHUFFLED_ROWS, scratch_dir], env=env, check=True, timeout=300)
+    rows = 0
+    for name in os.listdir(scratch_dir):
+        if os.path.isfile(path := os.path.join(scratch_dir, name)) and not name.startswith("."):
+            with open(path) as log:
+                ended = [json.loads(line) for line in log if '"SparkListenerTaskEnd"' in line]
+            rows += sum(task["Task Metrics"]["Shuffle Write Metrics"]["Shuffle Records Written"] for task in ended)
+    assert 20000 <= rows < 50000
