Similar embeddings: work out the length of a vector once, not once for each component

Symptom: similar_embeddings spent 2,001 JVM CPU seconds per input GB, much of it before any vectors were compared.
Evidence: The plan held the sum of squares and the greatest component inside the lambda function that divides each component, so both were worked out again for every component and the cost grew with the square of the vector's width.
Fix: Divide with zip_with by a repeated number, which Spark works out once a vector. The unit vectors are the same to the last bit.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 893 -> 669 s, shuffle 2.30 -> 2.30 GB, spill 0.00 -> 0.00 GB, read 0.03 -> 0.03 GB, longest task 19 -> 14 s, peak JVM execution memory of a task 206 -> 206 MB; at 6 GB of input CPU 14282 -> 7400 s, shuffle 55.29 -> 55.29 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.26 GB, longest task 68 -> 22 s, peak JVM execution memory of a task 440 -> 440 MB; with hot keys, at 0.6 GB of input CPU 1218 -> 970 s, shuffle 2.37 -> 2.37 GB, spill 0.00 -> 0.00 GB, read 0.03 -> 0.03 GB, longest task 37 -> 24 s, peak JVM execution memory of a task 206 -> 206 MB.

@@ -48,17 +48,21 @@ def _matrix(column: pa.ChunkedArray) -> np.ndarray:
     return flat.flatten().to_numpy().reshape(len(flat), -1)
 
 
+def _divided(numbers: Column, by: Column) -> Column:
+    """All components divided by one number, which is worked out once a vector."""
+    return F.zip_with(numbers, F.array_repeat(by, F.size(numbers)), lambda x, length: x / length)
+
+
 def _unit_vectors(vectors: DataFrame, id: str, vector: str) -> DataFrame:
     """Vectors of length 1 in double precision; those that can't be compared are left out."""
     numbers = F.col(vector).cast("array<double>")
     largest = F.array_max(F.transform(numbers, F.abs))
     fine = F.forall(numbers, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & (largest > 0)
-    scaled = F.transform(numbers, lambda x: x / largest)
     length = F.sqrt(F.aggregate("v", F.lit(0.0), lambda total, x: total + x * x))
     return (
         vectors.where(fine & F.col(id).isNotNull())
-        .select(F.col(id).alias("id"), scaled.alias("v"))
-        .select("id", F.transform("v", lambda x: x / length).alias("v"))
+        .select(F.col(id).alias("id"), _divided(numbers, largest).alias("v"))
+        .select("id", _divided(F.col("v"), length).alias("v"))
     )
 
 

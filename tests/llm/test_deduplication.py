@@ -8,7 +8,7 @@ import re
 import numpy as np
 import pytest
 
-from fonda.llm import similarity_join
+from fonda.llm import neighbours, similarity_join
 from fonda.llm.contamination import find_leaks
 from fonda.llm.neighbours import far_apart, near_duplicates, nearest, overlap, recall
 from fonda.llm.repeated_lines import remove_repeated_runs
@@ -209,3 +209,12 @@ def test_parallel_vectors_of_any_length_all_link(spark):
     want = ((unit @ unit.T) >= 0.9).sum(1) - 1
     got = {r.vec_id: r for r in near_duplicates(table).collect()}
     assert all(got[i].n_links == want[i] and got[i].component_id == 0 for i in range(600))
+
+
+def test_length_is_worked_out_once_a_vector(spark):
+    rows = [(1, [3.0, 4.0]), (2, [0.0, -2.0]), (3, []), (4, [0.0, 0.0]), (5, None), (6, [1.0, float("inf")]), (None, [1.0, 1.0])]
+    units = neighbours._unit_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>"), "vec_id", "embedding")
+    assert {r.id: r.v for r in units.collect()} == {1: pytest.approx([0.6, 0.8]), 2: [0.0, -1.0]}
+    # Inside a lambda function they would be summed again for every component.
+    plan = units._jdf.queryExecution().optimizedPlan().toString()
+    assert "/ SQRT(" not in plan and "/ array_max(" not in plan
