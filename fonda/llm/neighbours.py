Similar embeddings: find the places of graph neighbours with Arrow, not one by one in Python

Symptom: The graph search of similar_embeddings took most of its time in Python: 5,164 CPU seconds per input GB.
Evidence: In a profile of 14 clusters, turning the adjacency lists into places took 1.04 CPU seconds, about a third of the search. It made a Python object of every neighbour and looked each one up in a dictionary.
Fix: Arrow looks up all neighbours of a cluster in one call. The adjacency matrix is the same.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 893 -> 669 s, shuffle 2.30 -> 2.30 GB, spill 0.00 -> 0.00 GB, read 0.03 -> 0.03 GB, longest task 19 -> 14 s, peak JVM execution memory of a task 206 -> 206 MB; at 6 GB of input CPU 14282 -> 7400 s, shuffle 55.29 -> 55.29 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.26 GB, longest task 68 -> 22 s, peak JVM execution memory of a task 440 -> 440 MB; with hot keys, at 0.6 GB of input CPU 1218 -> 970 s, shuffle 2.37 -> 2.37 GB, spill 0.00 -> 0.00 GB, read 0.03 -> 0.03 GB, longest task 37 -> 24 s, peak JVM execution memory of a task 206 -> 206 MB.

@@ -21,6 +21,7 @@ from math import ceil, log2
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -218,11 +219,18 @@ def in_range(near: np.ndarray, graph: np.ndarray, start: np.ndarray, least: floa
     return reached & (near >= least)
 
 
-def _padded(rows: list[list | None], place: dict) -> np.ndarray:
-    """Adjacency lists as a matrix of places; neighbours from elsewhere are left out."""
-    kept = [[place[x] for x in row or () if x in place] for row in rows]
-    width = max(1, *map(len, kept))
-    return np.array([row + [i] * (width - len(row)) for i, row in enumerate(kept)], np.int64)
+def _padded(graph: pa.ChunkedArray, ids: pa.ChunkedArray) -> np.ndarray:
+    """Adjacency lists as a matrix of places in ``ids``, each row filled up with its
+    own place; neighbours from elsewhere are left out."""
+    rows = graph.combine_chunks()
+    place = pc.index_in(rows.flatten(), value_set=ids.combine_chunks())
+    inside = place.is_valid()
+    row, place = (x.filter(inside).to_numpy() for x in (pc.list_parent_indices(rows), place))
+    sizes = np.bincount(row, minlength=len(ids))
+    column = np.arange(len(row)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    padded = np.repeat(np.arange(len(ids))[:, None], max(1, sizes.max()), axis=1)
+    padded[row, column] = place
+    return padded
 
 
 def _search(members: DataFrame, least: float, kind: str) -> DataFrame:
@@ -233,8 +241,7 @@ def _search(members: DataFrame, least: float, kind: str) -> DataFrame:
         for group in runs(batches, _KEYS):
             vectors, own, copies = _matrix(group["v"]), group["own"].to_numpy(), group["copies"].to_numpy()
             near = vectors @ vectors.T
-            place = {x: i for i, x in enumerate(group["id"].to_pylist())}
-            graph = _padded(group["graph"].to_pylist(), place)
+            graph = _padded(group["graph"], group["id"])
             medoid = int(np.argmax(near.sum(1)))
             # A query is a vector of the graph itself, so its own place is one more start.
             start = np.column_stack([greedy_walks(near, graph, medoid), np.arange(len(near))])

@@ -6,6 +6,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from fonda.llm import neighbours, similarity_join
@@ -218,3 +219,12 @@ def test_length_is_worked_out_once_a_vector(spark):
     # Inside a lambda function they would be summed again for every component.
     plan = units._jdf.queryExecution().optimizedPlan().toString()
     assert "/ SQRT(" not in plan and "/ array_max(" not in plan
+
+
+@pytest.mark.parametrize("ids", [[30, 10, 20, 40], ["c", "a", "b", "d"]])
+def test_adjacency_lists_become_places(ids):
+    # Neighbours from elsewhere, an empty list and none at all leave only the row's own place.
+    graph = pa.chunked_array([[[ids[2], ids[1]], None], [[], [ids[0], None, ids[0] * 9, ids[3]]]])
+    got = neighbours._padded(graph, pa.chunked_array([ids[:1], ids[1:]]))
+    assert got.tolist() == [[2, 1], [1, 1], [2, 2], [0, 3]]
+    assert neighbours._padded(graph.slice(1, 1), pa.chunked_array([ids[1:2]])).tolist() == [[0]]
