Theme access by area: resolve the searches once, and join areas instead of spots

Symptom: theme_access_by_area shuffled 516 MB for 0.07 GB of input.
Evidence: Two stages wrote the same 170 MB each. The searches were decoded and resolved for finding the nearest places, and again to join every spot with its distance, which shuffled the spots twice more.
Fix: The searches of each spot are counted once and kept. The count travels with the spot while its nearest place is sought, and searches and distances meet as totals of an area, which are few. No table is broadcast on purpose.
Effect: at 1 GB of input CPU 1935 -> 1248 s, shuffle 5.11 -> 2.47 GB, spill 0.00 -> 0.00 GB, read 1.40 -> 0.71 GB, longest task 41 -> 38 s, peak JVM execution memory of a task 503 -> 470 MB; at 6 GB of input CPU 7192 -> 5229 s, shuffle 35.35 -> 19.79 GB, spill 0.00 -> 0.00 GB, read 8.43 -> 4.24 GB, longest task 55 -> 55 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 1727 -> 1331 s, shuffle 5.11 -> 2.47 GB, spill 0.00 -> 0.00 GB, read 1.40 -> 0.71 GB, longest task 36 -> 45 s, peak JVM execution memory of a task 503 -> 470 MB.

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from fonda.functions.text import fold_key
 from fonda.functions.time import parse_ntz, utc_date, wall_micros
 from fonda.operators.geo import haversine_km, nearest_places
+from fonda.session import checkpoint_dir
 from fonda.sources.messages import arrival_order
 
 SEARCH_COLUMNS = ["user_id", "coordinates", "search_theme", "timestamp", "date"]
@@ -150,16 +151,20 @@ def theme_access_by_area(searches: DataFrame, places: DataFrame, cells_per_degre
     wanted = searches.select(lat.alias("lat"), lon.alias("lon"), fold_key(F.col("search_theme")).alias("by")).where(
         "lat IS NOT NULL AND lon IS NOT NULL AND by <> ''"
     )
-    spots = wanted.groupBy("lat", "lon", "by").agg(F.count(F.lit(1)).alias("n"))
-    points = spots.select(F.struct("lat", "lon", "by").alias("pid"), "lat", "lon", "by")
+    checkpoint_dir(searches.sparkSession)
+    # Read by every round of the search for places, and for the totals.
+    spots = wanted.groupBy("lat", "lon", "by").agg(F.count(F.lit(1)).alias("n")).checkpoint()
+    points = spots.select(F.struct("lat", "lon", "by", "n").alias("pid"), "lat", "lon", "by")
     offered = places.select("place_id", "lat", "lon", fold_key(F.col("activity")).alias("by"))
     near = nearest_places(points, offered, k=1).select("pid.*", "distance_km")
     cells = [F.floor(F.col(c) * float(cells_per_degree)).cast("int").alias(f"cell_{c}") for c in ("lat", "lon")]
-    return spots.join(near, ["lat", "lon", "by"], "left").groupBy(*cells, F.col("by").alias("theme")).agg(
-        F.sum("n").alias("searches"),
+    area = [*cells, F.col("by").alias("theme")]
+    # Either all searches for a theme have a nearest place or none has.
+    distances = near.groupBy(*area).agg(
         (F.sum(F.col("distance_km") * F.col("n")) / F.sum("n")).alias("mean_distance_km"),
         F.max("distance_km").alias("max_distance_km"),
     )
+    return spots.groupBy(*area).agg(F.sum("n").alias("searches")).join(distances, ["cell_lat", "cell_lon", "theme"], "left")
 
 
 def impossible_travel_users(searches: DataFrame, least_km: float = 1.0, most_km_h: float = 150.0) -> DataFrame:

@@ -13,6 +13,7 @@ from collections import defaultdict
 from compare import assert_same_multiset, spark_rows
 from fonda.operators import geo, register
 from fonda.operators.geo import nearest_places
+from fonda.operators.searches import theme_access_by_area
 from fonda.plans import inputs, jobs
 from fonda.sources.tables import read_table
 
@@ -101,6 +102,18 @@ def test_theme_access_equals_brute_force(spark, sf0001):
     assert any(r[4] is None for r in want) and any(r[4] for r in want)
 
 
+def test_theme_access_reads_the_searches_once(spark, scratch_dir):
+    # Made-up searches: one spot twice, a theme that no place offers, and rows that don't count.
+    rows = [(40.001, "Tapas "), (40.001, "tapas"), (40.002, "TAPAS"), (40.001, "sushi"), (None, "tapas"), (40.0, " "), (40.0, None)]
+    spark.createDataFrame([((lat, -3.0), theme) for lat, theme in rows], "coordinates struct<latitude: double, longitude: double>, search_theme string").write.parquet(f"{scratch_dir}/searches")
+    places = spark.createDataFrame([("a", "Tapas", 40.001, -3.0), ("b", None, 40.0, -3.0)], "place_id string, activity string, lat double, lon double")
+    got = theme_access_by_area(spark.read.parquet(f"{scratch_dir}/searches"), places)
+    km = _hav((40.002, -3.0), (40.001, -3.0))
+    assert_same_multiset(spark_rows(got, got.columns), [(4000, -300, "tapas", 3, km / 3, km), (4000, -300, "sushi", 1, None, None)])
+    # The result is made from what the search for places has kept, not from the table again.
+    assert "Relation [" not in got._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_dense_cells_with_several_lists(spark, monkeypatch):
     # Made-up places: a dense centre, many places at one spot, and far ones.
     monkeypatch.setattr(geo, "LIST_LENGTH", 20)
@@ -121,6 +134,7 @@ SHUFFLED_ROWS = """
 import sys
 from pyspark.sql import SparkSession, functions as F
 from fonda.operators.geo import nearest_places
+from fonda.operators.searches import theme_access_by_area
 
 spark = SparkSession.builder.master("local[2]").config(map={
     "spark.ui.enabled": "false", "spark.eventLog.enabled": "true", "spark.eventLog.dir": sys.argv[1],
