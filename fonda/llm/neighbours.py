Similar embeddings: end each greedy walk when it is done, and read only cosines of new vectors

Symptom: The graph search of similar_embeddings still took most of the CPU time: 58 of about 109 task seconds for 51,282 vectors.
Evidence: In a profile of 14 clusters, greedy walks took 1.80 of about 2.3 CPU seconds of the search. Every walk took part in each step until the last one ended, and each step read the cosines of all neighbours, also those that the walk had seen.
Fix: A walk leaves the shared steps when it has been to every vector in its view, and cosines are read for new vectors only. All walks find the same vectors.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 893 -> 669 s, shuffle 2.30 -> 2.30 GB, spill 0.00 -> 0.00 GB, read 0.03 -> 0.03 GB, longest task 19 -> 14 s, peak JVM execution memory of a task 206 -> 206 MB; at 6 GB of input CPU 14282 -> 7400 s, shuffle 55.29 -> 55.29 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.26 GB, longest task 68 -> 22 s, peak JVM execution memory of a task 440 -> 440 MB; with hot keys, at 0.6 GB of input CPU 1218 -> 970 s, shuffle 2.37 -> 2.37 GB, spill 0.00 -> 0.00 GB, read 0.03 -> 0.03 GB, longest task 37 -> 24 s, peak JVM execution memory of a task 206 -> 206 MB.

@@ -180,26 +180,35 @@ def greedy_walks(near: np.ndarray, graph: np.ndarray, entry: int) -> np.ndarray:
     """The BEAM vectors nearest to each vector that greedy walks from ``entry`` find.
 
     ``near`` has all cosines and ``graph`` a row of neighbours for each vector,
-    filled up with the vector itself. All walks take their steps together.
+    filled up with the vector itself. All walks take their steps together, and a
+    walk that has been to every vector in its view is over.
     """
     n = len(near)
-    rows = np.arange(n)[:, None]
-    seen = np.zeros((n, n), bool)
-    seen[:, entry] = True
-    view, value, done = np.full((n, 1), entry), near[:, [entry]], np.zeros((n, 1), bool)
-    while not done.all():
-        best = np.argmax(np.where(done, -np.inf, value), axis=1)[:, None]
-        walking = ~np.take_along_axis(done, best, 1)
-        np.put_along_axis(done, best, True, 1)
-        new = graph[np.take_along_axis(view, best, 1)[:, 0]]
-        fresh = ~seen[rows, new] & walking
-        seen[rows, new] |= fresh
+    found = np.full((n, BEAM), entry)
+    seen, cosines = np.zeros(n * n, bool), near.reshape(-1)
+    seen[entry::n] = True
+    walk, view, value, done = np.arange(n), found, np.full((n, BEAM), -np.inf), np.ones((n, BEAM), bool)
+    value[:, 0], done[:, 0] = near[:, entry], False
+    while len(walk):
+        row = np.arange(len(walk))
+        best = np.argmax(np.where(done, -np.inf, value), axis=1)
+        done[row, best] = True
+        new = graph[view[row, best]]
+        pairs = walk[:, None] * n + new
+        fresh = ~seen[pairs]
+        seen[pairs[fresh]] = True
+        more = np.full(new.shape, -np.inf)
+        more[fresh] = cosines[pairs[fresh]]
         view = np.concatenate([view, new], axis=1)
-        value = np.concatenate([value, np.where(fresh, near[rows, new], -np.inf)], axis=1)
+        value = np.concatenate([value, more], axis=1)
         done = np.concatenate([done, ~fresh], axis=1)
         order = np.argsort(-value, axis=1, kind="stable")[:, :BEAM]
         view, value, done = (np.take_along_axis(x, order, 1) for x in (view, value, done))
-    return view
+        over = done.all(axis=1)
+        if over.any():
+            found[walk[over]] = view[over]
+            walk, view, value, done = (x[~over] for x in (walk, view, value, done))
+    return found
 
 
 def in_range(near: np.ndarray, graph: np.ndarray, start: np.ndarray, least: float) -> np.ndarray:

@@ -228,3 +228,30 @@ def test_adjacency_lists_become_places(ids):
     got = neighbours._padded(graph, pa.chunked_array([ids[:1], ids[1:]]))
     assert got.tolist() == [[2, 1], [1, 1], [2, 2], [0, 3]]
     assert neighbours._padded(graph.slice(1, 1), pa.chunked_array([ids[1:2]])).tolist() == [[0]]
+
+
+def test_walks_end_one_by_one():
+    rng = np.random.default_rng(6)
+    vectors = rng.normal(size=(300, 8))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    near = vectors @ vectors.T
+    graph = np.column_stack([nearest(near, 6), np.argmin(near, axis=1)])
+    looked_up = []
+
+    class Graph(np.ndarray):
+        def __getitem__(self, key):
+            looked_up.extend(np.ravel(key))
+            return np.asarray(self)[key]
+
+    found, steps = neighbours.greedy_walks(near, graph.view(Graph), 7), 0
+    for cosines, got in zip(near, found):
+        view, seen, done = [7], {7}, set()
+        while left := [x for x in view if x not in done]:
+            best = max(left, key=lambda x: cosines[x])
+            done.add(best)
+            new = set(graph[best].tolist()) - seen
+            seen |= new
+            view = sorted([*view, *new], key=lambda x: -cosines[x])[: neighbours.BEAM]
+            steps += 1
+        assert set(got) == set(view)
+    assert len(looked_up) == steps
